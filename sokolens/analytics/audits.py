@@ -100,7 +100,8 @@ def frequent_untagged_words(facts: DataFrame) -> DataFrame:
     untagged = facts.where(_TAGGED).where(titles.market_label(F.col("category"), "title") == rules.OTHER_LABEL)
     # Every title also gives the empty word, whose count is then the category's total.
     tokens = F.explode(F.array_union(words("title"), F.array(F.lit("")))).alias("word")
-    counts = materialize(untagged.select("category", tokens).groupBy("category", "word").agg(F.count("*").alias("title_count")))
+    occurrences = untagged.select("category", tokens)
+    counts = materialize(occurrences.groupBy("category", "word").agg(F.count("*").alias("title_count")))
     # Two rows at most, one for cars and one for phones.
     totals = counts.where("word = ''").selectExpr("category", "title_count AS untagged_count")
     return (

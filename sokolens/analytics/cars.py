@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sokolens.functions.places import has_known_location
 from sokolens.functions.prices import has_real_price
 from sokolens.functions.titles import car_make, car_model, model_year
-from sokolens.operators.quantiles import listing_count, median_price, rank_tallies, ranked_prices, tally_prices
+from sokolens.operators.quantiles import listing_count, median_price, ranked_prices, tally_prices
 from sokolens.operators.skew import join_summary
 from sokolens.session import materialize
 
@@ -17,7 +17,9 @@ COMPARABLE_YEARS = 1
 
 def priced_cars(adverts: DataFrame) -> DataFrame:
     """Cars with a real price, and the `make`, `model` and `model_year` in their titles."""
-    details = F.struct(car_make("title").alias("make"), car_model("title").alias("model"), model_year("title").alias("model_year"))
+    details = F.struct(
+        car_make("title").alias("make"), car_model("title").alias("model"), model_year("title").alias("model_year")
+    )
     # A generator, so that filters on these columns don't each read the title again.
     return adverts.where((F.col("category") == "cars") & has_real_price()).select("*", F.inline(F.array(details)))
 
@@ -65,17 +67,15 @@ def car_price_vs_comparables(adverts: DataFrame) -> DataFrame:
     peers = ["make", "model", "model_year"]
     identified = priced_cars(adverts).where("model != '' AND model_year IS NOT NULL")
     cars = materialize(identified.select("listing_url", *peers, "price_kes"))
-    years = F.sequence(F.col("model_year") - COMPARABLE_YEARS, F.col("model_year") + COMPARABLE_YEARS)
-    tallies = (
+    comparables = (
         tally_prices(cars, peers)
-        .withColumn("model_year", F.explode(years))
-        .groupBy(*peers, "price_kes")
-        .agg(F.sum("listings").alias("listings"))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-COMPARABLE_YEARS), F.lit(COMPARABLE_YEARS))))
+        .withColumn("model_year", F.expr("model_year + shift"))
     )
-    ranked = materialize(rank_tallies(tallies, peers))
+    ranked = materialize(ranked_prices(comparables, peers, F.expr("any(shift = 0)").alias("asked")))
     medians = ranked.groupBy(*peers).agg(median_price().alias("peer_median_kes"))
-    standings = join_summary(ranked, medians, peers, spread_by=["price_kes"])
-    return join_summary(cars, standings, [*peers, "price_kes"], spread_by=["listing_url"]).selectExpr(
+    standings = join_summary(ranked.where("asked"), medians, peers)
+    return join_summary(cars, standings, [*peers, "price_kes"]).selectExpr(
         *cars.columns,
         "priced AS peer_count",
         "below AS cheaper_count",

@@ -32,6 +32,6 @@ def advert_identity_groups(raw: DataFrame) -> DataFrame:
         .join(group_linked(links, "listing_id", via="listing_url"), "listing_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "listing_id"))
     )
-    figures = {"id_count": (F.sum, F.lit(1)), "url_count": (F.sum, "urls"), "first_seen": (F.min, "day")}
-    grouped = with_group_values(materialize(ids), ["group_id"], ["listing_id"], **figures)
+    figures = {"id_count": F.count("*"), "url_count": F.sum("urls"), "first_seen": F.min("day")}
+    grouped = with_group_values(materialize(ids), ["group_id"], **figures)
     return grouped.select("listing_id", "group_id", *figures)

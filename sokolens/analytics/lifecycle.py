@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from sokolens.functions.prices import has_real_price
 from sokolens.functions.text import fold
-from sokolens.operators.skew import GROUP_SHARDS, by_key
+from sokolens.operators.skew import by_key
 from sokolens.session import materialize
 
 # An advert that was missing from the last crawls for longer than this counts as ended.
 GRACE_DAYS = 3
 MAX_REPOST_GAP_DAYS = 14
+# Adverts that begin on one day with the same wording are spread over this many join keys.
+WORDING_SHARDS = 1024
 
 
 def _history(*keys: str) -> WindowSpec:
@@ -121,7 +123,7 @@ def time_on_market(facts: DataFrame) -> DataFrame:
     durations = (
         cohorts.withColumn("ended", days_missing > GRACE_DAYS)
         .groupBy(*segment, (F.datediff("last_day", "first_day") + 1).alias("days_listed"))
-        .agg(F.expr("sum(if(ended, count, 0))").alias("ended_count"), F.expr("sum(if(ended, 0, count))").alias("open_count"))
+        .agg(F.expr("sum(if(ended, count, 0)) AS ended_count"), F.expr("sum(if(ended, 0, count)) AS open_count"))
     )
     curve = Window.partitionBy(*segment)
     at_risk = F.sum(F.expr("ended_count + open_count")).over(curve.orderBy(F.desc("days_listed")))
@@ -145,7 +147,7 @@ def reposted_adverts(facts: DataFrame) -> DataFrame:
             "price_kes",
             # Folded text has no tabs, so the joined text is unambiguous.
             F.unhex(F.sha2(F.concat_ws("\t", *map(fold, wording)), 256)).alias("wording"),
-            F.pmod(F.hash("listing_url"), F.lit(GROUP_SHARDS)).alias("shard"),
+            F.pmod(F.hash("listing_url"), F.lit(WORDING_SHARDS)).alias("shard"),
         )
     )
     endings = adverts.groupBy("wording", F.date_add("last_day", 1).alias("first_day")).agg(
@@ -159,5 +161,9 @@ def reposted_adverts(facts: DataFrame) -> DataFrame:
         .where(F.col("gap_days") <= MAX_REPOST_GAP_DAYS)
     )
     return adverts.join(matches, beginnings.columns).selectExpr(
-        "listing_url", "earlier.listing_url AS earlier_url", "gap_days", "price_kes", "earlier.price_kes AS earlier_price_kes"
+        "listing_url",
+        "earlier.listing_url AS earlier_url",
+        "gap_days",
+        "price_kes",
+        "earlier.price_kes AS earlier_price_kes",
     )

@@ -39,7 +39,7 @@ def price_outliers(facts: DataFrame) -> DataFrame:
     price, median = F.col("price_kes"), F.col("group_median_kes")
     direction = F.when(price * OUTLIER_FACTOR < median, "low").when(price > median * OUTLIER_FACTOR, "high")
     return (
-        join_summary(priced, materialize(medians), keys, spread_by=["listing_url", "scrape_date"])
+        join_summary(priced, materialize(medians), keys)
         .select(*priced.columns, median, direction.alias("direction"))
         .where("direction IS NOT NULL")
     )
@@ -80,7 +80,13 @@ def clipped_typical_prices(adverts: DataFrame) -> DataFrame:
         ranges = markets.where("NOT settled").select(*_MARKET, "advert_count", "centre", "low", "high")
         if ranges.isEmpty():
             break
-        kept = join_summary(prices, ranges, _MARKET, spread_by=["price_kes"]).where("log_price BETWEEN low AND high")
+        kept = join_summary(prices, ranges, _MARKET).where("log_price BETWEEN low AND high")
     return stack(settled).selectExpr(
-        *_MARKET, "advert_count", "kept_count", "rounds", "exp(centre) AS typical_price_kes", "min_price_kes", "max_price_kes"
+        *_MARKET,
+        "advert_count",
+        "kept_count",
+        "rounds",
+        "exp(centre) AS typical_price_kes",
+        "min_price_kes",
+        "max_price_kes",
     )

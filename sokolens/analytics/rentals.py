@@ -49,11 +49,13 @@ def estate_rent_premiums(listings: DataFrame) -> DataFrame:
     homes = _rentals(listings).withColumn("estate", F.lower(leading_place("region_name"))).where("estate != ''")
     rents = materialize(tally_prices(homes, keys))
     estates = materialize(
-        rank_tallies(rents, keys).groupBy(*keys).agg(listing_count().alias("listing_count"), median_price().alias("price_kes"))
+        rank_tallies(rents, keys)
+        .groupBy(*keys)
+        .agg(listing_count().alias("listing_count"), median_price().alias("price_kes"))
     )
     cities = rank_tallies(rents, ["location"]).groupBy("location").agg(median_price().alias("city_median_kes"))
-    places = join_summary(ranked_prices(estates, ["location"]), cities, ["location"], spread_by=["price_kes"])
-    return join_summary(estates, places, ["location", "price_kes"], spread_by=["estate"]).selectExpr(
+    places = join_summary(ranked_prices(estates, ["location"]), cities, ["location"])
+    return join_summary(estates, places, ["location", "price_kes"]).selectExpr(
         *keys,
         "listing_count",
         "price_kes AS median_rent_kes",

@@ -55,34 +55,45 @@ def _phrases() -> Column:
 
 
 def _url_signatures(versions: DataFrame) -> DataFrame:
-    titled = versions.select("listing_id", "listing_url", _title_words().alias("title"))
-    spread = with_group_values(titled, ["listing_url"], ["listing_id"], low=(F.min, "title"), high=(F.max, "title"))
-    return spread.where("low = high").select("listing_id", F.unhex(F.md5("listing_url")).alias("signature"))
+    titled = versions.select("listing_id", "listing_url", _title_words().alias("title")).distinct()
+    judged = with_group_values(titled, ["listing_url"], low=F.min("title"), high=F.max("title"), ids=F.count("*"))
+    return judged.where("low = high AND ids > 1").select("listing_id", F.unhex(F.md5("listing_url")).alias("signature"))
 
 
-def _text_signatures(versions: DataFrame, max_chance_matches: float) -> DataFrame:
-    described = versions.select("listing_id", "category", _subject().alias("subject"), _phrases().alias("phrases"))
+def _weigh_texts(versions: DataFrame) -> DataFrame:
+    """Each advert's phrase sets, with the log of the share of its category's texts that use each phrase."""
+    wordings = versions.select("listing_id", *_WORDING).where("description_snippet IS NOT NULL").distinct()
+    described = wordings.select("listing_id", "category", _subject().alias("subject"), _phrases().alias("phrases"))
     texts = materialize(described.distinct())
     sizes = materialize(texts.groupBy("category").agg(F.count("*").alias("texts")))
-    uses = texts.select("listing_id", "category", "subject", F.xxhash64("phrases").alias("text"), F.explode("phrases").alias("phrase"))
-    uses = uses.withColumn("phrase", F.xxhash64("category", "phrase"))
-    counted = with_group_values(uses, ["phrase"], ["listing_id"], uses=(F.sum, F.lit(1)))
-    weighed = materialize(
-        join_summary(counted, sizes, ["category"], spread_by=["listing_id"])
+    uses = (
+        texts.withColumn("text", F.xxhash64("phrases"))
+        .withColumn("phrase", F.explode("phrases"))
+        .select("listing_id", "category", "subject", "text", F.xxhash64("category", "phrase").alias("phrase"))
+    )
+    return (
+        join_summary(with_group_values(uses, ["phrase"], uses=F.count("*")), sizes, ["category"])
         .withColumn("log_share", F.expr("ln(uses / texts)"))
-        .groupBy("listing_id", "subject", "text")
+        .groupBy("subject", "text", "listing_id")
         .agg(
             F.bit_xor("phrase").alias("phrase_set"),
             F.sum("log_share").alias("log_chance"),
             F.collect_list(F.struct("phrase", "log_share")).alias("phrases"),
         )
     )
-    crowded = with_group_values(weighed, ["subject"], ["listing_id"], on_subject=(F.sum, F.lit(1)))
-    left_out = F.explode(F.expr("array_append(phrases, struct(0L AS phrase, 0D AS log_share))"))
-    signature = F.unhex(F.md5(F.concat_ws(" ", "subject", F.expr("phrase_set ^ left_out.phrase"))))
+
+
+def _text_signatures(versions: DataFrame, max_chance_matches: float) -> DataFrame:
+    crowded = with_group_values(materialize(_weigh_texts(versions)), ["subject"], on_subject=F.count("*"))
+    # Leaving a phrase out makes a coincidence likelier, and there are as many ways to do so as phrases.
+    variants = F.expr(
+        "array_append(transform(phrases, p -> struct(p.phrase, ln(size(phrases)) - p.log_share AS log_gain)),"
+        " struct(0L AS phrase, 0D AS log_gain))"
+    )
+    signature = F.unhex(F.md5(F.concat_ws(" ", "subject", F.expr("phrase_set ^ phrase"))))
     return (
-        crowded.withColumn("left_out", left_out)
-        .where(F.expr("ln(on_subject) + log_chance - left_out.log_share") <= math.log(max_chance_matches))
+        crowded.select("*", F.inline(variants))
+        .where(F.expr("ln(on_subject) + log_chance + log_gain") <= math.log(max_chance_matches))
         .select("listing_id", signature.alias("signature"))
     )
 
@@ -106,7 +117,7 @@ def match_same_items(listings: DataFrame, max_chance_matches: float = MAX_CHANCE
         .join(groups, "listing_id", "left")
         .selectExpr("listing_id", "coalesce(group_id, listing_id) AS item_id", "first_seen", "latest.*")
     )
-    counted = with_group_values(materialize(adverts), ["item_id"], ["listing_id"], advert_count=(F.sum, F.lit(1)))
+    counted = with_group_values(materialize(adverts), ["item_id"], advert_count=F.count("*"))
     return counted.select("listing_id", "item_id", "advert_count", *shown, "first_seen", "last_seen")
 
 

@@ -43,5 +43,8 @@ def approx_distinct_adverts(facts: DataFrame) -> DataFrame:
     def distinct_since(start: int) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg("urls").over(in_time.rangeBetween(start, Window.currentRow)))
 
-    estimates = {"adverts_28d": distinct_since(1 - RECENT_DAYS), "adverts_to_date": distinct_since(Window.unboundedPreceding)}
+    estimates = {
+        "adverts_28d": distinct_since(1 - RECENT_DAYS),
+        "adverts_to_date": distinct_since(Window.unboundedPreceding),
+    }
     return days.withColumns(estimates).drop("urls")

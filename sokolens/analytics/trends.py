@@ -26,7 +26,8 @@ def weekly_price_index(facts: DataFrame) -> DataFrame:
         .groupBy(*stratum, "week_start")
         .agg(F.count("*").alias("listings"), F.avg(F.log("price_kes")).alias("level"))
     )
-    earlier = F.lag(F.struct("week_start", "listings", "level")).over(Window.partitionBy(*stratum).orderBy("week_start"))
+    stratum_history = Window.partitionBy(*stratum).orderBy("week_start")
+    earlier = F.lag(F.struct("week_start", "listings", "level")).over(stratum_history)
     steps = (
         cells.withColumn("earlier", earlier)
         .groupBy(*week, F.col("earlier.week_start").alias("since"))
@@ -61,11 +62,9 @@ def rolling_price_trend(facts: DataFrame, days: int = 7) -> DataFrame:
         tally_prices(facts.where(has_real_price() & has_known_location()), keys)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumns({"scrape_date": F.date_add("scrape_date", "age"), "same_day": F.expr("age = 0")})
-        .groupBy(*keys, "same_day", "price_kes")
-        .agg(F.sum("listings").alias("listings"))
     )
     return (
-        rank_tallies(windows, keys)
+        rank_tallies(tally_prices(windows, [*keys, "same_day"]), keys)
         .groupBy(*keys)
         .agg(
             listing_count(F.col("same_day")).alias("day_count"),

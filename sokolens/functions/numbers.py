@@ -14,13 +14,12 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def round_to(value: Column | str, places: int) -> Column:
+def round_to(value: Column, places: int) -> Column:
     """Round by scaling, halves away from zero.
 
     Spark's `round(x, 2)` works on the shortest decimal text of a double instead, which now and then
     differs by a cent from the SQL tools that read the published tables.
     """
-    value = F.col(value) if isinstance(value, str) else value
     scale = 10.0**places
     scaled = F.round(value * scale) / scale
     return F.when(F.abs(value) < _LEAST_DOUBLE_WITHOUT_FRACTION, scaled).otherwise(value)

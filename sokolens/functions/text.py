@@ -19,14 +19,27 @@ WORD_CHARACTERS = r"\p{L}\p{Nd}"
 _CASED_LETTERS = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
+def as_column(column: Column | str) -> Column:
+    """The column itself, or the one of that name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
+def _starts_visibly(text: Column) -> Column:
+    """Whether the first character is visible ASCII. This settles most texts far faster than a trim."""
+    return text.between("!", "~")
+
+
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    tidy = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_filled(text: Column | str) -> Column:
     """Whether the text holds anything but white space; false for null."""
-    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) != "", F.lit(False))
+    text = as_column(text)
+    return text.isNotNull() & (_starts_visibly(text) | (F.ltrim(text, F.lit(WHITE_SPACE)) != ""))
 
 
 def first_non_empty(*texts: Column | str) -> Column:

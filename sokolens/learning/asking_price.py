@@ -12,13 +12,9 @@ from pyspark.sql import functions as F
 from sokolens import rules
 from sokolens.functions.prices import has_real_price
 from sokolens.functions.text import fold
-from sokolens.learning.features import data_role, tagged, text_tokens, with_features
+from sokolens.learning.features import data_role, ridge_settings, tagged, text_tokens, with_features
 from sokolens.session import materialize
 
-# How many adverts' worth of evidence pulls each weight towards zero.
-RIDGE_STRENGTH = 3.0
-MAX_ITERATIONS = 40
-
 
 def _tokens() -> Column:
     """Digits are split from letters in titles, so that `128GB` and `128 GB`, or `2br` and `2 bed`, agree."""
@@ -55,9 +51,7 @@ def estimate_prices(adverts: DataFrame, latest_day: date | None) -> DataFrame:
     size = sum(level.adverts for level in levels)
     overall = math.fsum(level.mean * level.adverts for level in levels) / size
     typical = F.coalesce(*(F.when(F.col("category") == level.category, level.mean) for level in levels), F.lit(overall))
-    regression = LinearRegression(
-        solver="l-bfgs", regParam=RIDGE_STRENGTH / size, standardization=False, maxIter=MAX_ITERATIONS
-    )
+    regression = LinearRegression(solver="l-bfgs", **ridge_settings(size))
     model = regression.fit(train.withColumn("label", F.col("log_price") - typical))
     low, high = F.lit(min(level.low for level in levels)), F.lit(max(level.high for level in levels))
     estimate = F.exp(F.least(F.greatest(typical + F.col("prediction"), low), high))

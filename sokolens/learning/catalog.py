@@ -1,7 +1,7 @@
 """A catalog of car and phone models, learnt from titles.
 
-1. Titles that name a listed make show which words are model names and which are sales talk: model
-   names follow the make and belong to it, while colours and "quick sale" turn up everywhere.
+1. A word's usual place shows whether it is a name or sales talk: model names follow their make,
+   while colours and "quick sale" turn up elsewhere and with every make.
 2. Every title is then read as make and model, skipping the sales talk. That also finds makes that
    no list has.
 3. A make one letter away from a listed one is corrected, and a rare model one letter away from a
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sokolens import rules
+from sokolens.functions.numbers import total
 from sokolens.functions.prices import has_real_price
 from sokolens.functions.text import title_case, words
 from sokolens.operators.quantiles import listing_count, price_quantile, rank_tallies, tally_prices
@@ -34,12 +35,15 @@ MIN_CORRECTED_MAKE_LENGTH = 5
 MIN_SECOND_WORD_USES = 5
 MIN_SECOND_WORD_LOYALTY = 0.9
 
-# A misspelling has at most this share of its model's adverts, plus one.
-MAX_MISSPELLED_SHARE = 0.08
+# The most adverts that a misspelling has, as a share of its model's, plus one. Letters are often
+# dropped, whereas a name with another letter is usually another model.
+MAX_DROPPED_LETTER_SHARE = 0.5
+MAX_OTHER_TYPO_SHARE = 0.05
 MIN_MODEL_ADVERTS = 2
 
 _MAKE_NAME = "|".join(sorted(MAKES, key=len, reverse=True))
-_LISTED_MAKE = rf"(?<![^ ])({_MAKE_NAME})(?: (?:{_MAKE_NAME}))*(?![^ ])"
+# A make after "for", as in "swap for Nokia", is not what the advert offers.
+_LISTED_MAKE = rf"(?<![^ ])(?<!\bfor )({_MAKE_NAME})(?: (?:{_MAKE_NAME}))*(?![^ ])"
 # Years, engine sizes and storage sizes describe one item, not a model.
 _SPECIFICATION = r"(?i)\b(?:(?:19[89]|20[012])[0-9]|[0-9]\.[0-9]|[0-9]{1,4} ?(?:gb|tb|cc))\b"
 
@@ -54,23 +58,22 @@ def _title_words(wordings: DataFrame) -> DataFrame:
     makes = F.map_from_arrays(F.lit(list(MAKES)), F.lit(list(MAKES.values())))
     listed = F.try_element_at(makes, F.regexp_extract("wording", _LISTED_MAKE, 1))
     return (
-        wordings.select("title_id", "category", "adverts", listed.alias("listed"), before.alias("before"), after.alias("after"))
-        .selectExpr("* EXCEPT (before, after)", "size(before) AS lead", "posexplode(concat(before, after)) AS (at, word)")
-        .selectExpr("* EXCEPT (lead, at)", "at - lead AS place")
+        wordings.withColumns({"listed": listed, "lead": F.size(before)})
+        .select("*", F.posexplode(F.concat(before, after)).alias("at", "word"))
+        .selectExpr("title_id", "category", "adverts", "listed", "word", "at - lead AS place")
     )
 
 
 def _vocabulary(title_words: DataFrame) -> DataFrame:
-    """The words seen mostly away from the model's place, and whether they can still continue a model name."""
+    """The words that seldom stand where a name would, and whether they can still continue a model name."""
+    in_place_of_name = F.expr("place = 0 OR (place = 1 AND listed IS NULL)")
+    loyal = (F.sum("uses") >= MIN_SECOND_WORD_USES) & (F.max("uses") >= F.sum("uses") * MIN_SECOND_WORD_LOYALTY)
     return (
-        title_words.where("listed IS NOT NULL")
+        title_words.where("category != 'property'")
         .groupBy("word", "listed")
-        .agg(F.sum("adverts").alias("uses"), F.expr("sum(if(place = 0, adverts, 0))").alias("as_model"))
+        .agg(F.sum("adverts").alias("uses"), total(F.when(in_place_of_name, F.col("adverts"))).alias("as_name"))
         .groupBy("word")
-        .agg(
-            (F.sum("as_model") * 2 < F.sum("uses")).alias("incidental"),
-            ((F.sum("uses") >= MIN_SECOND_WORD_USES) & (F.max("uses") >= F.sum("uses") * MIN_SECOND_WORD_LOYALTY)).alias("loyal"),
-        )
+        .agg(F.expr("2 * sum(as_name) < sum(uses) AS incidental"), loyal.alias("loyal"))
         .where("incidental")
     )
 
@@ -87,7 +90,7 @@ def _corrected_make(word: Column) -> Column:
 def _read_titles(wordings: DataFrame) -> DataFrame:
     """The `make` and the model's `spelling` in each wording that has both."""
     title_words = materialize(_title_words(wordings))
-    marked = join_summary(title_words, materialize(_vocabulary(title_words)), ["word"], ["title_id"], "left")
+    marked = join_summary(title_words, materialize(_vocabulary(title_words)), ["word"], "left")
     entry = F.struct("place", "word")
     read = (
         marked.where("place >= 0")
@@ -127,13 +130,14 @@ def _merge_spellings(readings: DataFrame) -> DataFrame:
         .where("at_home AND category != 'property'")
         .withColumn("form", F.explode(F.array_union(F.array(F.xxhash64("spelling")), shortened)))
     )
-    neighbours = with_group_values(
-        forms, ["category", "make", "form"], ["spelling"], commonest=(F.max, F.struct("adverts", "spelling"))
-    )
-    best = neighbours.groupBy(*_SPELLING, "adverts").agg(F.max("commonest").alias("commonest"))
-    common = F.col("commonest.adverts")
-    misspelled = (F.col("adverts") < common) & (F.col("adverts") <= common * MAX_MISSPELLED_SHARE + 1)
-    return best.select(*_SPELLING, F.when(misspelled, F.col("commonest.spelling")).otherwise(F.col("spelling")).alias("model"))
+    popularity = F.struct("adverts", "spelling")
+    neighbours = with_group_values(forms, ["category", "make", "form"], commonest=F.max(popularity))
+    dropped = F.length("spelling") < F.length("commonest.spelling")
+    share = F.when(dropped, MAX_DROPPED_LETTER_SHARE).otherwise(MAX_OTHER_TYPO_SHARE)
+    own, common = F.col("adverts"), F.col("commonest.adverts")
+    correction = F.when((own < common) & (own <= common * share + 1), F.struct(dropped, "commonest"))
+    model = F.coalesce(F.max(correction)["commonest"]["spelling"], "spelling")
+    return neighbours.groupBy(*_SPELLING).agg(model.alias("model"))
 
 
 def model_name_catalog(adverts: DataFrame, min_adverts: int = MIN_MODEL_ADVERTS) -> DataFrame:
@@ -144,15 +148,11 @@ def model_name_catalog(adverts: DataFrame, min_adverts: int = MIN_MODEL_ADVERTS)
     )
     offers = materialize(tally_prices(known, _TITLE).withColumn("title_id", F.md5(F.concat_ws(":", *_TITLE))))
     readings = materialize(_read_titles(offers.groupBy("title_id", *_TITLE).agg(F.sum("listings").alias("adverts"))))
-    models = join_summary(readings, _merge_spellings(readings), _SPELLING, spread_by=["title_id"])
+    models = join_summary(readings, _merge_spellings(readings), _SPELLING)
 
     keys = ["category", "make", "model"]
-    tallies = (
-        offers.select("title_id", "price_kes", "listings")
-        .join(models, "title_id")
-        .groupBy(*keys, "spelling", "price_kes")
-        .agg(F.sum("listings").alias("listings"))
-    )
+    named = offers.select("title_id", "price_kes", "listings").join(models, "title_id")
+    tallies = tally_prices(named, [*keys, "spelling"])
     return (
         rank_tallies(materialize(tallies), keys)
         .groupBy(*keys)

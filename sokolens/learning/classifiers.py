@@ -1,20 +1,18 @@
-"""Reading an advert's condition and category from its wording.
-
-Both are naive Bayes models over the words present, which train in a single aggregation.
-"""
+"""Reading an advert's condition and category from the words in its title and description."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sokolens import rules
-from sokolens.learning.features import data_role, tagged, text_tokens, with_features
+from sokolens.learning.features import data_role, ridge_settings, text_tokens, with_features
 from sokolens.session import materialize
 
 # Nearly all hashed features are unused. Add-one smoothing would give them most of the probability.
@@ -25,8 +23,10 @@ def _wording() -> Column:
     return F.concat(text_tokens("title"), text_tokens("description_snippet"))
 
 
-def _with_probabilities(examples: DataFrame, target: str, classes: Sequence[str]) -> DataFrame:
-    """Add `probabilities`, one for each class, learnt from the train rows.
+def _with_probabilities(
+    examples: DataFrame, target: str, classes: Sequence[str], learner: Callable[[int], Estimator]
+) -> DataFrame:
+    """Add `probabilities`, one for each class, as learnt from the train rows by `learner(their number)`.
 
     Classes weigh the same however rare they are. One without train rows gets probability 0, unless
     there is nothing at all to learn from.
@@ -39,32 +39,51 @@ def _with_probabilities(examples: DataFrame, target: str, classes: Sequence[str]
         return examples.withColumn("probabilities", F.lit(shares))
 
     label = (F.array_position(F.lit(seen), F.col(target)) - 1).cast("int")
-    weight = F.get(F.lit([max(sizes.values()) / sizes[name] for name in seen]), label)
-    model = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(train.withColumns({"label": label, "weight": weight}))
+    size = sum(sizes.values())
+    weight = F.get(F.lit([size / len(seen) / sizes[name] for name in seen]), label)
+    model = learner(size).fit(train.withColumns({"label": label, "weight": weight}))
     scored = model.transform(examples).withColumn("probability", vector_to_array("probability"))
     shares = (F.col("probability")[seen.index(name)] if name in seen else F.lit(0.0) for name in classes)
     return scored.withColumn("probabilities", F.array(*shares))
 
 
 def classify_conditions(adverts: DataFrame, latest_day: date | None) -> DataFrame:
-    """Every car and phone with its `data_role`, `new_probability` and `predicted_condition`."""
+    """Every car and phone with its `data_role`, `new_probability` and `predicted_condition`.
+
+    A few phrases tell the condition among many that don't, so this is a logistic regression. Naive
+    Bayes adds up the noise of the rest and is markedly less accurate.
+    """
+
+    def learner(size: int) -> Estimator:
+        return LogisticRegression(weightCol="weight", **ridge_settings(size))
+
     role = F.when(F.col("condition") == "N/A", "unlabelled").otherwise(data_role(latest_day))
     items = adverts.where("category IN ('cars', 'phones')").withColumn("data_role", role)
     shown = ["listing_url", "category", "condition", "data_role"]
-    examples = materialize(with_features(items, tagged("category", _wording())).select(*shown, "features"))
-    return _with_probabilities(examples, "condition", ["New", "Used"]).selectExpr(
-        *shown, "probabilities[0] AS new_probability", "if(new_probability >= 0.5, 'New', 'Used') AS predicted_condition"
+    examples = materialize(with_features(items, _wording()).select(*shown, "features"))
+    return _with_probabilities(examples, "condition", ["New", "Used"], learner).selectExpr(
+        *shown,
+        "probabilities[0] AS new_probability",
+        "if(new_probability >= 0.5, 'New', 'Used') AS predicted_condition",
     )
 
 
 def find_misfiled_adverts(adverts: DataFrame, latest_day: date | None) -> DataFrame:
-    """Every advert with the category that its wording suggests; `suspect` if it was posted in another."""
+    """Every advert with the category that its wording suggests; `suspect` if it was posted in another.
+
+    Categories have vocabularies of their own. Naive Bayes separates them in a single aggregation and
+    is hardly swayed by the few wrong labels.
+    """
+
+    def learner(_size: int) -> Estimator:
+        return NaiveBayes(smoothing=SMOOTHING, weightCol="weight")
+
     known = adverts.where(F.col("category").isin(*rules.CATEGORIES)).withColumn("data_role", data_role(latest_day))
     shown = ["listing_url", "category", "data_role"]
     examples = materialize(with_features(known, _wording()).select(*shown, "features"))
     likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
     return (
-        _with_probabilities(examples, "category", rules.CATEGORIES)
+        _with_probabilities(examples, "category", rules.CATEGORIES, learner)
         .select(*shown, F.element_at(F.lit(list(rules.CATEGORIES)), likeliest).alias("predicted_category"))
         .withColumn("suspect", F.expr("predicted_category != category"))
     )

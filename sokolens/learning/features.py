@@ -13,6 +13,14 @@ from sokolens.functions.text import words
 HOLDOUT_DAYS = 14
 # Hashing fixes the size of a model whatever the vocabulary, and gives unseen words a place.
 FEATURE_COUNT = 2**17
+# How many adverts' worth of evidence pulls each weight of a linear model towards zero.
+RIDGE_STRENGTH = 3.0
+MAX_ITERATIONS = 40
+
+
+def ridge_settings(train_size: int) -> dict[str, float | bool]:
+    """Settings for a linear model. Features aren't standardised, so rare words are shrunk the most."""
+    return {"regParam": RIDGE_STRENGTH / train_size, "standardization": False, "maxIter": MAX_ITERATIONS, "tol": 1e-4}
 
 
 def data_role(latest_day: date | None) -> Column:

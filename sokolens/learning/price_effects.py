@@ -74,7 +74,7 @@ def car_price_effects(adverts: DataFrame) -> DataFrame:
         (F.col("log_prices") - F.col("adverts") * (mean or 0.0)).alias("excess"),
     )
     solved = _solve(_reduced_system(cells))
-    effects = F.map_from_arrays(F.lit(list(solved)).cast("array<string>"), F.lit(list(solved.values())).cast("array<double>"))
+    effects = F.create_map(*(F.lit(part) for entry in solved.items() for part in entry)).cast("map<string, double>")
 
     explained = F.col("adverts") * (effects[F.col("levels")[0]] + effects[F.col("levels")[1]])
     locations = cells.groupBy(F.expr("'location=' || location").alias("level")).agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sokolens import rules
 from sokolens.functions.numbers import total
+from sokolens.operators.quantiles import listings_per_row
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def check_not_null(table: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def unaccepted_values(listings: DataFrame, accepted: Mapping[str, Sequence[str]]) -> DataFrame:
     """Each value outside its column's accepted set, with how often and when it was seen."""
-    offenders = listings.select("scrape_date", *(_offending(name, values).alias(name) for name, values in accepted.items()))
+    offenders = listings.withColumns({name: _offending(name, values) for name, values in accepted.items()})
     return (
         offenders.unpivot("scrape_date", list(accepted), "column_name", "bad_value")
         .where("bad_value IS NOT NULL")
@@ -80,8 +82,8 @@ def unaccepted_values(listings: DataFrame, accepted: Mapping[str, Sequence[str]]
 
 def check_unique(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the keys that repeat as `failures`, and their `surplus_rows`. Keys with a null don't count."""
-    keys = table.select(*key).dropna().groupBy(*key).agg(F.count("*").alias("_rows"))
-    repeated = keys.where("_rows > 1")
+    complete = reduce(operator.and_, map(F.isnotnull, key))
+    repeated = table.groupBy(*key).agg(F.count_if(complete).alias("_rows")).where("_rows > 1")
     return _with_passed(repeated.agg(F.count("*").alias("failures"), total(F.expr("_rows - 1")).alias("surplus_rows")))
 
 
@@ -91,8 +93,9 @@ def _value_checks(model: DataFrame, expected: Expectations) -> DataFrame:
     Rows are first grouped by their offending values, which sound rows don't have. The distinct
     counts then run over a handful of groups.
     """
-    offenders = {f"accepted_values {name}": _offending(name, values) for name, values in expected.accepted_values.items()}
-    gaps = {f"not_null {name}": F.count_if(F.isnull(name)) for name in expected.not_null}
+    accepted = expected.accepted_values
+    offenders = {f"accepted_values {name}": _offending(name, values) for name, values in accepted.items()}
+    gaps = {f"not_null {name}": total(F.when(F.isnull(name), listings_per_row(model))) for name in expected.not_null}
     groups = model.groupBy(*(value.alias(check) for check, value in offenders.items())).agg(
         F.count("*"), *(count.alias(check) for check, count in gaps.items())
     )

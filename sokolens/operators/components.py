@@ -14,12 +14,12 @@ from sokolens.session import materialize
 
 
 def _with_least(pairs: DataFrame, hub: str, spoke: str) -> DataFrame:
-    return with_group_values(pairs, [hub], [spoke], least=(F.min, spoke))
+    return with_group_values(pairs, [hub], least=F.min(spoke))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's children to its least neighbour."""
-    both_ways = edges.selectExpr("inline(array(struct(child AS node, parent AS other), struct(parent AS node, child AS other)))")
+    both_ways = edges.selectExpr("stack(2, child, parent, parent, child) AS (node, other)")
     children = _with_least(both_ways, "node", "other").where("other > node")
     return children.selectExpr("other AS child", "least(node, least) AS parent")
 

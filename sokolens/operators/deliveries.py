@@ -18,9 +18,10 @@ DELIVERY = (*RUN, "attempt")
 
 LOADED, SUPERSEDED, REFUSED, MISSING = "loaded", "superseded", "refused", "missing"
 
-# A record runs to the first line end that lies outside a quoted field.
+# A record runs to the first line end that lies outside a quoted field. Surplus fields aren't
+# captured, because the CSV parser fails the task on a line with very many.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"({_FIELD}(?:,{_FIELD}){{0,{len(schemas.LISTING) - 1}}}+)(?:,{_FIELD})*+(?:\r?\n|\z)"
 
 
 def _fields(record: Column) -> Column:
@@ -29,7 +30,7 @@ def _fields(record: Column) -> Column:
     The parser gives a line's first and last field special treatment, so an empty one goes on each end.
     """
     layout = dict.fromkeys(["_start", *schemas.LISTING, "_end"], "string")
-    return F.from_csv(F.concat(F.lit(","), record, F.lit(",")), schemas.ddl(layout), {"escape": '"'})
+    return F.from_csv(F.concat(F.lit(","), record, F.lit(",")), schemas.ddl(layout), schemas.CSV_QUOTING)
 
 
 def read_records(files: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The three marts over the fact table. They count listing-days and show prices to the cent."""
+"""The three marts. They count listing-days and show prices to the cent.
+
+Each can be computed from the facts or, with the same result, from their digest.
+"""
 
 from __future__ import annotations
 
@@ -32,9 +35,24 @@ def condition_count(condition: str) -> Column:
     return listing_count(F.col("condition") == condition)
 
 
+def _make(facts: DataFrame) -> Column:
+    return F.col("make") if "make" in facts.columns else F.when(F.col("category") == "cars", car_make("title"))
+
+
+def digest_facts(facts: DataFrame) -> DataFrame:
+    """Tally each day's facts by everything that the marts and the model checks look at.
+
+    Ids, titles and URLs keep only whether they are null. The digest grows with the variety of prices
+    and places rather than with the number of adverts.
+    """
+    kept = ["scrape_date", "category", "location", "condition", "price_category", _make(facts).alias("make")]
+    blanked = [F.left(name, F.lit(0)).alias(name) for name in ("listing_id", "title", "listing_url")]
+    return tally_prices(facts, [*kept, *blanked])
+
+
 def cars_by_make(facts: DataFrame, top: int = TOP_MAKES) -> DataFrame:
     """The most listed makes with their prices. Unpriced cars count, and `Other` competes for a rank."""
-    cars = facts.where("category = 'cars'").withColumn("make", car_make("title"))
+    cars = facts.where("category = 'cars'").withColumn("make", _make(facts))
     makes = (
         ranked_prices(cars, ["make"], F.max("scrape_date").alias("scrape_date"))
         .groupBy("make")

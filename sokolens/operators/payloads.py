@@ -13,10 +13,10 @@ from sokolens.operators.payload_graph import decode_adverts
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(payload_graph)
 
-# Comments and an unclosed script are matched too, so that the scan steps over them in one pass.
+# Comments and an unclosed tag or script are matched too, so that the scan steps over them in one pass.
 _SCRIPT_TEXT = r"""(?isx)
     <(?: !-- .*? (?: --> | \z )
-       | script (?=[\s/>]) (?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>] )*+ >
+       | script (?=[\s/>]) (?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>] )*+ >?
          (?: ( (?: [^<]++ | <(?!/script[\s/>]) )*+ ) </script | .* ) )
 """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -73,28 +73,28 @@ def extract_payloads(captures: DataFrame) -> DataFrame:
 
 
 def advert_slots(payload: Column | str) -> Column:
-    """The `slot` and `field_count` of each top-level object that has a guid and a title."""
+    """The `slot` and `keys` of each top-level object that has a guid and a title."""
     # Slots come back as text with strings unquoted. Padding strings that start with a brace keeps
     # them from passing for objects.
-    unambiguous = F.regexp_replace(payload, r'"(?=\{|\\u007[bB])', '"_')
-    slots = F.from_json(unambiguous, "array<string>", _STRICT_JSON)
-    keyed = F.transform(
-        slots,
-        lambda text, at: F.struct(
-            at.alias("slot"), F.when(text.startswith("{"), F.json_object_keys(text)).alias("keys")
-        ),
-    )
-    adverts = F.filter(keyed, lambda item: F.array_contains(item["keys"], "guid") & F.array_contains(item["keys"], "title"))
-    return F.transform(
-        adverts,
-        lambda item: F.struct(item["slot"].alias("slot"), F.size(F.array_distinct(item["keys"])).alias("field_count")),
-    )
+    for opening in ("{", r"\u007b", r"\u007B"):
+        payload = F.replace(payload, F.lit(f'"{opening}'), F.lit(f'"_{opening}'))
+
+    def keyed(text: Column, at: Column) -> Column:
+        may_be_advert = text.startswith("{") & (text.contains('"guid"') | text.contains(r"\u00"))
+        return F.struct(at.alias("slot"), F.when(may_be_advert, F.json_object_keys(text)).alias("keys"))
+
+    def is_advert(slot: Column) -> Column:
+        return F.array_contains(slot["keys"], "guid") & F.array_contains(slot["keys"], "title")
+
+    return F.filter(F.transform(F.from_json(payload, "array<string>", _STRICT_JSON), keyed), is_advert)
 
 
 def explode_adverts(payloads: DataFrame) -> DataFrame:
     """One row per advert object of each payload, numbered from 1 in page order."""
     found = payloads.select("capture_id", F.posexplode(advert_slots("payload")).alias("place", "advert"))
-    return found.selectExpr("capture_id", "advert.slot", "place + 1 AS advert_num", "advert.field_count")
+    return found.selectExpr(
+        "capture_id", "advert.slot", "place + 1 AS advert_num", "size(array_distinct(advert.keys)) AS field_count"
+    )
 
 
 def decoded_adverts(payload: Column | str) -> Column:

@@ -20,9 +20,17 @@ from sokolens.functions.numbers import total
 BANDS_PER_LOG_UNIT = 64
 
 
-def tally_prices(listings: DataFrame, keys: Sequence[str | Column], *measures: Column) -> DataFrame:
-    """One row per key and distinct `price_kes`, with its number of `listings` and any other measures."""
-    return listings.groupBy(*keys, "price_kes").agg(F.count("*").alias("listings"), *measures)
+def listings_per_row(rows: DataFrame) -> Column:
+    """How many listings a row stands for: its `listings` if it is a tally, otherwise one."""
+    return F.col("listings") if "listings" in rows.columns else F.lit(1)
+
+
+def tally_prices(rows: DataFrame, keys: Sequence[str | Column], *measures: Column) -> DataFrame:
+    """One row per key and distinct `price_kes`, with its number of `listings` and any other measures.
+
+    The rows may be single listings or finer tallies.
+    """
+    return rows.groupBy(*keys, "price_kes").agg(F.sum(listings_per_row(rows)).alias("listings"), *measures)
 
 
 def rank_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,11 +42,16 @@ def rank_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     banded = tallies.withColumn(
         "_band", F.expr(f"floor(signum(price_kes) * log1p(abs(price_kes)) * {BANDS_PER_LOG_UNIT})")
     )
-    bands = banded.groupBy(*keys, "_band").agg(F.sum("listings").alias("listings"))
+    # Both uses of the tallies read the same columns, which lets Spark compute them only once.
+    others = [name for name in tallies.columns if name not in (*keys, "price_kes", "listings")]
+    bands = banded.groupBy(*keys, "_band").agg(
+        F.sum("listings").alias("listings"), *(F.max(name).alias(name) for name in others)
+    )
     along_group = Window.partitionBy(*keys).orderBy("_band")
     priced = F.sum(F.expr("nvl2(_band, listings, 0)"))
     band_heads = bands.select(
         *keys,
+        *others,
         "_band",
         priced.over(along_group.rowsBetween(Window.unboundedPreceding, -1)).alias("below"),
         priced.over(along_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("priced"),

@@ -5,13 +5,14 @@ Such keys are normal here: all paid slots share one URL, and one city has most o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SUMMARY_COPIES = 16
-GROUP_SHARDS = 1024
+CROWDED_ROWS = 10_000
+MAX_CROWDED_GROUPS = 10_000
 
 
 def by_key(*keys: str) -> WindowSpec:
@@ -33,33 +34,35 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return numbered.where("_place = 1").drop("_place")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to a much smaller table with one row per key, whose size isn't known in advance.
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join distinct rows to a much smaller table of aggregates, whose size isn't known in advance.
 
-    The rows of a key are salted on `spread_by` across copies of its summary. Adaptive execution
-    broadcasts the summary if it measures small enough, and splits partitions that are still large.
+    The rows of a key are salted across copies of its summary. Spark broadcasts the summary only if
+    it measures small enough, and adaptive execution splits any partition that is still large.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SUMMARY_COPIES)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SUMMARY_COPIES)))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SUMMARY_COPIES - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_group_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    **values: tuple[Callable[[Column | str], Column], Column | str],
-) -> DataFrame:
-    """Add aggregates of its group to each row, as a window would, without gathering the group.
+def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates of its group to each distinct row, as a window would, without gathering a large group.
 
-    Each value is `(F.min, F.max or F.sum, input)`. It is computed per salted shard, combined over a
-    group's at most `GROUP_SHARDS` shards and joined back shard by shard. Keys must not be null.
+    The largest groups get theirs from a partial aggregation, broadcast as at most `MAX_CROWDED_GROUPS`
+    rows, and are salted. Every other group is smaller than all of those and goes through a plain
+    window. Keys must not be null.
     """
-    shard = [*keys, "_salt"]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(GROUP_SHARDS)))
-    partials = salted.groupBy(*shard).agg(*(merge(value).alias(name) for name, (merge, value) in values.items()))
-    group = Window.partitionBy(*keys)
-    combined = partials.withColumns({name: merge(name).over(group) for name, (merge, _) in values.items()})
-    return salted.join(combined, shard).drop("_salt")
+    crowded = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_size"), *(value.alias(f"_{name}") for name, value in aggregates.items()))
+        .where(F.col("_size") > CROWDED_ROWS)
+        .orderBy(F.desc("_size"), *keys)
+        .limit(MAX_CROWDED_GROUPS)
+    )
+    group = by_key(*keys, "_salt")
+    values = (F.nvl2("_size", f"_{name}", value.over(group)).alias(name) for name, value in aggregates.items())
+    return (
+        rows.join(F.broadcast(crowded), list(keys), "left")
+        .withColumn("_salt", F.when(F.isnotnull("_size"), F.hash(*rows.columns)))
+        .select(*rows.columns, *values)
+    )

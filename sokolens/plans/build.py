@@ -9,10 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sokolens import schemas
 from sokolens.functions.numbers import total
 from sokolens.operators.checks import stack
-from sokolens.operators.marts import MARTS
+from sokolens.operators.marts import MARTS, digest_facts
 from sokolens.operators.staging import build_facts, stage_listings, with_price_tier
 from sokolens.session import run_together
 from sokolens.sources.warehouse import Warehouse
@@ -39,27 +38,28 @@ def build_models(raw: DataFrame, warehouse: Warehouse) -> Models:
 
 
 def refresh_models(warehouse: Warehouse, days: Collection[date]) -> Models:
-    """Bring the models up to date after the raw rows of `days` changed.
+    """Bring the models up to date after the raw rows of `days` changed, without rereading other days.
 
-    Facts are restaged for those days only, but across all categories, since a URL may appear in two.
-    The marts' medians span all history, so the marts are recomputed from the stored facts.
+    Those days are restaged across all categories, since a URL may appear in two. The marts' medians
+    span all history, so they come from a per-day digest of the facts. The digest also stands in for
+    the facts among the returned models. A warehouse without facts gets a full build.
     """
-    if warehouse.facts.is_ready():
-        warehouse.facts.replace_where("scrape_date", days, build_facts(warehouse.raw.read(days)))
-        facts = warehouse.facts.read()
+    facts, digest = warehouse.facts, warehouse.fact_digest
+    if not facts.is_ready():
+        listings = facts.overwrite(build_facts(warehouse.raw.read()))
     else:
-        facts = warehouse.facts.overwrite(build_facts(warehouse.raw.read()))
-    return _listing_models(facts) | _build_marts(facts, warehouse)
+        facts.replace_where("scrape_date", days, build_facts(warehouse.raw.read(days)))
+        if digest.is_ready():
+            digest.replace_where("scrape_date", days, digest_facts(facts.read(days)))
+            listings = digest.read()
+        else:
+            listings = digest.overwrite(digest_facts(facts.read()))
+    return {FACT_TABLE: listings} | _build_marts(listings, warehouse)
 
 
 def stored_models(warehouse: Warehouse) -> Models:
-    """The models as the last build or refresh left them."""
-    return _listing_models(warehouse.facts.read()) | {name: warehouse.mart(name).read() for name in MARTS}
-
-
-def _listing_models(facts: DataFrame) -> Models:
-    """Facts are the staged rows plus a tier, so the view is read off them instead of restaging all history."""
-    return {STAGING_VIEW: facts.select(*schemas.LISTING), FACT_TABLE: facts}
+    """The fact table and the marts as the last build or refresh left them."""
+    return {FACT_TABLE: warehouse.facts.read()} | {name: warehouse.mart(name).read() for name in MARTS}
 
 
 def describe_models(models: Models) -> DataFrame:

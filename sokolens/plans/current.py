@@ -31,12 +31,14 @@ def _table(warehouse: Warehouse) -> Table:
 def _combine(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """One state per URL. For the same day the arriving fact wins, so a corrected day takes effect."""
     states = stored.withColumn("arrival", F.lit(0)).unionByName(arriving.withColumn("arrival", F.lit(1)))
-    merged = states.groupBy(F.xxhash64("listing_url"), "listing_url").agg(
-        F.max_by(F.struct(*_LATEST_VALUES, "last_seen", "last_week"), F.struct("last_seen", "arrival")).alias("latest"),
-        F.min_by(F.struct("first_price_kes", "first_seen"), F.struct("first_seen", F.negative("arrival"))).alias("earliest"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days"),
+    latest = F.max_by(F.struct(*_LATEST_VALUES, "last_seen", "last_week"), F.struct("last_seen", "arrival"))
+    earliest = F.min_by(F.struct("first_price_kes", "first_seen"), F.struct("first_seen", F.negative("arrival")))
+    days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days"))))
+    return (
+        states.groupBy(F.xxhash64("listing_url"), "listing_url")
+        .agg(latest.alias("latest"), earliest.alias("earliest"), days.alias("days"))
+        .select("listing_url", "latest.*", "earliest.*", "days")
     )
-    return merged.select("listing_url", "latest.*", "earliest.*", "days")
 
 
 def merge_current_listings(facts: DataFrame, warehouse: Warehouse) -> None:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sokolens import rules
+from sokolens.functions.numbers import total
 from sokolens.operators import deliveries
+from sokolens.operators.quantiles import listings_per_row
 from sokolens.plans.build import FACT_TABLE, Models, build_models, refresh_models
 from sokolens.plans.crawl import scrape_to_staging
 from sokolens.plans.load import load_deliveries, replace_snapshots, stamped, start_raw_table
@@ -24,9 +26,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run stored. `checks.raise_for_failures()` turns a failed check into a failed run."""
+    """How a run went. `checks.raise_for_failures()` turns a failed check into a failed run."""
 
-    models: Models
     checks: CheckReport
     summary: DataFrame
 
@@ -50,7 +51,9 @@ def run_from_captures(
 
 def apply_crawls(warehouse: Warehouse, runs: Collection[Run], listings: DataFrame) -> RunResult:
     """Make `listings` the snapshots of `runs`, then refresh, check and summarise."""
-    days = {run.day for run in runs}
+    # A snapshot that came from a stale delivery also holds rows of other days.
+    replaced = warehouse.raw.partitions_where("snapshot", [run.snapshot for run in runs])
+    days = {run.day for run in runs} | {date.fromisoformat(folder["scrape_date"]) for folder in replaced}
     replace_snapshots(warehouse, runs, stamped(listings))
     sizes = dict(warehouse.raw.read(days).groupBy("snapshot").count().collect())
     loaded = dict.fromkeys([*(run.category for run in runs), "total"], 0)
@@ -78,12 +81,13 @@ def run_from_deliveries(
 
 def _check_and_summarise(models: Models, loaded: Mapping[str, int], warehouse: Warehouse) -> RunResult:
     checks = run_checks(models, warehouse)
+    facts = models[FACT_TABLE]
     metrics = {f"loaded_{category}": rows for category, rows in sorted(loaded.items())} | {
-        "fact_rows": models[FACT_TABLE].count(),
+        "fact_rows": facts.agg(total(listings_per_row(facts))).first()[0],
         "checks_passed": len(checks.passed),
         "checks_failed": len(checks.failed),
     }
     log.info("Run summary: %s", metrics)
     figures = F.map_from_arrays(F.lit(list(metrics)), F.lit(list(metrics.values())).cast("array<bigint>"))
     summary = warehouse.spark.range(0, 1, 1, 1).select(F.explode(figures).alias("metric", "metric_value"))
-    return RunResult(models, checks, warehouse.run_summary.overwrite(summary))
+    return RunResult(checks, warehouse.run_summary.overwrite(summary))

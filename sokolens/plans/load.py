@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sokolens import rules
 from sokolens.operators import deliveries
 from sokolens.session import materialize
-from sokolens.sources.snapshots import Run, list_runs, with_snapshot
+from sokolens.sources.snapshots import Run, list_runs, snapshot_name, with_snapshot
 from sokolens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-
-def as_snapshots(history: DataFrame) -> DataFrame:
-    """File earlier raw rows under the snapshot of their own day and category."""
-    return with_snapshot(history, "scrape_date", "category")
+# Earlier rows of stray categories share one folder per day, so that dirt can't multiply the partitions.
+_STRAY = "stray.categories"
 
 
 def start_raw_table(warehouse: Warehouse, history: DataFrame | None = None) -> None:
@@ -26,7 +26,8 @@ def start_raw_table(warehouse: Warehouse, history: DataFrame | None = None) -> N
     if warehouse.raw.is_ready():
         return
     if history is not None:
-        warehouse.raw.overwrite_partitions(as_snapshots(history))
+        folder = F.when(F.col("category").isin(*rules.CATEGORIES), F.col("category")).otherwise(_STRAY)
+        warehouse.raw.overwrite_partitions(history.withColumn("snapshot", snapshot_name("scrape_date", folder)))
     warehouse.raw.mark_ready()
 
 
@@ -35,12 +36,30 @@ def stamped(listings: DataFrame) -> DataFrame:
     return listings.withColumn("loaded_at", F.current_timestamp())
 
 
+def _separate_strays(warehouse: Warehouse, days: Collection[date]) -> None:
+    """Give each stray category of those days a snapshot of its own, which a run can then replace."""
+    shared = [Run(day, _STRAY).snapshot for day in days]
+    strays = warehouse.raw.read(days).where(F.col("snapshot").isin(shared))
+    if not strays.isEmpty():
+        warehouse.raw.replace_where("snapshot", shared, with_snapshot(strays, "scrape_date", "category"))
+
+
 def replace_snapshots(warehouse: Warehouse, runs: Collection[Run], rows: DataFrame) -> None:
     """Make `rows` the content of the runs' snapshots. A run without rows is emptied."""
+    stray_days = {run.day for run in runs if run.category not in rules.CATEGORIES}
+    if stray_days:
+        _separate_strays(warehouse, stray_days)
     if runs:
         warehouse.raw.replace_where("snapshot", [run.snapshot for run in runs], rows)
 
 
+def load_staging_area(warehouse: Warehouse, days: Collection[date] = (), history: DataFrame | None = None) -> None:
+    """Load the runs in the warehouse's own staging area: all of them, or those of `days`."""
+    start_raw_table(warehouse, history)
+    runs = [run for run in warehouse.staging.runs() if not days or run.day in days]
+    replace_snapshots(warehouse, runs, stamped(warehouse.staging.read(runs)))
+
+
 def report_missing_files(files: DataFrame, warehouse: Warehouse) -> None:
     """Store and log the staging files that were announced but not found."""
     missing = warehouse.missing_files.overwrite(files.where("csv_text IS NULL").drop("csv_text")).count()

@@ -23,7 +23,8 @@ def export_models(models: Models, warehouse: Warehouse) -> Models:
 
     Readers of the export are not disturbed by the next build, nor do they see one that fails its checks.
     """
-    copies = run_together(warehouse.spark, (partial(warehouse.export(name).overwrite, models[name]) for name in EXPORTED))
+    writes = (partial(warehouse.export(name).overwrite, models[name]) for name in EXPORTED)
+    copies = run_together(warehouse.spark, writes)
     return _registered(dict(zip(EXPORTED, copies)))
 
 

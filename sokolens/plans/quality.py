@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sokolens.operators.checks import check_models
 from sokolens.operators.staging import with_staging_outcome
-from sokolens.plans.build import Models
+from sokolens.plans.build import FACT_TABLE, STAGING_VIEW, Models
 from sokolens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,13 @@ def _describe(check: Row) -> str:
 
 
 def run_checks(models: Models, warehouse: Warehouse) -> CheckReport:
-    """Run all checks, store their results and log those that fail."""
-    results = warehouse.check_results.overwrite(check_models(models).repartition(1))
+    """Run all checks, store their results and log those that fail.
+
+    The fact table holds exactly the staging view's rows, so the view is checked there. Evaluating it
+    again would shuffle the whole raw table for the same answer.
+    """
+    checked = check_models(models | {STAGING_VIEW: models[FACT_TABLE]})
+    results = warehouse.check_results.overwrite(checked.repartition(1))
     rows = results.collect()
     report = CheckReport(results, [row for row in rows if row.passed], [row for row in rows if not row.passed])
     for check in report.failed:

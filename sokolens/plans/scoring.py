@@ -26,7 +26,8 @@ def _score(
     warehouse: Warehouse,
 ) -> DataFrame:
     latest_day = listings.agg(F.max("scrape_date")).first()[0]
-    predictions = warehouse.table(f"scores/{name}/predictions").overwrite(predict(earliest_adverts(listings), latest_day))
+    scored = predict(earliest_adverts(listings), latest_day)
+    predictions = warehouse.table(f"scores/{name}/predictions").overwrite(scored)
     for figures in warehouse.table(f"scores/{name}/evaluation").overwrite(evaluate(predictions)).collect():
         log.info("Test result of %s: %s", name, figures.asDict())
     return predictions

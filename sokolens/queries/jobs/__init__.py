@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sokolens import schemas
-from sokolens.operators.staging import build_facts
 from sokolens.plans import build, crawl, current, daily, load, publish
+from sokolens.queries.listings import slim_facts
+from sokolens.session import materialize
 from sokolens.sources.inputs import Inputs
 from sokolens.sources.warehouse import Warehouse
 from sokolens.streaming.replay import split_by_arrival
@@ -15,8 +16,8 @@ from sokolens.streaming.replay import split_by_arrival
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the daily job has added the stored pages to the raw history."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    result = daily.run_from_captures(inputs.page_captures(), warehouse, history=inputs.raw_listings())
-    return result.models[build.FACT_TABLE]
+    daily.run_from_captures(inputs.page_captures(), warehouse, history=inputs.raw_listings())
+    return warehouse.facts.read()
 
 
 def scrape_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every advert, merged into a stored table in batches of whole days."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    for days in split_by_arrival(inputs.raw_listings().drop("description_snippet"), "scrape_date"):
-        current.merge_current_listings(build_facts(days), warehouse)
+    warehouse = Warehouse.scratch(spark)
+    for days in split_by_arrival(materialize(slim_facts(spark, data_dir)), "scrape_date"):
+        current.merge_current_listings(days, warehouse)
     return current.current_listings(warehouse)

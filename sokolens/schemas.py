@@ -23,6 +23,11 @@ RAW_LISTING = LISTING | {"loaded_at": "timestamp"}
 
 FACT = LISTING | {"price_category": "string"}
 
+FACT_DIGEST = {name: FACT[name] for name in FACT if name not in ("description_snippet", "scraped_at")} | {
+    "make": "string",
+    "listings": "bigint",
+}
+
 PAGE_CAPTURE = {
     "capture_id": "bigint",
     "category": "string",
@@ -82,6 +87,10 @@ VERDICT = {
 
 CATEGORY = {"category": "string", "base_url": "string"}
 
+# Standard CSV quoting, in which a quote is doubled and no other character is special. By default
+# Spark escapes with a backslash and swallows some NUL characters.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def ddl(schema: Schema) -> str:
     """The schema in the text form that Spark's readers take."""

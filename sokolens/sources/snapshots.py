@@ -29,9 +29,14 @@ def folder_name(category: str) -> Column:
     return F.when(text.rlike(r"\A[a-z][a-z0-9-]{0,39}\z"), text).otherwise(F.concat(F.lit("x-"), F.md5(text)))
 
 
+def snapshot_name(day: str, folder: Column) -> Column:
+    """The column form of `Run.snapshot`."""
+    return F.concat_ws("_", day, folder)
+
+
 def with_snapshot(rows: DataFrame, day: str = "run_date", category: str = "run_category") -> DataFrame:
     """Add `snapshot`, the name of the run that the rows belong to."""
-    return rows.withColumn("snapshot", F.concat_ws("_", day, folder_name(category)))
+    return rows.withColumn("snapshot", snapshot_name(day, folder_name(category)))
 
 
 def list_runs(runs: DataFrame) -> list[Run]:

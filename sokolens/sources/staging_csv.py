@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,7 @@ from sokolens.sources.snapshots import Run, folder_name, with_snapshot
 
 _RUN_COLUMNS = {"run_date": "date", "run_category": "string"}
 
-# Standard CSV: quotes are doubled, a backslash is an ordinary character and nothing is trimmed.
-_DIALECT = {
-    "escape": '"',
+_DIALECT = schemas.CSV_QUOTING | {
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
@@ -48,6 +47,11 @@ class StagingArea:
             outputs = self.spark.range(0, 1, 1, 1).select(F.inline(folders).alias(*_RUN_COLUMNS))
             self._overwrite_runs(outputs.withColumns({name: F.lit(name) for name in schemas.LISTING}), header=False)
 
+    def runs(self) -> list[Run]:
+        """The runs that have an output."""
+        folders = (folder.split("/") for folder in files.matching(self.spark, self.path, "run_date=*/run_category=*"))
+        return sorted(Run(date.fromisoformat(day.partition("=")[2]), name.partition("=")[2]) for day, name in folders)
+
     def read(self, runs: Collection[Run]) -> DataFrame:
         """The typed listings of the runs with their `snapshot`. An empty field reads as null."""
         day_folders = sorted({f"{self.path}/run_date={run.day}" for run in runs})

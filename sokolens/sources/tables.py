@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sokolens import schemas
@@ -46,8 +46,9 @@ class Table:
             folders = files.matching(self.spark, self.path, f"{self.partition_by[0]}={files.any_of(partitions)}")
             paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
         if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items()))
-        return self._reader().parquet(*paths).select(*self.schema)
+            return self._no_rows()
+        reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
@@ -59,22 +60,29 @@ class Table:
         """Replace the partitions that `rows` fall into and leave the others untouched."""
         self._write(rows, "dynamic")
 
+    def partitions_where(self, column: str, values: Collection[object]) -> list[dict[str, str]]:
+        """The stored partitions whose `column` is among `values`, as column name to value."""
+        folders = files.matching(self.spark, self.path, self._folder_pattern(column, values))
+        return [dict(level.split("=", 1) for level in folder.split("/")) for folder in sorted(folders)]
+
     def replace_where(self, column: str, values: Collection[object], rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions whose `column` is among `values`.
+        """Write `rows` in place of all that the partitions whose `column` is among `values` hold.
 
         A dynamic overwrite passes over partitions that get no rows. Those are the ones whose old
-        files are still there afterwards, and they are emptied one by one.
+        files are still there afterwards, and each of them is overwritten with no rows.
         """
-        levels = (f"{name}={files.any_of(values) if name == column else '*'}" for name in self.partition_by)
-        pattern = "/".join([*levels, "*.parquet"])
+        pattern = f"{self._folder_pattern(column, values)}/*.parquet"
         old_files = files.matching(self.spark, self.path, pattern)
         self.overwrite_partitions(rows)
         survivors = old_files and old_files & files.matching(self.spark, self.path, pattern)
         for folder in sorted({path.rpartition("/")[0] for path in survivors}):
-            self._empty_partition(dict(level.split("=", 1) for level in folder.split("/")))
+            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def _folder_pattern(self, column: str, values: Collection[object]) -> str:
+        return "/".join(f"{name}={files.any_of(values) if name == column else '*'}" for name in self.partition_by)
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path)
+    def _no_rows(self) -> DataFrame:
+        return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items()))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         if self.schema:
@@ -84,10 +92,3 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, partitionBy=list(self.partition_by))
-
-    def _empty_partition(self, partition: dict[str, str]) -> None:
-        table = self._reader().option("partitionOverwriteMode", "static").parquet(self.path)
-        target = ", ".join(f"{name} = :{name}" for name in partition)
-        no_values = ", ".join("NULL" for name in self.schema if name not in partition)
-        statement = f"INSERT OVERWRITE {{table}} PARTITION ({target}) SELECT {no_values} WHERE false"
-        self.spark.sql(statement, args=partition, table=table)

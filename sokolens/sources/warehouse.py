@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sokolens import schemas
 from sokolens.session import new_work_folder
@@ -23,6 +23,8 @@ class Warehouse:
         self.staging = StagingArea(spark, f"{self.root}/staging")
         self.raw = self.table("raw/listings", schemas.RAW_LISTING | {"snapshot": "string"}, "scrape_date", "snapshot")
         self.facts = self.table("models/fct_listings", schemas.FACT, "scrape_date")
+        # Inside the fact table's folder, so that a full rebuild of the facts can't leave a stale digest.
+        self.fact_digest = self.table("models/fct_listings/_derived/digest", schemas.FACT_DIGEST, "scrape_date")
         self.deliveries = self.table("audit/deliveries", schemas.VERDICT | {"snapshot": "string"}, "snapshot")
         self.missing_files = self.table("audit/missing_files")
         self.rejected_requests = self.table("audit/rejected_requests")
@@ -39,6 +41,10 @@ class Warehouse:
         """The table at a path below the root."""
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
 
+    def hold(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute a micro-batch's intermediate rows once. The next batch reuses the folder, so none pile up."""
+        return self.table(f"work/{name}").overwrite(rows)
+
     def mart(self, name: str) -> Table:
         """A mart as the build stores it."""
         return self.table(f"models/{name}")

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from sokolens.functions.times import utc_day
 from sokolens.operators.crawl import is_plain_fetch, shows_adverts
 from sokolens.operators.skew import first_per_key
-from sokolens.session import materialize
 from sokolens.sources.merge import merge_into
 from sokolens.sources.tables import Table
 from sokolens.sources.warehouse import Warehouse
@@ -53,7 +52,7 @@ def _keep_fuller(stored: DataFrame, updated: DataFrame) -> DataFrame:
 
 
 def _store_windows(updated: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
-    dated = materialize(updated.withColumn("day", utc_day("window_start")))
+    dated = warehouse.hold("changed_windows", updated.withColumn("day", utc_day("window_start")))
     merge_into(_windows(warehouse), dated, _keep_fuller, batch_id=batch_id)
 
 

@@ -12,9 +12,8 @@ from sokolens import schemas
 from sokolens.operators import deliveries
 from sokolens.operators.skew import first_per_key
 from sokolens.plans import load
-from sokolens.session import materialize
 from sokolens.sources.merge import merge_into
-from sokolens.sources.snapshots import list_runs, with_snapshot
+from sokolens.sources.snapshots import Run, list_runs, with_snapshot
 from sokolens.sources.warehouse import Warehouse
 from sokolens.streaming.batches import start_batches
 
@@ -23,6 +22,12 @@ def _each_file_once(stored: DataFrame, landed: DataFrame) -> DataFrame:
     return first_per_key(stored.unionByName(landed), ["file_id"], [F.desc("landed_at")])
 
 
+def _original_rows(history: DataFrame, runs: list[Run]) -> DataFrame:
+    days = history.where(F.col("scrape_date").isin([run.day for run in runs]))
+    filed = with_snapshot(days, "scrape_date", "category")
+    return filed.where(F.col("snapshot").isin([run.snapshot for run in runs]))
+
+
 def load_landed_files(
     landed: DataFrame, warehouse: Warehouse, batch_id: str | None = None, history: DataFrame | None = None
 ) -> None:
@@ -37,17 +42,15 @@ def load_landed_files(
     merge_into(received, landed, _each_file_once, batch_id=batch_id)
 
     files = received.read(touched)
-    verdicts = materialize(deliveries.judge_deliveries(files))
+    verdicts = warehouse.hold("verdicts", deliveries.judge_deliveries(files))
     loaded = deliveries.loaded_deliveries(verdicts)
     loaded_before = deliveries.loaded_deliveries(warehouse.deliveries.read(touched))
-    extended = loaded.join(landed, list(deliveries.DELIVERY), "left_semi")
-    to_load = materialize(extended.union(loaded.join(loaded_before, list(deliveries.DELIVERY), "left_anti")))
+    to_load = loaded.join(loaded_before, list(schemas.VERDICT), "left_anti")
     undone = list_runs(loaded_before.join(loaded, list(deliveries.RUN), "left_anti"))
 
-    rows = load.stamped(with_snapshot(deliveries.loaded_records(files, to_load)))
+    rows = load.stamped(with_snapshot(deliveries.loaded_records(files, to_load))).drop(*deliveries.RUN)
     if undone and history is not None:
-        originals = load.as_snapshots(history.where(F.col("scrape_date").isin([run.day for run in undone])))
-        rows = rows.unionByName(originals.where(F.col("snapshot").isin([run.snapshot for run in undone])))
+        rows = rows.unionByName(_original_rows(history, undone))
     load.replace_snapshots(warehouse, list_runs(to_load) + undone, rows)
     # Verdicts go last: until they are stored, a replay sees the same differences and applies them again.
     load.record_verdicts(verdicts, warehouse)

@@ -9,7 +9,6 @@ from sokolens import schemas
 from sokolens.analytics.lifecycle import price_drops
 from sokolens.functions.times import week_start
 from sokolens.operators.staging import clean_listings
-from sokolens.session import materialize
 from sokolens.sources.merge import merge_into
 from sokolens.sources.tables import Table
 from sokolens.sources.warehouse import Warehouse
@@ -43,11 +42,11 @@ def update_price_drops(raw: DataFrame, warehouse: Warehouse, batch_id: str | Non
     arriving = clean_listings(raw.select(*_SIGHTING))
     merge_into(sightings, arriving, keep_preferred, batch_id=batch_id)
 
-    urls = materialize(arriving.select("listing_url").distinct())
+    urls = warehouse.hold("sighted_urls", arriving.select("listing_url").distinct())
     alerts = price_drops(sightings.read().join(urls, "listing_url", "left_semi"))
     merge_into(
         _alerts(warehouse),
-        materialize(alerts.withColumn("week", week_start("scrape_date"))),
+        warehouse.hold("fresh_alerts", alerts.withColumn("week", week_start("scrape_date"))),
         lambda stored, fresh: stored.join(urls, "listing_url", "left_anti").unionByName(fresh),
         affected_keys=urls,
         batch_id=batch_id,

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sokolens import rules, schemas
 from sokolens.operators.crawl import best_per_page
 from sokolens.operators.pages import crawl_runs, decode_pages, page_listings
 from sokolens.operators.payloads import DECODED_ADVERTS
 from sokolens.plans.daily import apply_crawls
 from sokolens.plans.load import start_raw_table
-from sokolens.session import materialize
 from sokolens.sources.merge import merge_into
 from sokolens.sources.snapshots import list_runs, with_snapshot
 from sokolens.sources.warehouse import Warehouse
@@ -28,7 +31,9 @@ _DECODED_PAGE = {
 }
 
 
-def refresh_from_captures(captures: DataFrame, warehouse: Warehouse, batch_id: str | None = None) -> None:
+def refresh_from_captures(
+    captures: DataFrame, warehouse: Warehouse, batch_id: str | None = None, origin: str = rules.SITE_ORIGIN
+) -> None:
     """Fold new captures into the best pages seen so far and rebuild the runs that they touch.
 
     A batch may hold only part of a crawl, so snapshots come from the stored pages, not from the
@@ -37,15 +42,21 @@ def refresh_from_captures(captures: DataFrame, warehouse: Warehouse, batch_id: s
     """
     runs = list_runs(crawl_runs(captures))
     best_pages = warehouse.table("state/best_pages", _DECODED_PAGE, "snapshot")
-    decoded = materialize(with_snapshot(decode_pages(captures), "scrape_date", "category"))
+    decoded = warehouse.hold("decoded_pages", with_snapshot(decode_pages(captures), "scrape_date", "category"))
     merge_into(best_pages, decoded, lambda stored, new: best_per_page(stored.unionByName(new)), batch_id=batch_id)
-    listings = page_listings(best_pages.read([run.snapshot for run in runs]))
-    apply_crawls(warehouse, runs, with_snapshot(listings, "scrape_date", "category"))
+    listings = page_listings(best_pages.read([run.snapshot for run in runs]), origin)
+    # Listings skip the staging CSV here, but are stored as they would come out of it.
+    emptied = {name: F.nullif(name, F.lit("")) for name, kind in schemas.LISTING.items() if kind == "string"}
+    apply_crawls(warehouse, runs, with_snapshot(listings, "scrape_date", "category").withColumns(emptied))
 
 
 def start_refresh(
-    captures: DataFrame, warehouse: Warehouse, interval: str | None = None, history: DataFrame | None = None
+    captures: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    history: DataFrame | None = None,
+    origin: str = rules.SITE_ORIGIN,
 ) -> StreamingQuery:
     """Run `refresh_from_captures` on each batch of a stream of captures."""
     start_raw_table(warehouse, history)
-    return start_batches(captures, warehouse, "refresh", refresh_from_captures, interval)
+    return start_batches(captures, warehouse, "refresh", partial(refresh_from_captures, origin=origin), interval)
