@@ -34,8 +34,10 @@ def phone_city_price_gaps(facts: DataFrame) -> DataFrame:
     """
     markets = materialize(used_phone_prices(facts))
     first, second = (markets.toDF("brand", f"location_{side}", f"count_{side}", f"median_{side}") for side in "ab")
+    # Spark would size the tasks by their small input, not by their output.
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        join_summary(first, second, ["brand"])
+        join_summary(first.repartition(tasks, "brand", "location_a"), second, ["brand"])
         .where("location_a < location_b")
         .select("brand", "location_a", "location_b", "count_a", "count_b", "median_a", "median_b")
         .withColumn("price_ratio", F.expr("median_a / median_b"))

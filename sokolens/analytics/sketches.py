@@ -10,7 +10,7 @@ from sokolens.functions.places import has_known_location
 
 # Estimated quantiles are off by at most 1 / 1000 of a group's ranks.
 QUANTILE_ACCURACY = 1000
-# 2 ** 15 registers take 16 KB and give a standard error of 0.6%.
+# 2 ** 15 registers take 32 KB and give a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
 RECENT_DAYS = 28
 

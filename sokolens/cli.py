@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sokolens import rules, schemas
-from sokolens.plans import build, crawl, current, daily, load, publish
-from sokolens.plans.quality import ChecksFailed, run_checks
+from sokolens.plans import build, crawl, current, daily, load, publish, scoring
+from sokolens.plans.quality import ChecksFailed, quarantine_rejects, run_checks
 from sokolens.queries.catalog import QUERIES
 from sokolens.session import create_session
 from sokolens.sources.inputs import Inputs
@@ -32,6 +32,8 @@ STREAMS = {
     "capture-health": (schemas.PAGE_CAPTURE, capture_health.start_capture_health),
 }
 
+MODELS = {"price": scoring.score_prices, "condition": scoring.score_conditions, "category": scoring.score_categories}
+
 ARGUMENTS = {
     "--input": {"required": True, "help": "folder of input tables, each called <table>.parquet"},
     "--warehouse": {"required": True, "help": "folder in which the jobs keep their tables"},
@@ -43,6 +45,7 @@ ARGUMENTS = {
     "--interval": {"help": "keep running, with a batch this often, such as '10 minutes'"},
     "--max-files": {"type": int, "help": "the most files per batch"},
     "--output": {"help": "write the result to this new Parquet dataset instead of showing its first rows"},
+    "model": {"choices": MODELS},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
 }
@@ -117,6 +120,14 @@ class Commands:
         """Merge stored facts into the table of each advert's latest state."""
         current.merge_current_listings(self.warehouse.facts.read(self.args.day or None), self.warehouse)
 
+    def quarantine(self) -> None:
+        """Store the raw rows that staging drops, and count each day's rows by outcome."""
+        self._deliver(quarantine_rejects(self.warehouse.raw.read(), self.warehouse))
+
+    def score(self) -> None:
+        """Fit a text model to the stored facts, and store its predictions and test results."""
+        MODELS[self.args.model](self.warehouse.facts.read(), self.warehouse)
+
     def stream(self) -> None:
         """Run a streaming job over a landing folder."""
         schema, start = STREAMS[self.args.stream]
@@ -150,6 +161,8 @@ COMMANDS = {
     Commands.export: ("--warehouse",),
     Commands.publish: ("--warehouse",),
     Commands.current: ("--warehouse", "--day"),
+    Commands.quarantine: ("--warehouse", "--output"),
+    Commands.score: ("model", "--warehouse"),
     Commands.stream: ("stream", "--landing", "--warehouse", "--history", "--origin", "--interval", "--max-files"),
     Commands.query: ("query", "--input", "--output"),
 }

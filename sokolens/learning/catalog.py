@@ -18,7 +18,7 @@ from sokolens.functions.numbers import total
 from sokolens.functions.prices import has_real_price
 from sokolens.functions.text import title_case, words
 from sokolens.operators.quantiles import listing_count, price_quantile, rank_tallies, tally_prices
-from sokolens.operators.skew import join_summary, with_group_values
+from sokolens.operators.skew import SUMMARY_COPIES, join_summary, with_group_values
 from sokolens.session import materialize
 
 # How makes and brands are written in titles, with the name that the catalog gives them.
@@ -146,7 +146,9 @@ def model_name_catalog(adverts: DataFrame, min_adverts: int = MIN_MODEL_ADVERTS)
     known = adverts.where(F.col("category").isin(*rules.CATEGORIES)).select(
         "category", wording.alias("wording"), F.when(has_real_price(), F.col("price_kes")).alias("price_kes")
     )
-    offers = materialize(tally_prices(known, _TITLE).withColumn("title_id", F.md5(F.concat_ws(":", *_TITLE))))
+    # Salted by price, so that a wording which very many adverts share doesn't make one large join key.
+    title_id = F.md5(F.concat_ws(":", *_TITLE, F.pmod(F.hash("price_kes"), F.lit(SUMMARY_COPIES))))
+    offers = materialize(tally_prices(known, _TITLE).withColumn("title_id", title_id))
     readings = materialize(_read_titles(offers.groupBy("title_id", *_TITLE).agg(F.sum("listings").alias("adverts"))))
     models = join_summary(readings, _merge_spellings(readings), _SPELLING)
 

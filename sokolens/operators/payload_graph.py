@@ -93,10 +93,11 @@ def _typed_advert(fields: dict) -> dict:
 
 
 def decode_adverts(payload: str | None) -> list[dict]:
-    """The adverts of a valid payload in slot order. One that leads into a cycle is left out."""
-    if payload is None:
+    """The adverts in slot order, less any that lead into a cycle. An unreadable payload has none."""
+    try:
+        graph = _Graph(json.loads(payload or "[]"))
+    except (ValueError, RecursionError):
         return []
-    graph = _Graph(json.loads(payload))
     adverts = []
     for at, slot in enumerate(graph.slots):
         if type(slot) is dict and "guid" in slot and "title" in slot:

@@ -35,7 +35,8 @@ def merge_into(
     (column,) = table.partition_by
     affected = changes.select(column)
     if affected_keys is not None:
-        affected = affected.union(table.read().join(affected_keys, affected_keys.columns, "left_semi").select(column))
+        matches = table.read().join(affected_keys.distinct(), affected_keys.columns, "left_semi")
+        affected = affected.union(matches.select(column))
     partitions = [str(row[column]) for row in affected.distinct().collect()]
     if not partitions:
         return
