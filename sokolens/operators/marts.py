@@ -46,7 +46,7 @@ def digest_facts(facts: DataFrame) -> DataFrame:
     and places rather than with the number of adverts.
     """
     kept = ["scrape_date", "category", "location", "condition", "price_category", _make(facts).alias("make")]
-    blanked = [F.left(name, F.lit(0)).alias(name) for name in ("listing_id", "title", "listing_url")]
+    blanked = [F.when(F.isnotnull(name), "").alias(name) for name in ("listing_id", "title", "listing_url")]
     return tally_prices(facts, [*kept, *blanked])
 
 

@@ -28,10 +28,14 @@ def test_the_steps_lead_from_pages_to_published_reports(inputs, warehouse):
         ["export"],
         ["publish"],
         ["current"],
+        ["quarantine"],
+        ["score", "category"],
     ]
     assert [main([*step, "--warehouse", warehouse.root]) for step in steps] == [0] * len(steps)
     assert warehouse.report("overview", "total_stats").read().first().total_listings == 3
     assert current_listings(warehouse).where("active").count() == 2
+    assert warehouse.quarantine.read().isEmpty()
+    assert warehouse.table("scores/category/predictions").read().count() == 3
 
 
 def test_a_failed_check_fails_the_command_but_leaves_the_tables_built(inputs, warehouse):
