@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sokolens import rules
 from sokolens.functions import titles
-from sokolens.functions.text import WORD_CHARACTERS, fold, words
+from sokolens.functions.text import WORD_CHARACTERS, first_non_empty, fold, words
 from sokolens.operators.components import group_linked
 from sokolens.operators.skew import join_summary, with_group_values
 from sokolens.session import materialize
@@ -43,8 +43,9 @@ def _subject() -> Column:
         F.when(category == "cars", F.concat_ws(" ", titles.car_model("title"), titles.model_year("title")))
         .when(category == "phones", F.concat_ws(" ", titles.phone_model("title"), titles.storage_gb("title")))
         .when(category == "property", F.concat_ws(" ", titles.bedrooms("title"), titles.estate("title")))
-        .otherwise(_title_words().cast("string"))
     )
+    # A title that doesn't read like its category, as in a misfiled advert, stands for itself.
+    details = first_non_empty(details, _title_words().cast("string"))
     return F.xxhash64(category, fold("location"), "condition", titles.market_label(category, "title"), details)
 
 
@@ -85,9 +86,9 @@ def _weigh_texts(versions: DataFrame) -> DataFrame:
 
 def _text_signatures(versions: DataFrame, max_chance_matches: float) -> DataFrame:
     crowded = with_group_values(materialize(_weigh_texts(versions)), ["subject"], on_subject=F.count("*"))
-    # Leaving a phrase out makes a coincidence likelier, and there are as many ways to do so as phrases.
+    # Leaving a phrase out makes a coincidence likelier, the more so as each of two adverts may leave out any.
     variants = F.expr(
-        "array_append(transform(phrases, p -> struct(p.phrase, ln(size(phrases)) - p.log_share AS log_gain)),"
+        "array_append(transform(phrases, p -> struct(p.phrase, 2 * ln(size(phrases)) - p.log_share AS log_gain)),"
         " struct(0L AS phrase, 0D AS log_gain))"
     )
     signature = F.unhex(F.md5(F.concat_ws(" ", "subject", F.expr("phrase_set ^ phrase"))))

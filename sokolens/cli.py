@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -15,17 +14,17 @@ from sokolens.plans import build, crawl, current, daily, load, publish, scoring
 from sokolens.plans.quality import ChecksFailed, quarantine_rejects, run_checks
 from sokolens.queries.catalog import QUERIES
 from sokolens.session import create_session
-from sokolens.sources.inputs import Inputs
+from sokolens.sources.inputs import Inputs, read_delivered_files
 from sokolens.sources.warehouse import Warehouse
 from sokolens.streaming import capture_health, facts, loads, price_drops, refresh, sessions
 from sokolens.streaming.batches import read_landing
 
 log = logging.getLogger("sokolens")
 
-# Each stream with the schema of the files that it reads and the function that starts it.
+# Each stream: the schema of the files that it reads, the function that starts it, and that one's options.
 STREAMS = {
-    "refresh": (schemas.PAGE_CAPTURE, refresh.start_refresh),
-    "loads": (schemas.STAGING_FILE, loads.start_staging_loads),
+    "refresh": (schemas.PAGE_CAPTURE, refresh.start_refresh, "history", "origin"),
+    "loads": (schemas.STAGING_FILE, loads.start_staging_loads, "history"),
     "facts": (schemas.RAW_LISTING, facts.start_fact_upserts),
     "price-drops": (schemas.RAW_LISTING, price_drops.start_price_drops),
     "sessions": (schemas.RAW_LISTING, sessions.start_sessions),
@@ -35,9 +34,10 @@ STREAMS = {
 MODELS = {"price": scoring.score_prices, "condition": scoring.score_conditions, "category": scoring.score_categories}
 
 ARGUMENTS = {
-    "--input": {"required": True, "help": "folder of input tables, each called <table>.parquet"},
+    "--input": {"default": ".", "help": "folder of input tables, each called <table>.parquet (default: .)"},
     "--warehouse": {"required": True, "help": "folder in which the jobs keep their tables"},
     "--history": {"help": "Parquet dataset of earlier raw listings, with which a new raw table starts"},
+    "--csv": {"help": "folder of run_date=<day>/run_category=<name>/*.csv, to load instead of staging_files"},
     "--day": {"action": "append", "default": [], "type": date.fromisoformat, "help": "only this UTC day"},
     "--category": {"action": "append", "default": [], "help": "only this category"},
     "--origin": {"default": rules.SITE_ORIGIN, "help": "the site's address, for adverts with a relative URL"},
@@ -70,6 +70,10 @@ class Commands:
         reader = self.spark.read.schema(schemas.ddl(schemas.RAW_LISTING))
         return reader.parquet(self.args.history) if self.args.history else None
 
+    @property
+    def delivered_files(self) -> DataFrame:
+        return read_delivered_files(self.spark, self.args.csv) if self.args.csv else self.inputs.staging_files()
+
     def daily(self) -> None:
         """Run the whole daily job: scrape, load, build, check and summarise."""
         scope = self.args.day, self.args.category, self.args.origin
@@ -78,7 +82,7 @@ class Commands:
 
     def deliveries(self) -> None:
         """Load delivered CSV files, then build, check and summarise."""
-        files, registry = self.inputs.staging_files(), self.inputs.category_registry()
+        files, registry = self.delivered_files, self.inputs.category_registry()
         daily.run_from_deliveries(files, registry, self.warehouse, self.history).checks.raise_for_failures()
 
     def plan(self) -> None:
@@ -97,7 +101,7 @@ class Commands:
 
     def load(self) -> None:
         """Load delivered CSV files into the raw table."""
-        load.load_deliveries(self.inputs.staging_files(), self.warehouse, self.history)
+        load.load_deliveries(self.delivered_files, self.warehouse, self.history)
 
     def build(self) -> None:
         """Rebuild the fact table and the marts from the raw table."""
@@ -130,11 +134,10 @@ class Commands:
 
     def stream(self) -> None:
         """Run a streaming job over a landing folder."""
-        schema, start = STREAMS[self.args.stream]
+        schema, start, *wanted = STREAMS[self.args.stream]
         rows = read_landing(self.spark, self.args.landing, schema, self.args.max_files)
         options = {"history": self.history, "origin": self.args.origin}
-        accepted = {name: value for name, value in options.items() if name in inspect.signature(start).parameters}
-        start(rows, self.warehouse, self.args.interval, **accepted).awaitTermination()
+        start(rows, self.warehouse, self.args.interval, **{name: options[name] for name in wanted}).awaitTermination()
 
     def query(self) -> None:
         """Run one of the ready-made queries."""
@@ -151,11 +154,11 @@ _CRAWL_SCOPE = ("--day", "--category", "--origin")
 
 COMMANDS = {
     Commands.daily: ("--input", "--warehouse", "--history", *_CRAWL_SCOPE),
-    Commands.deliveries: ("--input", "--warehouse", "--history"),
+    Commands.deliveries: ("--input", "--warehouse", "--history", "--csv"),
     Commands.plan: ("--input", "--warehouse", "--output"),
     Commands.scrape: ("--input", "--warehouse", *_CRAWL_SCOPE),
     Commands.load_staging: ("--warehouse", "--history", "--day"),
-    Commands.load: ("--input", "--warehouse", "--history"),
+    Commands.load: ("--input", "--warehouse", "--history", "--csv"),
     Commands.build: ("--warehouse", "--history"),
     Commands.check: ("--warehouse",),
     Commands.export: ("--warehouse",),

@@ -39,7 +39,7 @@ def strip(text: Column | str) -> Column:
 def is_filled(text: Column | str) -> Column:
     """Whether the text holds anything but white space; false for null."""
     text = as_column(text)
-    return text.isNotNull() & (_starts_visibly(text) | (F.ltrim(text, F.lit(WHITE_SPACE)) != ""))
+    return text.isNotNull() & (_starts_visibly(text) | (F.btrim(text, F.lit(WHITE_SPACE)) != ""))
 
 
 def first_non_empty(*texts: Column | str) -> Column:

@@ -25,7 +25,7 @@ def hex_id(url: Column) -> Column:
 
 def segment_id(url: Column) -> Column:
     """The last path segment if it is long enough to identify an advert, or null."""
-    segment = F.substring_index(F.rtrim(url, F.lit("/")), "/", -1)
+    segment = F.substring_index(F.btrim(url, F.lit("/")), "/", -1)
     return F.when(F.length(segment) >= _MIN_SEGMENT_LENGTH, segment)
 
 

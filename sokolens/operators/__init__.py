@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps from stored pages to report datasets. None of them writes a table."""
+"""DataFrame-to-DataFrame steps from stored pages to report datasets, and the building blocks they share."""

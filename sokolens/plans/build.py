@@ -59,6 +59,8 @@ def refresh_models(warehouse: Warehouse, days: Collection[date]) -> Models:
 
 def stored_models(warehouse: Warehouse) -> Models:
     """The fact table and the marts as the last build or refresh left them."""
+    if not warehouse.facts.is_ready():
+        raise FileNotFoundError(f"{warehouse.facts.path} has not been built, or its build was cut short.")
     return {FACT_TABLE: warehouse.facts.read()} | {name: warehouse.mart(name).read() for name in MARTS}
 
 

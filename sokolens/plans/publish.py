@@ -21,7 +21,7 @@ EXPORTED = (FACT_TABLE, *MARTS)
 def export_models(models: Models, warehouse: Warehouse) -> Models:
     """Copy the fact table and the marts, and register each copy for SQL under the model's name.
 
-    Readers of the export are not disturbed by the next build, nor do they see one that fails its checks.
+    Reports read the copy, so a build doesn't disturb them and reaches them only once it is exported.
     """
     writes = (partial(warehouse.export(name).overwrite, models[name]) for name in EXPORTED)
     copies = run_together(warehouse.spark, writes)

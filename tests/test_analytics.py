@@ -140,6 +140,8 @@ def test_same_item_matching_finds_reworded_adverts_and_keeps_lookalikes_apart(sp
     others = [
         raw("other-year", **mazda | {"title": "Mazda Demio 2009 Red"}),
         raw("other-city", **mazda | {"location": "Kisumu"}),
+        raw("other-make", **mazda | {"title": "Handcart"}),
+        raw("another-make", **mazda | {"title": "Tuk-tuk"}),
         raw("other-paid", listing_url=f"{ORIGIN}/sponsored", location=None, description_snippet=None),
     ]
     matches = same_item.match_same_items(clean_listings(raw_frame(spark, crowd + same + others)))
@@ -148,4 +150,4 @@ def test_same_item_matching_finds_reworded_adverts_and_keeps_lookalikes_apart(sp
     expected += [(row["listing_id"], row["listing_id"], 1) for row in crowd + others]
     assert_same_rows(matches.select("listing_id", "item_id", "advert_count"), expected)
     supply = same_item.true_supply(matches).select("location", "advert_count", "item_count")
-    assert_same_rows(supply, [("Nairobi", 607, 602), ("Kisumu", 1, 1), ("Unknown", 1, 1)])
+    assert_same_rows(supply, [("Nairobi", 609, 604), ("Kisumu", 1, 1), ("Unknown", 1, 1)])

@@ -6,7 +6,7 @@ import pytest
 from sokolens import schemas
 from sokolens.cli import main
 from sokolens.plans.current import current_listings
-from tests.samples import arrow, capture, day, page_of, raw
+from tests.samples import arrow, capture, csv_text, day, page_of, raw
 
 
 @pytest.fixture
@@ -44,6 +44,24 @@ def test_a_failed_check_fails_the_command_but_leaves_the_tables_built(inputs, wa
     assert warehouse.facts.read().count() == 4
 
 
+def test_csv_files_on_disk_are_loaded_like_deliveries(warehouse, tmp_path):
+    rows = [raw("a", 2, title='Kia, "as is"\nsecond line'), raw("b", 2)]
+    for category, text in {"cars": csv_text(rows), "phones": csv_text([raw("bad", scrape_date="soon")])}.items():
+        folder = tmp_path / "delivered" / f"run_date={day(2)}" / f"run_category={category}"
+        folder.mkdir(parents=True)
+        (folder / "listings.csv").write_bytes(text.encode())
+
+    assert main(["load", "--csv", str(tmp_path / "delivered"), "--warehouse", warehouse.root]) == 0
+    assert {row.title for row in warehouse.raw.read().collect()} == {row["title"] for row in rows}
+    verdicts = warehouse.deliveries.read().select("run_category", "status")
+    assert dict(verdicts.collect()) == {"cars": "loaded", "phones": "refused"}
+
+
+def test_nothing_is_exported_before_a_build_has_finished(warehouse):
+    with pytest.raises(FileNotFoundError, match="has not been built"):
+        main(["export", "--warehouse", warehouse.root])
+
+
 def test_a_stream_works_off_its_landing_folder(inputs, warehouse):
     assert main(["stream", "facts", "--landing", str(inputs / "history"), "--warehouse", warehouse.root]) == 0
     assert warehouse.facts.read().first().listing_id == "old"

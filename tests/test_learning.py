@@ -125,6 +125,16 @@ def test_learned_tiers_are_as_tight_as_the_best_possible_cuts(spark, data_dir):
         assert (distances.argmin(axis=1) == own).mean() >= 0.98
 
 
+def test_tiers_hold_when_there_are_far_more_prices_than_bins(spark):
+    prices = np.exp(np.random.default_rng(6).normal(13, 1, 60_000))
+    adverts = spark.createDataFrame(pd.DataFrame({"category": "cars", "price_kes": prices}))
+    tiers = learn_price_tiers(adverts).toPandas().sort_values("min_price_kes")
+    nearest = np.abs(np.log(prices)[:, None] - np.log(tiers.centre_kes.to_numpy())).argmin(axis=1)
+    assert (nearest == np.searchsorted(tiers.max_price_kes, prices)).mean() >= 0.995
+    # The best three centres for a normal distribution lie 1.224 deviations apart.
+    assert list(np.log(tiers.centre_kes)) == pytest.approx([13 - 1.224, 13, 13 + 1.224], abs=0.05)
+
+
 def test_three_distinct_prices_are_enough_for_tiers_however_close(spark):
     prices = {"cars": [1000.0, 1000.01] + [1000.02] * 5000, "phones": [500.0, 900.0, 900.0, 1.0]}
     rows = [raw(category=category, price_kes=price) for category in prices for price in prices[category]]
