@@ -37,6 +37,7 @@ ARGUMENTS = {
     "--input": {"default": ".", "help": "folder of input tables, each called <table>.parquet (default: .)"},
     "--warehouse": {"required": True, "help": "folder in which the jobs keep their tables"},
     "--history": {"help": "Parquet dataset of earlier raw listings, with which a new raw table starts"},
+    "--raw": {"help": "Parquet dataset of raw listings to build from, instead of the warehouse's raw table"},
     "--csv": {"help": "folder of run_date=<day>/run_category=<name>/*.csv, to load instead of staging_files"},
     "--day": {"action": "append", "default": [], "type": date.fromisoformat, "help": "only this UTC day"},
     "--category": {"action": "append", "default": [], "help": "only this category"},
@@ -67,8 +68,7 @@ class Commands:
 
     @property
     def history(self) -> DataFrame | None:
-        reader = self.spark.read.schema(schemas.ddl(schemas.RAW_LISTING))
-        return reader.parquet(self.args.history) if self.args.history else None
+        return self._raw_listings(self.args.history) if self.args.history else None
 
     @property
     def delivered_files(self) -> DataFrame:
@@ -105,8 +105,7 @@ class Commands:
 
     def build(self) -> None:
         """Rebuild the fact table and the marts from the raw table."""
-        load.start_raw_table(self.warehouse, self.history)
-        build.build_models(self.warehouse.raw.read(), self.warehouse)
+        build.build_models(self._raw_listings(self.args.raw or self.warehouse.raw.path), self.warehouse)
 
     def check(self) -> None:
         """Run the data checks on the stored models."""
@@ -143,6 +142,9 @@ class Commands:
         """Run one of the ready-made queries."""
         self._deliver(QUERIES[self.args.query](self.spark, self.args.input))
 
+    def _raw_listings(self, path: str) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(schemas.RAW_LISTING)).parquet(path)
+
     def _deliver(self, result: DataFrame) -> None:
         if self.args.output:
             result.write.parquet(self.args.output)
@@ -159,7 +161,7 @@ COMMANDS = {
     Commands.scrape: ("--input", "--warehouse", *_CRAWL_SCOPE),
     Commands.load_staging: ("--warehouse", "--history", "--day"),
     Commands.load: ("--input", "--warehouse", "--history", "--csv"),
-    Commands.build: ("--warehouse", "--history"),
+    Commands.build: ("--warehouse", "--raw"),
     Commands.check: ("--warehouse",),
     Commands.export: ("--warehouse",),
     Commands.publish: ("--warehouse",),

@@ -6,6 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+# The files that Spark reads in a folder, whatever their format and compression.
+DATA_FILES = "[^_.]*"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

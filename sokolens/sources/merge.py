@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sokolens.sources import files
 from sokolens.sources.tables import Table
@@ -35,7 +36,9 @@ def merge_into(
     (column,) = table.partition_by
     affected = changes.select(column)
     if affected_keys is not None:
-        matches = table.read().join(affected_keys.distinct(), affected_keys.columns, "left_semi")
+        # Only hashes are shuffled. A collision merely rewrites a partition that didn't need it.
+        key = F.xxhash64(*affected_keys.columns).alias("key")
+        matches = table.read().select(key, column).join(affected_keys.select(key).distinct(), "key", "left_semi")
         affected = affected.union(matches.select(column))
     partitions = [str(row[column]) for row in affected.distinct().collect()]
     if not partitions:

@@ -32,7 +32,7 @@ class StagingArea:
 
     def write(self, listings: DataFrame, runs: Collection[Run]) -> None:
         """Replace the output of each run by its listings, or by just the header if it has none."""
-        pattern = f"run_date={files.any_of(run.day for run in runs)}/*/*.csv"
+        pattern = f"run_date={files.any_of(run.day for run in runs)}/*/{files.DATA_FILES}"
         old_files = files.matching(self.spark, self.path, pattern)
         placed = listings.select(
             *schemas.LISTING, F.col("scrape_date").alias("run_date"), folder_name("category").alias("run_category")

@@ -71,7 +71,7 @@ class Table:
         A dynamic overwrite passes over partitions that get no rows. Those are the ones whose old
         files are still there afterwards, and each of them is overwritten with no rows.
         """
-        pattern = f"{self._folder_pattern(column, values)}/*.parquet"
+        pattern = f"{self._folder_pattern(column, values)}/{files.DATA_FILES}"
         old_files = files.matching(self.spark, self.path, pattern)
         self.overwrite_partitions(rows)
         survivors = old_files and old_files & files.matching(self.spark, self.path, pattern)

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current as data lands.
 
-Rows can be days late and none may be lost, so no job sets a watermark. Anything that grows with the
-number of adverts lives in a table that each batch is merged into, not in the state store.
+Rows can be days late and none may be lost, so no job can set a watermark. Spark's state store would
+then grow for ever, so each job keeps its state in a partitioned table and merges each batch into it.
 
 Each `start_...` function takes a streaming DataFrame and returns the running query. Without an
 `interval` it works off what has landed and stops; started again, it resumes from its saved progress.

@@ -25,7 +25,6 @@ def start_batches(
     name: str,
     apply_batch: Callable[[DataFrame, Warehouse, str], None],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `apply_batch(rows, warehouse, batch_id)` for each micro-batch, saving progress under `name`.
 
@@ -37,10 +36,5 @@ def start_batches(
         apply_batch(rows, warehouse, f"{context.getLocalProperty('sql.streaming.queryId')}/{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/progress/{name}")
-        .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
-    )
+    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/progress/{name}")
+    return writer.trigger(**trigger).foreachBatch(handle).start()

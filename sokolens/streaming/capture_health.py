@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sokolens.functions.times import utc_day
 from sokolens.operators.crawl import is_plain_fetch, shows_adverts
-from sokolens.operators.skew import first_per_key
 from sokolens.sources.merge import merge_into
 from sokolens.sources.tables import Table
 from sokolens.sources.warehouse import Warehouse
@@ -32,37 +31,41 @@ def _windows(warehouse: Warehouse) -> Table:
     return warehouse.table("live/capture_health", _FIGURES, "day")
 
 
-def capture_health(captures: DataFrame) -> DataFrame:
-    """Fetch outcomes per window and category, for a stream or a table. `alert` means most went wrong."""
+def _outcomes(captures: DataFrame) -> DataFrame:
+    """Each capture as the figures of a window that holds nothing else."""
     failed = F.expr("html IS NULL OR html = ''")
-    return (
-        captures.groupBy(F.window("fetched_at", WINDOW), "category")
-        .agg(
-            F.count("*").alias("captures"),
-            F.count_if(failed).alias("failed"),
-            F.count_if(~failed & ~shows_adverts()).alias("blocked"),
-            F.count_if(~is_plain_fetch()).alias("rendered"),
-        )
-        .selectExpr("window.start AS window_start", "* EXCEPT (window)", "2 * (failed + blocked) > captures AS alert")
+    flags = {"failed": failed, "blocked": ~failed & ~shows_adverts(), "rendered": ~is_plain_fetch()}
+    return captures.select(
+        F.window("fetched_at", WINDOW)["start"].alias("window_start"),
+        "category",
+        F.lit(1).alias("captures"),
+        *(flag.cast("int").alias(name) for name, flag in flags.items()),
+        utc_day("fetched_at").alias("day"),
     )
 
 
-def _keep_fuller(stored: DataFrame, updated: DataFrame) -> DataFrame:
-    return first_per_key(stored.unionByName(updated), ["window_start", "category"], [F.desc("captures")])
+def _add_up(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    return (
+        stored.drop("alert")
+        .unionByName(arriving)
+        .groupBy("window_start", "category", "day")
+        .agg(*(F.sum(name).alias(name) for name in ("captures", "failed", "blocked", "rendered")))
+        .withColumn("alert", F.expr("2 * (failed + blocked) > captures"))
+    )
 
 
-def _store_windows(updated: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
-    dated = warehouse.hold("changed_windows", updated.withColumn("day", utc_day("window_start")))
-    merge_into(_windows(warehouse), dated, _keep_fuller, batch_id=batch_id)
+def update_capture_health(captures: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
+    """Add captures to their windows, and raise `alert` where most of a window's fetches went wrong.
 
+    Windows never close, so captures that land days late still count. `batch_id` keeps a replay from
+    counting twice.
+    """
+    merge_into(_windows(warehouse), _outcomes(captures), _add_up, batch_id=batch_id)
 
-def start_capture_health(captures: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Store each window's figures whenever they change.
 
-    Windows never close, so captures that land days late still count. The state grows by 144 rows per
-    category and day at most, however many pages are fetched.
-    """
-    return start_batches(capture_health(captures), warehouse, "capture_health", _store_windows, interval, "update")
+def start_capture_health(captures: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Run `update_capture_health` on each batch of a stream of captures."""
+    return start_batches(captures, warehouse, "capture_health", update_capture_health, interval)
 
 
 def stored_capture_health(warehouse: Warehouse) -> DataFrame:

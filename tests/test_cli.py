@@ -57,9 +57,11 @@ def test_csv_files_on_disk_are_loaded_like_deliveries(warehouse, tmp_path):
     assert dict(verdicts.collect()) == {"cars": "loaded", "phones": "refused"}
 
 
-def test_nothing_is_exported_before_a_build_has_finished(warehouse):
+def test_nothing_is_exported_before_a_build_has_finished(inputs, warehouse):
     with pytest.raises(FileNotFoundError, match="has not been built"):
         main(["export", "--warehouse", warehouse.root])
+    assert main(["build", "--raw", str(inputs / "history"), "--warehouse", warehouse.root]) == 0
+    assert main(["export", "--warehouse", warehouse.root]) == 0
 
 
 def test_a_stream_works_off_its_landing_folder(inputs, warehouse):

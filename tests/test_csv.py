@@ -63,6 +63,17 @@ def test_any_text_survives_the_staging_area_and_is_standard_csv(spark, warehouse
     assert_same_rows(written, [[row[name] for name in FREE_TEXT] for row in rows])
 
 
+def test_output_is_kept_where_the_cluster_compresses_text_files(spark, warehouse):
+    setting, runs = "mapreduce.output.fileoutputformat.compress", [Run(day(1), "cars"), Run(day(1), "phones")]
+    spark.conf.set(setting, "true")
+    try:
+        warehouse.staging.write(raw_frame(spark, [raw("car")]), runs)
+    finally:
+        spark.conf.unset(setting)
+    assert not list(Path(warehouse.staging.path).rglob("*.csv"))
+    assert [row.listing_id for row in warehouse.staging.read(runs).collect()] == ["car"]
+
+
 def test_a_rerun_replaces_only_its_own_output_and_an_empty_run_keeps_the_header(spark, warehouse):
     cars, phones = Run(day(1), "cars"), Run(day(1), "phones")
     warehouse.staging.write(raw_frame(spark, [raw("car"), raw("phone", category="phones")]), [cars, phones])

@@ -71,8 +71,8 @@ def test_captures_that_land_days_late_still_count_in_their_window(feed, warehous
         [capture("", 1, 6.1), capture("Prove you are a person", 1, 6.15, fetch_method="rendered")],
         [capture(page_of("a"), 1, 6.05), capture(None, 1, 6.5)],
     ]
-    start = capture_health.start_capture_health
-    for landed in feed_with_a_replay(feed, capture_health, "_store_windows", start, schemas.PAGE_CAPTURE, waves):
+    step, start = "update_capture_health", capture_health.start_capture_health
+    for landed in feed_with_a_replay(feed, capture_health, step, start, schemas.PAGE_CAPTURE, waves):
         expected = sql_result("stream_capture_health", page_captures=landed)
         assert_same_table(capture_health.stored_capture_health(warehouse), expected)
 

@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 
 from sokolens import schemas
 from sokolens.operators import payloads
+from sokolens.operators.pages import decode_pages, page_listings
 from sokolens.queries.crawl import extract_payloads, resolve_adverts
 from tests.compare import assert_same_rows
 from tests.plain_pages import adverts_of, payload_of
-from tests.samples import capture, frame, page
+from tests.samples import capture, day, frame, page
 
 GOOD = '[{"adverts_list": 1}, "<b>"] '
 
@@ -30,6 +31,25 @@ def test_sample_pages_decode_as_plain_python_reads_them(spark, data_dir):
     assert_same_rows(resolve_adverts(spark, data_dir), adverts)
 
 
+def test_a_page_becomes_a_clean_listing(spark):
+    advert = {"guid": 41, "slug": 17, "title": 42, "price_obj": 43, "region_name": 46, "url": 47, "attrs": 48}
+    slots = ["g-1", " Toyota Vitz 2015 ", ["Reactive", 44], {"value": 45}, 650_000, "Kilimani", "/cars/vitz-1?pos=3"]
+    html = page(advert | {"description": "One owner"}, *slots, [49], {"value": 50}, "Used", padded=True)
+    (listing,) = page_listings(decode_pages(frame(spark, schemas.PAGE_CAPTURE, [capture(html)]))).collect()
+    assert listing.asDict() == {
+        "listing_id": "g-1",
+        "title": "Toyota Vitz 2015",
+        "price_kes": 650_000.0,
+        "location": "Nairobi",
+        "category": "cars",
+        "condition": "Used",
+        "listing_url": "https://market.example/cars/vitz-1",
+        "description_snippet": "One owner",
+        "scraped_at": "2024-03-04T06:00:00+00:00",
+        "scrape_date": day(1),
+    }
+
+
 def test_the_first_sound_script_is_the_payload(spark):
     script = f"<script>{GOOD}</script>"
     pages = [
