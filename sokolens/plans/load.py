@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sokolens import rules
 from sokolens.operators import deliveries
-from sokolens.session import materialize
+from sokolens.session import materialize, run_together
 from sokolens.sources.snapshots import Run, list_runs, snapshot_name, with_snapshot
 from sokolens.sources.warehouse import Warehouse
 
@@ -85,5 +86,6 @@ def load_deliveries(files: DataFrame, warehouse: Warehouse, history: DataFrame |
     verdicts = materialize(deliveries.judge_deliveries(files))
     records = deliveries.loaded_records(files, verdicts)
     replace_snapshots(warehouse, list_runs(deliveries.loaded_deliveries(verdicts)), stamped(with_snapshot(records)))
-    record_verdicts(verdicts, warehouse)
+    audits = partial(record_verdicts, verdicts, warehouse), partial(report_missing_files, files, warehouse)
+    run_together(warehouse.spark, audits)
     return verdicts

@@ -70,8 +70,8 @@ def test_the_raw_table_is_created_without_a_history(spark, warehouse):
     assert stored_ids(warehouse) == ["first-try"]
 
 
-def test_missing_files_and_unknown_categories_are_reported(spark, warehouse, caplog):
-    load.report_missing_files(frame(spark, schemas.STAGING_FILE, FILES), warehouse)
+def test_missing_files_and_unknown_categories_are_reported(spark, warehouse, run_load, caplog):
+    run_load()
     registry = frame(spark, schemas.CATEGORY, [{"category": "cars", "base_url": "https://market.example/motors"}])
     crawl.plan_crawl(frame(spark, schemas.CRAWL_REQUEST, odd_rows.CRAWL_REQUESTS), registry, warehouse)
 
