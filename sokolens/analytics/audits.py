@@ -60,6 +60,27 @@ def crawl_coverage(manifest: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
+def shared_url_losses(listings: DataFrame) -> DataFrame:
+    """The URLs under which clean rows with several ids appeared on one day, and the listing-days lost by it.
+
+    Staging keeps one row per URL and day. That is right for a renewed advert, but it also hides all
+    but one of the paid slots, so these figures show how far the marts undercount.
+    """
+    return (
+        listings.groupBy("listing_url", "scrape_date")
+        .agg(F.count_distinct("listing_id").alias("ids"))
+        .where("ids > 1")
+        .groupBy("listing_url")
+        .agg(
+            F.count("*").alias("shared_days"),
+            F.expr("sum(ids - 1)").alias("lost_listings"),
+            F.max("ids").alias("most_ids_in_a_day"),
+            F.min("scrape_date").alias("first_date"),
+            F.max("scrape_date").alias("last_date"),
+        )
+    )
+
+
 def tagger_disagreements(facts: DataFrame) -> DataFrame:
     """Where the short and the long make or brand list label the same listings differently."""
     is_car = F.col("category") == "cars"

@@ -40,6 +40,8 @@ MIN_SECOND_WORD_LOYALTY = 0.9
 MAX_DROPPED_LETTER_SHARE = 0.5
 MAX_OTHER_TYPO_SHARE = 0.05
 MIN_MODEL_ADVERTS = 2
+# A longer run of letters is no name that anyone misspells, and stays a model of its own.
+MAX_NAME_LENGTH = 64
 
 _MAKE_NAME = "|".join(sorted(MAKES, key=len, reverse=True))
 # A make after "for", as in "swap for Nokia", is not what the advert offers.
@@ -125,6 +127,7 @@ def _merge_spellings(readings: DataFrame) -> DataFrame:
         "transform(filter(sequence(1, length(spelling)), at -> substr(spelling, at, 1) NOT BETWEEN '0' AND '9'),"
         " at -> xxhash64(overlay(spelling PLACING '' FROM at FOR 1)))"
     )
+    shortened = F.when(F.length("spelling") <= MAX_NAME_LENGTH, shortened).otherwise(F.array())
     forms = materialize(
         spellings.withColumn("at_home", at_home)
         .where("at_home AND category != 'property'")

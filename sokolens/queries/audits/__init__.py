@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sokolens.analytics import audits
 from sokolens.operators.crawl import page_manifest
-from sokolens.queries.listings import slim_facts
+from sokolens.queries.listings import clean_rows, slim_facts
 from sokolens.sources.inputs import Inputs
 
 
@@ -22,6 +22,11 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.crawl_coverage(manifest, inputs.page_captures())
 
 
+def shared_url_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing-days that the facts lack because several adverts shared one URL."""
+    return audits.shared_url_losses(clean_rows(spark, data_dir))
+
+
 def tagger_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the short and long make and brand lists disagree."""
     return audits.tagger_disagreements(slim_facts(spark, data_dir))

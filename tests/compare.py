@@ -54,9 +54,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-11) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert table.schema.names == expected.schema.names
     assert table.schema.types == expected.schema.types
     assert_same_rows(table, expected)

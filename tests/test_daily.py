@@ -1,11 +1,14 @@
 """The daily job from stored pages to published reports."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from sokolens import schemas
 from sokolens.plans import build, daily, publish
 from sokolens.queries import jobs, streams
+from sokolens.session import run_together
 from tests.compare import as_tuples, assert_same_rows, assert_same_table, sql_result
 from tests.plain_pages import raw_after_crawls, scraped_listings
 from tests.samples import arrow, capture, day, frame, page, page_of, raw, raw_frame
@@ -31,6 +34,13 @@ def sample_raw(spark, data_dir):
     return raw_after_crawls(history, captures)
 
 
+@pytest.fixture(scope="module")
+def sample_results(spark, data_dir):
+    """The four whole jobs on the sample tables, run side by side."""
+    queries = jobs.scrape_to_staging, jobs.daily_run, jobs.run_summary, streams.incremental_refresh
+    return dict(zip(queries, run_together(spark, (partial(query, spark, data_dir) for query in queries))))
+
+
 @pytest.fixture
 def run_daily(spark, warehouse):
     def run(captures=CAPTURES, **scope):
@@ -46,27 +56,27 @@ def assert_models_follow(captures, warehouse):
         assert_same_table(model, sql_result(name, raw_listings=expected_raw))
 
 
-def test_the_crawl_job_matches_a_plain_reading_of_the_sample_pages(spark, data_dir):
+def test_the_crawl_job_matches_a_plain_reading_of_the_sample_pages(sample_results, data_dir):
     expected = [row.values() for row in scraped_listings(pq.read_table(f"{data_dir}/page_captures.parquet"))]
-    assert_same_rows(without_generated_ids(jobs.scrape_to_staging(spark, data_dir)), without_generated_ids(expected))
+    assert_same_rows(without_generated_ids(sample_results[jobs.scrape_to_staging]), without_generated_ids(expected))
 
 
-def test_the_daily_job_matches_a_plain_reading_of_the_sample_pages(spark, data_dir, sample_raw):
+def test_the_daily_job_matches_a_plain_reading_of_the_sample_pages(sample_results, sample_raw):
     expected = sql_result("fct_listings", raw_listings=sample_raw)
-    assert_same_rows(without_generated_ids(jobs.daily_run(spark, data_dir)), without_generated_ids(expected))
+    assert_same_rows(without_generated_ids(sample_results[jobs.daily_run]), without_generated_ids(expected))
 
 
-def test_the_streamed_job_ends_where_the_daily_job_does(spark, data_dir, sample_raw):
+def test_the_streamed_job_ends_where_the_daily_job_does(sample_results, sample_raw):
     expected = sql_result("mart_category_volume", raw_listings=sample_raw)
-    assert_same_table(streams.incremental_refresh(spark, data_dir), expected)
+    assert_same_table(sample_results[streams.incremental_refresh], expected)
 
 
-def test_the_summary_of_a_load_has_the_stored_figures(spark, data_dir):
+def test_the_summary_of_a_load_has_the_stored_figures(sample_results, data_dir):
     counts = sql_result("load_counts", data_dir).to_pylist()
     last_day = max(row["run_date"] for row in counts)
     loaded = sql_result("replace_snapshots", data_dir)
     passed = sum(sql_result("quality_report", raw_listings=loaded)["passed"].to_pylist())
-    assert dict(jobs.run_summary(spark, data_dir).collect()) == {
+    assert dict(sample_results[jobs.run_summary].collect()) == {
         **{f"loaded_{row['category']}": row["loaded_rows"] for row in counts if row["run_date"] == last_day},
         "fact_rows": sql_result("fct_listings", raw_listings=loaded).num_rows,
         "checks_passed": passed,

@@ -1,18 +1,17 @@
 """Jobs that work batch by batch end with the same tables whatever the order, replays and restarts."""
 
 from functools import partial
-from itertools import count, groupby
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
 from sokolens import schemas
 from sokolens.plans import build, current
-from sokolens.queries.jobs import upsert_current_listings
 from sokolens.streaming import capture_health, facts, loads, refresh, sessions
 from sokolens.streaming import price_drops as drops
 from sokolens.streaming.batches import read_landing
-from tests.compare import assert_same_rows, assert_same_table, sql_result
+from tests.compare import assert_same_table, sql_result
 from tests.plain_pages import raw_after_crawls
 from tests.samples import arrow, capture, day, page_of, raw, raw_frame, staging_file
 from tests.stops import files_of, stopped_at
@@ -116,28 +115,9 @@ def test_the_refresh_follows_split_late_and_superseded_pages(spark, feed, wareho
     assert (summary["checks_failed"], summary["fact_rows"]) == (2, warehouse.facts.read().count())
 
 
-def latest_states(fact_rows: list[dict]) -> list[tuple]:
-    last_day = max(fact["scrape_date"] for fact in fact_rows)
-    in_order = sorted(fact_rows, key=lambda fact: (fact["listing_url"], fact["scrape_date"]))
-    states = []
-    for url, group in groupby(in_order, key=lambda fact: fact["listing_url"]):
-        seen = list(group)
-        first, last = seen[0], seen[-1]
-        latest = [last[name] for name in ("listing_id", "title", "category", "location", "price_kes")]
-        span = first["scrape_date"], last["scrape_date"], len(seen), last["scrape_date"] == last_day
-        states.append((url, *latest, first["price_kes"], *span))
-    return states
-
-
-def test_current_listings_hold_each_adverts_latest_state(spark, data_dir):
-    expected = latest_states(sql_result("fct_listings", data_dir).to_pylist())
-    assert_same_rows(upsert_current_listings(spark, data_dir), expected)
-
-
 def test_current_listings_ignore_the_order_and_overlap_of_batches(spark, tables, warehouse):
-    all_facts = sql_result("fct_listings", tables / "sf0.001")
-    stored = spark.createDataFrame(all_facts)
+    stored = spark.createDataFrame(sql_result("fct_listings", tables / "sf0.001"))
     even_days = "day(scrape_date) % 2 = 0"
     for days in ("month(scrape_date) = 3", even_days, even_days, "month(scrape_date) != 3"):
         current.merge_current_listings(stored.where(days), warehouse)
-    assert_same_rows(current.current_listings(warehouse), latest_states(all_facts.to_pylist()))
+    assert_same_table(current.current_listings(warehouse), sql_result("upsert_current_listings", tables / "sf0.001"))

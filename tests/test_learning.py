@@ -160,6 +160,7 @@ def test_the_catalog_merges_misspellings_and_variants_but_not_neighbouring_model
             "Tidy Zorvane Dart or swap for Mazda": 1,
             "Samsung Galaxy S22": 2,
             "Toyota": 3,
+            "Toyota " + "x" * 200_000: 1,
         },
         "phones": {
             "Samsung Galaxy S22 128 GB": 60,
