@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sokolens.operators.skew import with_group_values
-from sokolens.session import materialize
+from sokolens.session import materialize, release
 
 
 def _with_least(pairs: DataFrame, hub: str, spoke: str) -> DataFrame:
@@ -37,6 +37,21 @@ def _is_settled(edges: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Give every node but the least of its component that least node as its `parent`.
+
+    `links` has the columns `child` and `parent`, with the greater node first. Only the latest edges
+    are kept in storage, and the result can be freed with `release`.
+    """
+    edges = materialize(links.distinct())
+    while not _is_settled(edges):
+        halfway = materialize(_large_star(edges).distinct())
+        release(edges)
+        edges = materialize(_small_star(halfway).distinct())
+        release(halfway)
+    return edges
+
+
 def group_linked(links: DataFrame, member: str, via: str) -> DataFrame:
     """Group the members that are joined by any chain of shared `via` values.
 
@@ -44,7 +59,5 @@ def group_linked(links: DataFrame, member: str, via: str) -> DataFrame:
     member. Members that are the least of their group, or alone, have no row and cost no iteration.
     """
     joined = _with_least(links.select(member, via), via, member).where(F.col(member) != F.col("least"))
-    edges = materialize(joined.select(F.col(member).alias("child"), F.col("least").alias("parent")).distinct())
-    while not _is_settled(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges).distinct())).distinct())
-    return edges.toDF(member, "group_id")
+    edges = joined.select(F.col(member).alias("child"), F.col("least").alias("parent"))
+    return connected_components(edges).toDF(member, "group_id")

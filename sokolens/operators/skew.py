@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SUMMARY_COPIES = 16
-CROWDED_ROWS = 10_000
+CROWDED_ROWS = 100
 MAX_CROWDED_GROUPS = 10_000
 
 

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import atexit
+import contextlib
 import functools
+import io
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+import weakref
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from sokolens.sources import files
+
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -28,6 +35,9 @@ SESSION_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+_stored_at: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts come from spark-submit or `settings`."""
@@ -35,6 +45,22 @@ def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the queries that start inside the block, then put back the earlier values."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @functools.cache
 def _own_temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="sokolens-")
@@ -61,16 +87,41 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage, in a way that survives the loss of executors.
 
     They are written as Parquet on shared storage. Unlike a checkpoint, that tells the planner their
-    true size, so it broadcasts them only when they are small, and lets readers skip columns.
+    true size, so it broadcasts them only when they are small, and lets readers skip columns. A
+    micro-batch can name another session as `reader`, since its own may have adaptive execution off.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = new_work_folder(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of `materialize` that nothing will read again."""
+    for table in tables:
+        file_system, location = files.locate(table.sparkSession, _stored_at.pop(table))
+        file_system.delete(location, True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors where it isn't installed."""
+    if spark.sparkContext in _shipped_to:
+        return
+    package = Path(__file__).parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    path = f"{new_work_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(files.full_uri(spark, path))
+    _shipped_to.add(spark.sparkContext)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -10,14 +10,21 @@ from pyspark.sql import SparkSession
 DATA_FILES = "[^_.]*"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI that Spark means by `path`, with the scheme of its file system."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -28,25 +35,30 @@ def any_of(values: Iterable[object]) -> str:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> set[str]:
     """The paths below `folder` that match a glob pattern, relative to it."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    file_system, location = locate(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1
     found = file_system.globStatus(location) or []
     return {"/".join(status.getPath().toString().split("/")[-depth:]) for status in found}
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a short text file, replacing an earlier one."""
-    file_system, location = _locate(spark, path)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a short text file, replacing an earlier one."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a short file; empty if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
