@@ -64,14 +64,15 @@ def _rank_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _form_groups(ranked: DataFrame) -> DataFrame:
     """Sets with the same anchor form as many groups as it takes to keep each of them small."""
     parts = ranked.groupBy("anchor").agg(F.ceil(F.sum("load") / GROUP_TOKENS).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("member.set_id"), F.col("parts"))
+    # One key for both, or Spark would keep the join's partitioning and gather all parts of an anchor.
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64("member.set_id"), F.col("parts")))
 
     def gathered(tokens: str) -> Column:
         return F.expr(f"array_distinct(flatten(transform(sets, one -> {tokens})))")
 
     return (
         ranked.join(parts, "anchor", "left")
-        .groupBy("anchor", part)
+        .groupBy(group)
         .agg(F.collect_list(F.struct("member", "probed", "indexed")).alias("sets"))
         .select(
             F.array_min("sets.member.set_id").alias("group_id"),
