@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sokolens.llm.sieve import sift
 from sokolens.operators.skew import with_group_values
 from sokolens.session import materialize, release, session_settings
 from sokolens.sources import files
@@ -62,7 +63,8 @@ def _fetch_texts(spark: SparkSession, landing: str, locators: DataFrame) -> Data
     """The normalised texts at these locators. Files that hold none of them aren't opened."""
     paths = [row.file for row in locators.select("locator.file").distinct().collect()]
     stored = spark.read.schema(LANDED).parquet(landing).where(F.col("_metadata.file_path").isin(paths))
-    found = stored.select(_locator(), "text").join(locators.distinct(), "locator", "left_semi")
+    likely = sift(stored.select(_locator(), "text"), locators, "locator")
+    found = likely.join(locators.distinct(), "locator", "left_semi")
     return found.select("locator", normalized(F.col("text")).alias("text"))
 
 
