@@ -162,6 +162,6 @@ def parse_page(html: str | None) -> Page:
     """
     parser = _LineParser()
     # Browsers skip marked sections like comments, whereas the standard parser rejects those it doesn't know.
-    parser.feed((html or "").removeprefix("﻿").replace("<![", "<! ["))
+    parser.feed((html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     parser.close()
     return parser.page

@@ -31,7 +31,7 @@ FUNCTION_WORDS = "a an and any are as at be by for in is it not of on or that th
 
 HELD_OUT_SHARE = 0.2
 PENALTY = 1e-3
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 
 WEIGHT_BUCKETS = "array<map<string, array<double>>>"
 TEMPLATES = "map<string, array<struct<template: string, bigrams: array<string>>>>"
@@ -123,7 +123,8 @@ class LicenseScanner:
         )
         model = regression.fit(examples.where("NOT held_out"))
 
-        held_out = model.transform(examples.where("held_out")).select(vector_to_array("rawPrediction"), "label").collect()
+        scored = model.transform(examples.where("held_out"))
+        held_out = scored.select(vector_to_array("rawPrediction"), "label").collect()
         logits = np.array([row[0] for row in held_out]).reshape(-1, len(classes))
         truth = np.array([row.label for row in held_out], int)
         scale, shift = _calibration(logits, truth)
@@ -178,7 +179,7 @@ class LicenseScanner:
             self.classify(docs)
             .where(F.col("family") != UNKNOWN)
             .withColumn("nearest", nearest)
-            .selectExpr("* EXCEPT (ngrams, nearest)", "nearest.template", "zeroifnull(nearest.similarity) AS similarity")
+            .selectExpr("* EXCEPT (ngrams, nearest)", "nearest.template", "nvl(nearest.similarity, 0) AS similarity")
             .withColumn("confirmed", F.col("similarity") >= min_similarity)
         )
 
