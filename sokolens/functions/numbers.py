@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_LEAST_DOUBLE_WITHOUT_FRACTION = 2.0**52
 
 
 def to_number(text: Column) -> Column:
@@ -15,14 +14,11 @@ def to_number(text: Column) -> Column:
 
 
 def round_to(value: Column, places: int) -> Column:
-    """Round by scaling, halves away from zero.
+    """Round halves away from zero, going by the shortest decimal text of the double.
 
-    Spark's `round(x, 2)` works on the shortest decimal text of a double instead, which now and then
-    differs by a cent from the SQL tools that read the published tables.
+    Scaling by a power of ten first would turn some exact halves, such as 0.575, into slightly less.
     """
-    scale = 10.0**places
-    scaled = F.round(value * scale) / scale
-    return F.when(F.abs(value) < _LEAST_DOUBLE_WITHOUT_FRACTION, scaled).otherwise(value)
+    return F.round(value, places)
 
 
 def percent(part: Column, whole: Column, places: int) -> Column:

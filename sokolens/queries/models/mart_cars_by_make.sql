@@ -1,9 +1,15 @@
 -- uses: labelled_facts
-SELECT label AS make, count(*) AS listing_count,
-       round(avg(price_kes), 2) AS avg_price_kes, round(median(price_kes), 2) AS median_price_kes,
-       round(min(price_kes), 2) AS min_price_kes, round(max(price_kes), 2) AS max_price_kes,
-       max(scrape_date) AS latest_scrape_date, row_number() OVER (ORDER BY count(*) DESC, label) AS rank
-FROM labelled_facts
-WHERE category = 'cars'
-GROUP BY label
+-- Figures are rounded as decimal text, because rounding the double takes some exact halves down.
+SELECT make, listing_count, cents[1] AS avg_price_kes, cents[2] AS median_price_kes,
+       cents[3] AS min_price_kes, cents[4] AS max_price_kes, latest_scrape_date,
+       row_number() OVER (ORDER BY listing_count DESC, make) AS rank
+FROM (
+    SELECT label AS make, count(*) AS listing_count, max(scrape_date) AS latest_scrape_date, [
+        coalesce(round(try_cast(figure::VARCHAR AS DECIMAL(38, 18)), 2)::VARCHAR::DOUBLE, figure)
+        FOR figure IN [avg(price_kes), median(price_kes), min(price_kes), max(price_kes)]
+    ] AS cents
+    FROM labelled_facts
+    WHERE category = 'cars'
+    GROUP BY label
+)
 QUALIFY rank <= 20

@@ -169,8 +169,8 @@ def test_condition_is_the_first_attribute_that_is_exactly_new_or_used(spark):
 
 
 def test_halves_are_rounded_away_from_zero(spark):
-    rounded = evaluate(spark, lambda value: numbers.round_to(value, 2), [0.125, -0.125, 1e308, None], "double")
-    assert rounded == [0.13, -0.13, 1e308, None]
+    rounded = evaluate(spark, lambda value: numbers.round_to(value, 2), [0.125, -0.125, -0.575, 1e308, None], "double")
+    assert rounded == [0.13, -0.13, -0.58, 1e308, None]
 
 
 def test_times_are_utc_even_in_an_hour_that_the_session_zone_skips(spark):

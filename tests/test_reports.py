@@ -57,3 +57,12 @@ def test_the_volume_chart_shows_thirty_points_not_thirty_days(facts_of):
 
 def test_the_phones_overview_has_its_row_even_without_phones(facts_of):
     assert as_tuples(reports.phones_overview(facts_of([{}]))) == [(0, None, None, 0, 0)]
+
+
+def test_exact_halves_that_binary_fractions_miss_are_rounded_up(facts_of):
+    rows = [{"condition": "New" if number < 23 else "Used", "price_kes": None} for number in range(4000)]
+    rows += [{"condition": "N/A", "price_kes": 5001.0 if number < 5 else 5000.0} for number in range(200)]
+    facts = facts_of(rows)
+    assert marts.category_volume(facts).select("pct_new", "avg_price_kes").first() == (0.58, 5000.03)
+    assert marts.cars_by_make(facts).first().avg_price_kes == 5000.03
+    assert marts.price_by_location(facts).first().avg_price_kes == 5000.03
