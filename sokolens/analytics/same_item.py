@@ -1,37 +1,47 @@
 """Grouping the adverts that offer the same physical car, phone or home.
 
-Adverts are never compared in pairs. Each gives a few signatures, and adverts that share one, directly
-or through others, are one item. A signature is either
-
-* a URL that only ever showed one title, which rules out the paid slots' URL, or
-* a subject (what is offered, where, in which condition) with a set of description phrases.
-
-Phrase sets ignore case, punctuation and order, and are also taken with each phrase left out, so a
-seller may add, drop or reword one. Sellers copy stock phrases, though. A set therefore counts only if
-it is unlikely that another advert on the same subject has it by chance. Prices play no part, since
-reposts are usually repriced.
+Adverts are never compared in pairs. They meet on signatures, and those that are linked, directly or
+through others, are one item. There are three kinds of link:
+
+* A URL that only ever showed one title, which rules out the paid slots' URL.
+* A seller's own words: a subject (what is offered, where, in which condition) with a set of description
+  phrases that other adverts don't draw on. Phrase sets ignore case, punctuation and order, and are also
+  taken with each phrase left out, so a seller may add, drop or reword one.
+* Succession: an advert begins, at a similar price, soon after another with its signature has ended and
+  while no lookalike is online. Stock wording has many lookalikes in a large market, so every advert also
+  has ever narrower signatures, with its whole title, its price range and at last its exact text and price.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sokolens import rules
+from sokolens.analytics.lifecycle import MAX_REPOST_GAP_DAYS
 from sokolens.functions import titles
+from sokolens.functions.prices import has_real_price
 from sokolens.functions.text import WORD_CHARACTERS, first_non_empty, fold, words
 from sokolens.operators.components import group_linked
 from sokolens.operators.skew import join_summary, with_group_values
 from sokolens.session import materialize
 
-# The most adverts that may be expected to share a signature by coincidence.
+# The most adverts that may be expected to share a seller's own words by coincidence.
 MAX_CHANCE_MATCHES = 0.05
+# The greatest factor between an advert's last price and its repost's first.
+MAX_PRICE_CHANGE = 1.5
+# The width of a price range on a log scale. There are two staggered sets, so prices half as far apart share one.
+PRICE_RANGE = 0.3
 
 _WORDING = ["category", "location", "condition", "title", "description_snippet"]
 
 
+def _real_price() -> Column:
+    return F.when(has_real_price(), F.col("price_kes"))
+
+
 def _title_words() -> Column:
     return F.xxhash64(F.sort_array(F.array_distinct(words("title"))))
 
@@ -51,21 +61,24 @@ def _subject() -> Column:
 
 def _phrases() -> Column:
     """The description's distinct phrases, each reduced to its letters and digits."""
-    letters = F.regexp_replace(F.lower("description_snippet"), rf"[^{WORD_CHARACTERS},;.!?\n]+", "")
+    description = F.lower(F.coalesce("description_snippet", F.lit("")))
+    letters = F.regexp_replace(description, rf"[^{WORD_CHARACTERS},;.!?\n]+", "")
     return F.array_distinct(F.regexp_extract_all(letters, F.lit(f"[{WORD_CHARACTERS}]+"), 0))
 
 
+def _signature(*parts: Column | str) -> Column:
+    return F.unhex(F.md5(F.concat_ws("\t", *parts))).alias("signature")
+
+
 def _url_signatures(versions: DataFrame) -> DataFrame:
     titled = versions.select("listing_id", "listing_url", _title_words().alias("title")).distinct()
     judged = with_group_values(titled, ["listing_url"], low=F.min("title"), high=F.max("title"), ids=F.count("*"))
-    return judged.where("low = high AND ids > 1").select("listing_id", F.unhex(F.md5("listing_url")).alias("signature"))
+    return judged.where("low = high AND ids > 1").select("listing_id", _signature("listing_url"))
 
 
 def _weigh_texts(versions: DataFrame) -> DataFrame:
-    """Each advert's phrase sets, with the log of the share of its category's texts that use each phrase."""
-    wordings = versions.select("listing_id", *_WORDING).where("description_snippet IS NOT NULL").distinct()
-    described = wordings.select("listing_id", "category", _subject().alias("subject"), _phrases().alias("phrases"))
-    texts = materialize(described.distinct())
+    """Each advert's phrase sets, with the number and the log of the share of its category's texts that use a phrase."""
+    texts = materialize(versions.select("listing_id", "category", "subject", "phrases").distinct())
     sizes = materialize(texts.groupBy("category").agg(F.count("*").alias("texts")))
     uses = (
         texts.withColumn("text", F.xxhash64("phrases"))
@@ -79,23 +92,79 @@ def _weigh_texts(versions: DataFrame) -> DataFrame:
         .agg(
             F.bit_xor("phrase").alias("phrase_set"),
             F.sum("log_share").alias("log_chance"),
-            F.collect_list(F.struct("phrase", "log_share")).alias("phrases"),
+            F.sort_array(F.collect_list(F.struct("uses", "phrase", "log_share"))).alias("phrases"),
         )
     )
 
 
-def _text_signatures(versions: DataFrame, max_chance_matches: float) -> DataFrame:
-    crowded = with_group_values(materialize(_weigh_texts(versions)), ["subject"], on_subject=F.count("*"))
+def _text_signatures(versions: DataFrame) -> DataFrame:
+    """Each phrase set, whole and with one left out, with the `uses` of its rarest phrase and its chance matches."""
+    texts = with_group_values(materialize(_weigh_texts(versions)), ["subject"], on_subject=F.count("*"))
     # Leaving a phrase out makes a coincidence likelier, the more so as each of two adverts may leave out any.
     variants = F.expr(
         "array_append(transform(phrases, p -> struct(p.phrase, 2 * ln(size(phrases)) - p.log_share AS log_gain)),"
         " struct(0L AS phrase, 0D AS log_gain))"
     )
-    signature = F.unhex(F.md5(F.concat_ws(" ", "subject", F.expr("phrase_set ^ phrase"))))
+    return texts.select("*", F.inline(variants)).select(
+        "listing_id",
+        _signature("subject", F.expr("phrase_set ^ phrase")),
+        F.expr("size(phrases) - int(phrase != 0) AS phrase_count"),
+        F.expr("get(phrases, int(phrases[0].phrase = phrase)).uses AS uses"),
+        F.expr("ln(on_subject) + log_chance + log_gain AS log_chance_matches"),
+    )
+
+
+def _own_words(signatures: DataFrame, max_chance_matches: float) -> DataFrame:
+    """The signatures that account for most uses of one of their phrases, and are unlikely by chance.
+
+    The share of such a phrase falls as fast as the market grows, so a larger market weakens neither test.
+    """
+    unlikely = signatures.where(F.col("log_chance_matches") <= math.log(max_chance_matches))
+    held = with_group_values(unlikely, ["signature"], holders=F.count("*"))
+    return held.where("holders > 1 AND 2 * holders > uses").select("listing_id", "signature")
+
+
+def _narrow_signatures(versions: DataFrame) -> DataFrame:
+    """The whole title and all phrases, if any: alone, with each price range, and with the exact text and price."""
+    scaled = F.log(_real_price()) / PRICE_RANGE
+    ranges = (F.concat(F.lit(f"{offset}:"), F.floor(scaled + offset)) for offset in (0, 0.5))
+    exact = F.concat_ws("\t", fold("title"), fold("description_snippet"), "price_kes")
     return (
-        crowded.select("*", F.inline(variants))
-        .where(F.expr("ln(on_subject) + log_chance + log_gain") <= math.log(max_chance_matches))
-        .select("listing_id", signature.alias("signature"))
+        versions.withColumn("wording", F.xxhash64("subject", _title_words(), F.sort_array("phrases")))
+        .select("listing_id", "wording", F.explode(F.array_compact(F.array(F.lit(""), *ranges, exact))).alias("detail"))
+        .select("listing_id", _signature("wording", "detail"))
+    )
+
+
+def _successions(versions: DataFrame, signatures: DataFrame) -> DataFrame:
+    """A signature for each advert and the one that it follows.
+
+    Adverts are reduced to one row per signature and day, so a signature has no more rows than the calendar.
+    """
+    spans = versions.groupBy("listing_id").agg(
+        F.min(F.struct(F.col("first_seen").alias("day"), _real_price().alias("price"))).alias("first"),
+        F.max(F.struct(F.date_add("last_seen", 1).alias("day"), _real_price().alias("price"))).alias("last"),
+    )
+    dated = signatures.distinct().join(spans, "listing_id")
+    events = dated.selectExpr("signature", "listing_id", "stack(2, 1, first, -1, last) AS (change, event)")
+    advert = F.struct("event.day", "event.price", "listing_id")
+    days = events.groupBy("signature", "event.day").agg(
+        F.sum("change").alias("change"),
+        F.count_if(F.col("change") < 0).alias("endings"),
+        F.max(F.when(F.col("change") > 0, advert)).alias("begun"),
+        F.max(F.when(F.col("change") < 0, advert)).alias("ended"),
+    )
+    so_far = Window.partitionBy("signature").orderBy("day")
+    latest_ending = F.max(F.expr("if(endings > 0, struct(ended.*, endings), NULL)")).over(so_far)
+    price_change = F.zeroifnull(F.abs(F.log(F.col("begun.price") / F.col("earlier.price"))))
+    return (
+        days.withColumns({"online": F.sum("change").over(so_far), "earlier": latest_ending})
+        .where("begun IS NOT NULL AND online = 1 AND earlier.endings = 1")
+        .where((F.datediff("day", "earlier.day") < MAX_REPOST_GAP_DAYS) & (price_change <= math.log(MAX_PRICE_CHANGE)))
+        .select(
+            F.explode(F.array("earlier.listing_id", "begun.listing_id")).alias("listing_id"),
+            _signature(F.lit("follows"), "earlier.listing_id"),
+        )
     )
 
 
@@ -105,12 +174,15 @@ def match_same_items(listings: DataFrame, max_chance_matches: float = MAX_CHANCE
     It takes clean rows rather than facts, because facts keep only one paid slot per day.
     """
     versions = materialize(
-        listings.groupBy("listing_id", "listing_url", *_WORDING, "price_kes").agg(
-            F.min("scrape_date").alias("first_seen"), F.max("scrape_date").alias("last_seen")
-        )
+        listings.groupBy("listing_id", "listing_url", *_WORDING, "price_kes")
+        .agg(F.min("scrape_date").alias("first_seen"), F.max("scrape_date").alias("last_seen"))
+        .withColumns({"subject": _subject(), "phrases": _phrases()})
     )
-    signatures = _url_signatures(versions).union(_text_signatures(versions, max_chance_matches))
-    groups = group_linked(materialize(signatures.distinct()), "listing_id", via="signature")
+    texts = materialize(_text_signatures(versions))
+    likenesses = texts.where("phrase_count > 1").select("listing_id", "signature").union(_narrow_signatures(versions))
+    links = _url_signatures(versions).union(_own_words(texts, max_chance_matches))
+    links = links.union(_successions(versions, likenesses))
+    groups = group_linked(materialize(links.distinct()), "listing_id", via="signature")
     shown = ["category", "location", "title", "price_kes"]
     adverts = (
         versions.groupBy("listing_id")

@@ -151,3 +151,33 @@ def test_same_item_matching_finds_reworded_adverts_and_keeps_lookalikes_apart(sp
     assert_same_rows(matches.select("listing_id", "item_id", "advert_count"), expected)
     supply = same_item.true_supply(matches).select("location", "advert_count", "item_count")
     assert_same_rows(supply, [("Nairobi", 609, 604), ("Kisumu", 1, 1), ("Unknown", 1, 1)])
+
+
+@pytest.mark.parametrize("market_size", [200, 20_000])
+def test_a_repost_in_stock_words_is_joined_in_any_market_and_lookalikes_are_not(spark, market_size):
+    random = Random(6)
+    stock = ["Well kept", "no brokers", "papers ready", "call any time", "new tyres", "first owner"]
+
+    def offer() -> dict:
+        return {"description_snippet": ", ".join(random.sample(stock, 3)), "price_kes": 1e4 * random.randint(50, 80)}
+
+    crowd = [raw(f"crowd-{number}", **offer()) for number in range(market_size)]
+    rows = crowd + [row | {"scrape_date": row["scrape_date"] + timedelta(days=9)} for row in crowd]
+    reposted, doubled = offer() | {"price_kes": 612_500.0}, offer() | {"price_kes": 633_500.0}
+    wordless = {"title": "Toyota Vitz 2015 silver", "description_snippet": None}
+    rows += [raw("a", 2, **reposted), raw("a-again", 4, **reposted), raw("b", 2, **doubled), raw("c", 2, **doubled)]
+    rows += [raw("d", 2, **wordless), raw("d-again", 16, price_kes=6e5, **wordless), raw("e", 31, **wordless)]
+
+    matches = same_item.match_same_items(clean_listings(raw_frame(spark, rows))).where("advert_count > 1")
+    expected = [("a", "a"), ("a-again", "a"), ("d", "d"), ("d-again", "d")]
+    assert_same_rows(matches.select("listing_id", "item_id"), expected)
+
+
+def test_nearly_all_equally_worded_reposts_in_the_samples_are_one_item(spark, data_dir):
+    items = dict(market.same_item_matching(spark, data_dir).select("listing_id", "item_id").collect())
+    items_at = defaultdict(set)
+    for fact in sql_result("fct_listings", data_dir).to_pylist():
+        items_at[fact["listing_url"]].add(items[fact["listing_id"]])
+    reposts = sql_result("reposted_adverts", data_dir).to_pylist()
+    joined = [not items_at[pair["listing_url"]].isdisjoint(items_at[pair["earlier_url"]]) for pair in reposts]
+    assert sum(joined) >= 0.93 * len(joined) > 30
