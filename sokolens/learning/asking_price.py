@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sokolens import rules
 from sokolens.functions.prices import has_real_price
 from sokolens.functions.text import fold
-from sokolens.learning.features import data_role, ridge_settings, tagged, text_tokens, with_features
+from sokolens.learning.features import data_role, fit_figures, ridge_settings, tagged, text_tokens, with_features
 from sokolens.session import materialize
 
 
@@ -24,15 +24,19 @@ def _tokens() -> Column:
 
 
 def estimate_prices(adverts: DataFrame, latest_day: date | None) -> DataFrame:
-    """Every advert with its `data_role` and `predicted_price_kes`.
+    """Every advert with its `data_role`, its `predicted_price_kes` and the figures of the fit."""
+    role = F.when(has_real_price(), data_role(latest_day)).otherwise("unpriced")
+    known = adverts.where(F.col("category").isin(*rules.CATEGORIES)).withColumn("data_role", role)
+    return with_fair_price(known, ["listing_url", "category", "data_role", "price_kes"])
+
+
+def with_fair_price(adverts: DataFrame, shown: list[str]) -> DataFrame:
+    """The `shown` columns with `predicted_price_kes`, learnt from the adverts whose `data_role` is `train`.
 
     It is a ridge regression of log price, so each word, city and condition multiplies its category's
     typical price by a factor. Estimates stay within the range of the training prices.
     """
-    role = F.when(has_real_price(), data_role(latest_day)).otherwise("unpriced")
-    known = adverts.where(F.col("category").isin(*rules.CATEGORIES)).withColumn("data_role", role)
-    shown = ["listing_url", "category", "data_role", "price_kes"]
-    examples = materialize(with_features(known, _tokens()).select(*shown, "features"))
+    examples = materialize(with_features(adverts, _tokens()).select(*shown, "features"))
     train = examples.where("data_role = 'train'").withColumn("log_price", F.log("price_kes"))
 
     levels = (
@@ -46,7 +50,8 @@ def estimate_prices(adverts: DataFrame, latest_day: date | None) -> DataFrame:
         .collect()
     )
     if not levels:
-        return examples.select(*shown, F.lit(float(rules.MIN_REAL_PRICE)).alias("predicted_price_kes"))
+        least = F.lit(float(rules.MIN_REAL_PRICE))
+        return examples.select(*shown, least.alias("predicted_price_kes"), *fit_figures(None))
 
     size = sum(level.adverts for level in levels)
     overall = math.fsum(level.mean * level.adverts for level in levels) / size
@@ -55,7 +60,7 @@ def estimate_prices(adverts: DataFrame, latest_day: date | None) -> DataFrame:
     model = regression.fit(train.withColumn("label", F.col("log_price") - typical))
     low, high = F.lit(min(level.low for level in levels)), F.lit(max(level.high for level in levels))
     estimate = F.exp(F.least(F.greatest(typical + F.col("prediction"), low), high))
-    return model.transform(examples).select(*shown, estimate.alias("predicted_price_kes"))
+    return model.transform(examples).select(*shown, estimate.alias("predicted_price_kes"), *fit_figures(model))
 
 
 def price_errors(estimates: DataFrame) -> DataFrame:

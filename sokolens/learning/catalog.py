@@ -4,8 +4,11 @@
    while colours and "quick sale" turn up elsewhere and with every make.
 2. Every title is then read as make and model, skipping the sales talk. That also finds makes that
    no list has.
-3. A make one letter away from a listed one is corrected, and a rare model one letter away from a
-   common model of the same make is merged into it.
+3. An unlisted make is corrected to one a letter away with which it shares a model, and a rare model
+   one letter away from a common model of the same make is merged into it.
+
+Every car and phone advert counts in exactly one row: a misfiled one in its model's usual category, and
+one that names no car or phone model in its category's `UNRESOLVED` row.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from sokolens import rules
 from sokolens.functions.numbers import total
 from sokolens.functions.prices import has_real_price
-from sokolens.functions.text import title_case, words
+from sokolens.functions.text import WORD_CHARACTERS, title_case
 from sokolens.operators.quantiles import listing_count, price_quantile, rank_tallies, tally_prices
 from sokolens.operators.skew import SUMMARY_COPIES, join_summary, with_group_values
 from sokolens.session import materialize
@@ -29,7 +32,7 @@ MAKES = (
     | rules.PHONE_BRANDS
     | {"mercedes benz": "Mercedes", "alfa romeo": "Alfa"}
 )
-MIN_CORRECTED_MAKE_LENGTH = 5
+UNRESOLVED = "(unresolved)"
 
 # A word continues a model name, as in "land cruiser", if it is this common and this loyal to one make.
 MIN_SECOND_WORD_USES = 5
@@ -39,26 +42,32 @@ MIN_SECOND_WORD_LOYALTY = 0.9
 # dropped, whereas a name with another letter is usually another model.
 MAX_DROPPED_LETTER_SHARE = 0.5
 MAX_OTHER_TYPO_SHARE = 0.05
-MIN_MODEL_ADVERTS = 2
-# A longer run of letters is no name that anyone misspells, and stays a model of its own.
-MAX_NAME_LENGTH = 64
 
-_MAKE_NAME = "|".join(sorted(MAKES, key=len, reverse=True))
+_MAKE_NAME = "|".join(sorted(MAKES, key=len, reverse=True)).replace(" ", "[ -]")
 # A make after "for", as in "swap for Nokia", is not what the advert offers.
-_LISTED_MAKE = rf"(?<![^ ])(?<!\bfor )({_MAKE_NAME})(?: (?:{_MAKE_NAME}))*(?![^ ])"
+_LISTED_MAKE = rf"(?<![^ -])(?<!\bfor )({_MAKE_NAME})(?:[ -](?:{_MAKE_NAME}))*(?![^ -])"
 # Years, engine sizes and storage sizes describe one item, not a model.
 _SPECIFICATION = r"(?i)\b(?:(?:19[89]|20[012])[0-9]|[0-9]\.[0-9]|[0-9]{1,4} ?(?:gb|tb|cc))\b"
 
 _TITLE = ["category", "wording"]
-_SPELLING = ["category", "make", "spelling"]
+_SPELLING = ["make", "spelling"]
+
+
+def _words(text: Column) -> Column:
+    """The lower-case words of a text. Hyphens hold a name together, as in `x-trail`."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]++(?:-[{WORD_CHARACTERS}]++)*+"), 0)
+
+
+def _listed_make() -> Column:
+    """The catalog's name for the make that is `listed` in a title."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(MAKES)), F.lit(list(MAKES.values()))), "listed")
 
 
 def _title_words(wordings: DataFrame) -> DataFrame:
     """Each word of each wording with its `place` counted from the listed make, or from the start without one."""
     sides = F.split("wording", _LISTED_MAKE, 2)
-    before, after = words(F.when(F.size(sides) == 2, sides[0]).otherwise("")), words(F.element_at(sides, -1))
-    makes = F.map_from_arrays(F.lit(list(MAKES)), F.lit(list(MAKES.values())))
-    listed = F.try_element_at(makes, F.regexp_extract("wording", _LISTED_MAKE, 1))
+    before, after = _words(F.when(F.size(sides) == 2, sides[0]).otherwise("")), _words(F.element_at(sides, -1))
+    listed = F.nullif(F.translate(F.regexp_extract("wording", _LISTED_MAKE, 1), "-", " "), F.lit(""))
     return (
         wordings.withColumns({"listed": listed, "lead": F.size(before)})
         .select("*", F.posexplode(F.concat(before, after)).alias("at", "word"))
@@ -72,7 +81,7 @@ def _vocabulary(title_words: DataFrame) -> DataFrame:
     loyal = (F.sum("uses") >= MIN_SECOND_WORD_USES) & (F.max("uses") >= F.sum("uses") * MIN_SECOND_WORD_LOYALTY)
     return (
         title_words.where("category != 'property'")
-        .groupBy("word", "listed")
+        .groupBy("word", _listed_make().alias("make"))
         .agg(F.sum("adverts").alias("uses"), total(F.when(in_place_of_name, F.col("adverts"))).alias("as_name"))
         .groupBy("word")
         .agg(F.expr("2 * sum(as_name) < sum(uses) AS incidental"), loyal.alias("loyal"))
@@ -80,17 +89,8 @@ def _vocabulary(title_words: DataFrame) -> DataFrame:
     )
 
 
-def _corrected_make(word: Column) -> Column:
-    near = (
-        F.when(F.levenshtein(word, F.lit(name), 1) >= 0, make)
-        for name, make in MAKES.items()
-        if len(name) >= MIN_CORRECTED_MAKE_LENGTH
-    )
-    return F.coalesce(*near, title_case(word))
-
-
 def _read_titles(wordings: DataFrame) -> DataFrame:
-    """The `make` and the model's `spelling` in each wording that has both."""
+    """The `make`, as it is `written`, and the model's `spelling` in each wording that has both."""
     title_words = materialize(_title_words(wordings))
     marked = join_summary(title_words, materialize(_vocabulary(title_words)), ["word"], "left")
     entry = F.struct("place", "word")
@@ -104,48 +104,81 @@ def _read_titles(wordings: DataFrame) -> DataFrame:
         .withColumn("first", F.expr("get(names, if(listed IS NULL, 1, 0))"))
         .where("first IS NOT NULL")
     )
+    spelling = F.expr("concat_ws(' ', first.word, try_element_at(continuations, first.place + 1))")
     return read.select(
         "title_id",
         "category",
         "adverts",
-        F.coalesce("listed", _corrected_make(F.expr("names[0].word"))).alias("make"),
-        F.expr("concat_ws(' ', first.word, try_element_at(continuations, first.place + 1))").alias("spelling"),
+        F.isnotnull("listed").alias("is_listed"),
+        F.expr("coalesce(listed, names[0].word) AS written"),
+        F.coalesce(_listed_make(), title_case(F.expr("names[0].word"))).alias("make"),
+        F.translate(spelling, "-", " ").alias("spelling"),
     )
 
 
-def _merge_spellings(readings: DataFrame) -> DataFrame:
-    """The `model` that each spelling stands for.
+def _with_near_forms(rows: DataFrame, name: str) -> DataFrame:
+    """Replace a name by its hash as `key`, with one row for each `form`: whole, and with each letter left out.
 
-    Two spellings are one edit apart if leaving at most one letter out of each makes them equal, so
-    neighbours meet on those shortened forms and are never compared in pairs. Digits are never left
-    out: "s22" and "s23" are different models.
+    Two names are one edit apart if they share a form, so neighbours meet without being compared in
+    pairs. Digits are never left out: "s22" and "s23" are different models. A form is the exclusive or
+    of its letters' hashes by place, which running totals give for all forms in one pass over a name.
     """
-    spellings = readings.groupBy(*_SPELLING).agg(F.sum("adverts").alias("adverts"))
-    # A name that is more common in another category got here in misfiled adverts.
-    at_home = F.col("adverts") == F.max("adverts").over(Window.partitionBy("make", "spelling"))
-    shortened = F.expr(
-        "transform(filter(sequence(1, length(spelling)), at -> substr(spelling, at, 1) NOT BETWEEN '0' AND '9'),"
-        " at -> xxhash64(overlay(spelling PLACING '' FROM at FOR 1)))"
+    keyed = rows.withColumn("key", F.xxhash64(name))
+    letters = keyed.select("key", name).distinct().select("key", F.posexplode(F.split(name, "")).alias("at", "letter"))
+    whole_name = Window.partitionBy("key")
+    so_far = whole_name.orderBy("at")
+    in_place, moved_up = F.xxhash64("letter", "at"), F.xxhash64("letter", F.col("at") - 1)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(whole_name).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    forms = letters.withColumns({"whole": F.bit_xor(in_place).over(whole_name), "shorter": before.bitwiseXOR(after)})
+    form = "explode(array(whole, if(letter BETWEEN '0' AND '9', whole, shorter))) AS form"
+    return materialize(keyed.drop(name).join(forms.selectExpr("key", form).distinct(), "key"))
+
+
+def _correct_makes(readings: DataFrame) -> DataFrame:
+    """Give an unlisted make the name of a listed or commoner one that is an edit away and shares a model."""
+    keys = F.xxhash64("make").alias("make_key"), F.xxhash64("spelling").alias("model_key")
+    offered = readings.groupBy("written", "is_listed", *keys).agg(F.sum("adverts").alias("adverts"))
+    offered = with_group_values(offered, ["written"], of_make=F.sum("adverts"))
+    standing = F.struct("is_listed", "of_make", "make_key")
+    corrections = (
+        with_group_values(_with_near_forms(offered, "written"), ["model_key", "form"], best=F.max(standing))
+        .where("NOT is_listed AND (best.is_listed OR best.of_make > of_make)")
+        .groupBy("key")
+        .agg(F.max("best")["make_key"].alias("make_key"))
+        .join(readings.select(keys[0], F.col("make").alias("corrected")).distinct(), "make_key")
     )
-    shortened = F.when(F.length("spelling") <= MAX_NAME_LENGTH, shortened).otherwise(F.array())
-    forms = materialize(
-        spellings.withColumn("at_home", at_home)
-        .where("at_home AND category != 'property'")
-        .withColumn("form", F.explode(F.array_union(F.array(F.xxhash64("spelling")), shortened)))
+    corrected = join_summary(readings.withColumn("key", F.xxhash64("written")), corrections, ["key"], "left")
+    return corrected.selectExpr("title_id", "category", "adverts", "coalesce(corrected, make) AS make", "spelling")
+
+
+def _merge_spellings(readings: DataFrame) -> DataFrame:
+    """The `model` that each spelling stands for, and its `home`: the category that has most of its adverts."""
+    spellings = materialize(
+        readings.groupBy(*_SPELLING, "category")
+        .agg(F.sum("adverts").alias("adverts"))
+        .groupBy(*_SPELLING)
+        .agg(F.expr("min(struct(-adverts, category)).category AS home"), F.sum("adverts").alias("adverts"))
+        .where("home != 'property'")
+        .withColumns({"family": F.xxhash64("home", "make"), "key": F.xxhash64("spelling")})
     )
-    popularity = F.struct("adverts", "spelling")
-    neighbours = with_group_values(forms, ["category", "make", "form"], commonest=F.max(popularity))
-    dropped = F.length("spelling") < F.length("commonest.spelling")
+    forms = _with_near_forms(spellings.selectExpr("family", "spelling", "adverts", "len(spelling) AS size"), "spelling")
+    neighbours = with_group_values(forms, ["family", "form"], commonest=F.max(F.struct("adverts", "size", "key")))
+    dropped = F.col("size") < F.col("commonest.size")
     share = F.when(dropped, MAX_DROPPED_LETTER_SHARE).otherwise(MAX_OTHER_TYPO_SHARE)
     own, common = F.col("adverts"), F.col("commonest.adverts")
     correction = F.when((own < common) & (own <= common * share + 1), F.struct(dropped, "commonest"))
-    model = F.coalesce(F.max(correction)["commonest"]["spelling"], "spelling")
-    return neighbours.groupBy(*_SPELLING).agg(model.alias("model"))
+    model_key = F.coalesce(F.max(correction)["commonest"]["key"], "key").alias("model_key")
+    return (
+        spellings.join(neighbours.groupBy("family", "key").agg(model_key), ["family", "key"])
+        .join(spellings.selectExpr("family", "key AS model_key", "spelling AS model"), ["family", "model_key"])
+        .select(*_SPELLING, "home", "model")
+    )
 
 
-def model_name_catalog(adverts: DataFrame, min_adverts: int = MIN_MODEL_ADVERTS) -> DataFrame:
-    """One row per car or phone model that several adverts name: its spellings, adverts and price quartiles."""
-    wording = F.array_join(words(F.regexp_replace("title", _SPECIFICATION, " ")), " ")
+def model_name_catalog(adverts: DataFrame) -> DataFrame:
+    """One row per car or phone model, however rare: its spellings, adverts and price quartiles."""
+    wording = F.concat_ws(" ", _words(F.regexp_replace("title", _SPECIFICATION, " ")))
     known = adverts.where(F.col("category").isin(*rules.CATEGORIES)).select(
         "category", wording.alias("wording"), F.when(has_real_price(), F.col("price_kes")).alias("price_kes")
     )
@@ -153,11 +186,13 @@ def model_name_catalog(adverts: DataFrame, min_adverts: int = MIN_MODEL_ADVERTS)
     title_id = F.md5(F.concat_ws(":", *_TITLE, F.pmod(F.hash("price_kes"), F.lit(SUMMARY_COPIES))))
     offers = materialize(tally_prices(known, _TITLE).withColumn("title_id", title_id))
     readings = materialize(_read_titles(offers.groupBy("title_id", *_TITLE).agg(F.sum("listings").alias("adverts"))))
-    models = join_summary(readings, _merge_spellings(readings), _SPELLING)
+    readings = materialize(_correct_makes(readings))
+    models = join_summary(readings.drop("category"), _merge_spellings(readings), _SPELLING)
 
     keys = ["category", "make", "model"]
-    named = offers.select("title_id", "price_kes", "listings").join(models, "title_id")
-    tallies = tally_prices(named, [*keys, "spelling"])
+    named = offers.drop("wording").join(models, "title_id", "left").fillna(UNRESOLVED, ["make", "model"])
+    filed = named.where("category != 'property'").withColumn("category", F.coalesce("home", "category"))
+    tallies = tally_prices(filed, [*keys, "spelling"])
     return (
         rank_tallies(materialize(tallies), keys)
         .groupBy(*keys)
@@ -169,5 +204,4 @@ def model_name_catalog(adverts: DataFrame, min_adverts: int = MIN_MODEL_ADVERTS)
             price_quantile(0.5).alias("median_price_kes"),
             price_quantile(0.75).alias("q3_price_kes"),
         )
-        .where(F.col("advert_count") >= min_adverts)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sokolens import rules
-from sokolens.learning.features import data_role, ridge_settings, text_tokens, with_features
+from sokolens.learning.features import FIT_COLUMNS, data_role, fit_figures, ridge_settings, text_tokens, with_features
 from sokolens.session import materialize
 
 # Nearly all hashed features are unused. Add-one smoothing would give them most of the probability.
@@ -26,7 +26,7 @@ def _wording() -> Column:
 def _with_probabilities(
     examples: DataFrame, target: str, classes: Sequence[str], learner: Callable[[int], Estimator]
 ) -> DataFrame:
-    """Add `probabilities`, one for each class, as learnt from the train rows by `learner(their number)`.
+    """Add `probabilities` per class, as `learner(their number)` learns them from the train rows, and fit figures.
 
     Classes weigh the same however rare they are. One without train rows gets probability 0, unless
     there is nothing at all to learn from.
@@ -36,7 +36,7 @@ def _with_probabilities(
     seen = [name for name in classes if name in sizes]
     if len(seen) < 2:
         shares = [float(name in seen) if seen else 1 / len(classes) for name in classes]
-        return examples.withColumn("probabilities", F.lit(shares))
+        return examples.select("*", F.lit(shares).alias("probabilities"), *fit_figures(None))
 
     label = (F.array_position(F.lit(seen), F.col(target)) - 1).cast("int")
     size = sum(sizes.values())
@@ -44,7 +44,7 @@ def _with_probabilities(
     model = learner(size).fit(train.withColumns({"label": label, "weight": weight}))
     scored = model.transform(examples).withColumn("probability", vector_to_array("probability"))
     shares = (F.col("probability")[seen.index(name)] if name in seen else F.lit(0.0) for name in classes)
-    return scored.withColumn("probabilities", F.array(*shares))
+    return scored.select("*", F.array(*shares).alias("probabilities"), *fit_figures(model))
 
 
 def classify_conditions(adverts: DataFrame, latest_day: date | None) -> DataFrame:
@@ -65,6 +65,7 @@ def classify_conditions(adverts: DataFrame, latest_day: date | None) -> DataFram
         *shown,
         "probabilities[0] AS new_probability",
         "if(new_probability >= 0.5, 'New', 'Used') AS predicted_condition",
+        *FIT_COLUMNS,
     )
 
 
@@ -81,10 +82,10 @@ def find_misfiled_adverts(adverts: DataFrame, latest_day: date | None) -> DataFr
     known = adverts.where(F.col("category").isin(*rules.CATEGORIES)).withColumn("data_role", data_role(latest_day))
     shown = ["listing_url", "category", "data_role"]
     examples = materialize(with_features(known, _wording()).select(*shown, "features"))
-    likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
+    likeliest = F.lit(list(rules.CATEGORIES))[F.array_position("probabilities", F.array_max("probabilities")) - 1]
     return (
         _with_probabilities(examples, "category", rules.CATEGORIES, learner)
-        .select(*shown, F.element_at(F.lit(list(rules.CATEGORIES)), likeliest).alias("predicted_category"))
+        .select(*shown, likeliest.alias("predicted_category"), *FIT_COLUMNS)
         .withColumn("suspect", F.expr("predicted_category != category"))
     )
 

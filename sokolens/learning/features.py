@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Model
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,26 @@ HOLDOUT_DAYS = 14
 FEATURE_COUNT = 2**17
 # How many adverts' worth of evidence pulls each weight of a linear model towards zero.
 RIDGE_STRENGTH = 3.0
-MAX_ITERATIONS = 40
+TOLERANCE = 1e-4
+# Spark wants a number of iterations. With this one, only the tolerance ends a fit.
+_UNLIMITED = 2**31 - 1
 
+FIT_COLUMNS = ("iterations", "last_gain")
 
-def ridge_settings(train_size: int) -> dict[str, float | bool]:
+
+def ridge_settings(train_size: int, strength: float = RIDGE_STRENGTH) -> dict[str, float | bool]:
     """Settings for a linear model. Features aren't standardised, so rare words are shrunk the most."""
-    return {"regParam": RIDGE_STRENGTH / train_size, "standardization": False, "maxIter": MAX_ITERATIONS, "tol": 1e-4}
+    return {"regParam": strength / train_size, "standardization": False, "maxIter": _UNLIMITED, "tol": TOLERANCE}
+
+
+def fit_figures(model: Model | None) -> list[Column]:
+    """How a fit ended: its `iterations`, and the share of the first loss that the last one still gained.
+
+    Both are 0 where nothing was fitted step by step.
+    """
+    losses = model.summary.objectiveHistory if getattr(model, "hasSummary", False) else [0.0]
+    gain = (losses[-2] - losses[-1]) / losses[0] if len(losses) > 1 else 0.0
+    return [F.lit(figure).alias(name) for name, figure in zip(FIT_COLUMNS, (len(losses) - 1, gain))]
 
 
 def data_role(latest_day: date | None) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from sokolens.learning.asking_price import estimate_prices, price_errors
 from sokolens.learning.classifiers import accuracy_by_class, classify_conditions, find_misfiled_adverts
+from sokolens.learning.features import FIT_COLUMNS
+from sokolens.learning.sell_through import predict_sell_through, ranking_quality
+from sokolens.operators.skew import with_group_values
 from sokolens.operators.staging import earliest_adverts
 from sokolens.sources.warehouse import Warehouse
 
@@ -28,9 +31,11 @@ def _score(
     latest_day = listings.agg(F.max("scrape_date")).first()[0]
     scored = predict(earliest_adverts(listings), latest_day)
     predictions = warehouse.table(f"scores/{name}/predictions").overwrite(scored)
-    for figures in warehouse.table(f"scores/{name}/evaluation").overwrite(evaluate(predictions)).collect():
+    fit = predictions.select(*FIT_COLUMNS).first() or (0, 0.0)
+    evaluation = evaluate(predictions).withColumns({name: F.lit(figure) for name, figure in zip(FIT_COLUMNS, fit)})
+    for figures in warehouse.table(f"scores/{name}/evaluation").overwrite(evaluation).collect():
         log.info("Test result of %s: %s", name, figures.asDict())
-    return predictions
+    return predictions.drop(*FIT_COLUMNS)
 
 
 def score_prices(listings: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -46,3 +51,9 @@ def score_conditions(listings: DataFrame, warehouse: Warehouse) -> DataFrame:
 def score_categories(listings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Flag adverts that read like another category, and report the test accuracy."""
     return _score("category", find_misfiled_adverts, partial(accuracy_by_class, target="category"), listings, warehouse)
+
+
+def score_sell_through(listings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Give every priced advert its chance to be gone within a week, and report the test area under the ROC curve."""
+    dated = with_group_values(listings, ["listing_url"], last_seen=F.max("scrape_date"))
+    return _score("sell_through", predict_sell_through, ranking_quality, dated, warehouse)

@@ -25,6 +25,11 @@ def misfiled_advert_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_categories(clean_rows(spark, data_dir), Warehouse.scratch(spark))
 
 
+def sell_through_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each priced advert is to leave the site within a week."""
+    return scoring.score_sell_through(clean_rows(spark, data_dir), Warehouse.scratch(spark))
+
+
 def car_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor by which each city, make and model year multiplies car prices."""
     return price_effects.car_price_effects(latest_adverts(spark, data_dir))

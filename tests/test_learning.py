@@ -7,9 +7,11 @@ import pandas as pd
 import pytest
 
 from sokolens.learning.asking_price import estimate_prices
-from sokolens.learning.catalog import model_name_catalog
+from sokolens.learning.catalog import UNRESOLVED, model_name_catalog
 from sokolens.learning.classifiers import classify_conditions, find_misfiled_adverts
+from sokolens.learning.features import TOLERANCE
 from sokolens.learning.price_tiers import learn_price_tiers
+from sokolens.operators.staging import clean_listings
 from sokolens.plans import scoring
 from sokolens.queries import learning
 from sokolens.queries.listings import clean_rows
@@ -30,6 +32,11 @@ def assert_roles(scored: pd.DataFrame, adverts: pd.DataFrame, roles: pd.Series)
     assert_same_rows(zip(scored.listing_url, scored.data_role), zip(adverts.listing_url, roles))
 
 
+def assert_converged(evaluation) -> None:
+    fit = evaluation.first()
+    assert fit.iterations > 1 and 0 <= fit.last_gain <= TOLERANCE
+
+
 def test_estimated_prices_beat_the_median_on_later_adverts(spark, data_dir, warehouse, adverts):
     scored = scoring.score_prices(clean_rows(spark, data_dir), warehouse).toPandas()
     known = adverts[adverts.category.isin(["cars", "phones", "property"])]
@@ -37,6 +44,7 @@ def test_estimated_prices_beat_the_median_on_later_adverts(spark, data_dir, ware
     assert np.isfinite(np.log(scored.predicted_price_kes)).all()
 
     evaluation = warehouse.table("scores/asking_price/evaluation").read()
+    assert_converged(evaluation)
     reported = dict(evaluation.select("category", "median_log_error").collect())
     for category, rows in scored.groupby("category"):
         train, test = rows[rows.data_role == "train"], rows[rows.data_role == "test"]
@@ -55,6 +63,7 @@ def test_both_conditions_are_recognised_in_later_adverts(spark, data_dir, wareho
     recalls = (test.condition == test.predicted_condition).groupby(test.condition).mean()
     reported = warehouse.table("scores/condition/evaluation").read().where("condition != 'all'")
     assert recalls.mean() >= 0.85
+    assert_converged(reported)
     assert_same_rows(reported.select("condition", "accuracy"), recalls.items())
 
 
@@ -89,6 +98,28 @@ def test_models_learn_from_train_adverts_only_and_cope_with_few(spark, predict,
         assert all(value is not None for _, value in predictions(earlier))
 
 
+def test_sell_through_follows_the_gap_to_the_fair_price_on_later_adverts(spark, warehouse):
+    random = np.random.default_rng(3)
+    rows, expected = [raw("unpriced", 60, price_kes=None)], []
+    for number in range(3000):
+        first, gap, model = int(random.integers(1, 54)), random.normal(0, 0.15), number % 3
+        gone = bool(random.random() < 1 / (1 + np.exp(12 * gap)))
+        offer = {"title": f"Toyota model{'abc'[model]}", "price_kes": float(3e5 * 3**model * np.exp(gap))}
+        rows += [raw(str(number), on, **offer) for on in (first, first + (6 if gone else 7))]
+        role = "open" if first > 50 else "test" if first > 36 else "train"
+        expected.append((rows[-1]["listing_url"], "cars", role, None if role == "open" else gone))
+
+    scored = scoring.score_sell_through(clean_listings(raw_frame(spark, rows)), warehouse)
+    assert_same_rows(scored.drop("gone_probability"), expected)
+    test = scored.where("data_role = 'test'").toPandas()
+    went, stayed = (test.gone_probability[test.gone_in_week == outcome].to_numpy() for outcome in (True, False))
+    area = (np.sign(went[:, None] - stayed).mean() + 1) / 2
+    assert area > 0.75 and test.gone_probability.mean() == pytest.approx(test.gone_in_week.mean(), abs=0.05)
+    evaluation = warehouse.table("scores/sell_through/evaluation").read()
+    assert evaluation.first().area_under_roc == pytest.approx(area, abs=1e-4)
+    assert_converged(evaluation)
+
+
 def test_price_effects_match_a_dense_ridge_regression(spark, data_dir):
     cars = sql_result("priced_cars", data_dir).to_pandas().dropna(subset=["location", "model_year"])
     cars = cars[cars.location != "Unknown"].astype({"model_year": int})
@@ -161,6 +192,14 @@ def test_the_catalog_merges_misspellings_and_variants_but_not_neighbouring_model
             "Samsung Galaxy S22": 2,
             "Toyota": 3,
             "Toyota " + "x" * 200_000: 1,
+            "Toyota Century": 1,
+            "Ford Ranger": 9,
+            "Frd Ranger": 2,
+            "Kio Breeze": 3,
+            "Zorvne Dart": 1,
+            "Keltro-X Lyko": 6,
+            "Kia " + "long" * 20: 6,
+            "Kia " + "long" * 19 + "lng": 1,
         },
         "phones": {
             "Samsung Galaxy S22 128 GB": 60,
@@ -185,9 +224,23 @@ def test_the_catalog_merges_misspellings_and_variants_but_not_neighbouring_model
             ("Mazda", "atela", "atela", 12),
             ("Mercedes", "c200", "c200", 12),
             ("Volkswagen", "golf", "golf", 18),
-            ("Zorvane", "dart", "dart", 10),
-            ("Samsung", "galaxy s22", "galaxy s22", 60),
+            ("Zorvane", "dart", "dart", 11),
+            ("Toyota", "x" * 200_000, "x" * 200_000, 1),
+            ("Toyota", "century", "century", 1),
+            ("Ford", "ranger", "ranger", 11),
+            ("Kio", "breeze", "breeze", 3),
+            ("Keltro-X", "lyko", "lyko", 6),
+            ("Kia", "long" * 20, f"{'long' * 19}lng, {'long' * 20}", 7),
+            (UNRESOLVED, UNRESOLVED, "", 3),
+            ("Samsung", "galaxy s22", "galaxy s22", 62),
             ("Samsung", "galaxy s23", "galaxy s23", 6),
             ("iPhone", "14", "14", 18),
         ],
     )
+
+
+def test_the_catalog_accounts_for_every_car_and_phone_advert(spark, data_dir):
+    categories = sql_result("latest_adverts", data_dir)["category"].to_pylist()
+    catalog = learning.model_name_catalog(spark, data_dir).toPandas()
+    assert catalog.advert_count.sum() == categories.count("cars") + categories.count("phones")
+    assert catalog.advert_count[catalog.make == UNRESOLVED].sum() < 0.03 * catalog.advert_count.sum()
