@@ -9,21 +9,36 @@ from sokolens import rules
 from sokolens.functions.places import has_known_location
 from sokolens.functions.prices import has_real_price
 from sokolens.functions.titles import phone_brand
-from sokolens.operators.quantiles import listing_count, median_price, ranked_prices
+from sokolens.operators.quantiles import listing_count, median_price, ranked_prices, tally_prices
 from sokolens.operators.skew import join_summary
 from sokolens.session import materialize
 
 
+def _used_phones(facts: DataFrame) -> DataFrame:
+    phones = facts.where("category = 'phones' AND condition = 'Used'").where(has_real_price() & has_known_location())
+    return phones.withColumn("brand", phone_brand("title"))
+
+
+def _medians(phones: DataFrame, *keys: str) -> DataFrame:
+    figures = listing_count().alias("listing_count"), median_price().alias("median_price_kes")
+    return ranked_prices(phones, keys).groupBy(*keys).agg(*figures).where(f"listing_count >= {rules.MIN_GROUP_SIZE}")
+
+
 def used_phone_prices(facts: DataFrame) -> DataFrame:
     """The median price of each brand's used phones in every city that has enough of them."""
-    keys = ["brand", "location"]
-    phones = facts.where("category = 'phones' AND condition = 'Used'").where(has_real_price() & has_known_location())
-    return (
-        ranked_prices(phones.withColumn("brand", phone_brand("title")), keys)
-        .groupBy(*keys)
-        .agg(listing_count().alias("listing_count"), median_price().alias("median_price_kes"))
-        .where(F.col("listing_count") >= rules.MIN_GROUP_SIZE)
-    )
+    return _medians(_used_phones(facts), "brand", "location")
+
+
+def phone_city_premiums(facts: DataFrame) -> DataFrame:
+    """Each city's used prices against the brand's median over all known places, small ones included.
+
+    There is one row per brand and city. Dividing the `price_ratio` of two of them compares those cities.
+    """
+    tallies = materialize(tally_prices(_used_phones(facts), ["brand", "location"]))
+    # One row per entry of the brand list at most.
+    brands = F.broadcast(_medians(tallies, "brand").toDF("brand", "brand_count", "brand_median_kes"))
+    cities = _medians(tallies, "brand", "location").join(brands, "brand")
+    return cities.withColumn("price_ratio", F.expr("median_price_kes / brand_median_kes"))
 
 
 def phone_city_price_gaps(facts: DataFrame) -> DataFrame:
@@ -31,6 +46,7 @@ def phone_city_price_gaps(facts: DataFrame) -> DataFrame:
 
     Only the per-city medians are compared, never listings, so the result grows with the square of
     the number of cities and not with the market. A brand's comparisons are spread over several tasks.
+    With many places, use `phone_city_premiums` instead.
     """
     markets = materialize(used_phone_prices(facts))
     first, second = (markets.toDF("brand", f"location_{side}", f"count_{side}", f"median_{side}") for side in "ab")

@@ -31,6 +31,11 @@ def used_phone_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return phones.used_phone_prices(slim_facts(spark, data_dir))
 
 
+def phone_city_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Used phone prices in each city against the brand's overall median."""
+    return phones.phone_city_premiums(slim_facts(spark, data_dir))
+
+
 def phone_city_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used phone prices compared between every two cities, brand by brand."""
     return phones.phone_city_price_gaps(slim_facts(spark, data_dir))
