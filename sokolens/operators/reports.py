@@ -1,7 +1,7 @@
 """The datasets behind the overview, cars and phones pages.
 
 They cover the whole history, so an advert counts once for each day on which it was seen. Prices are
-whole shillings.
+whole shillings. A report of the facts gives the same rows from the matching entry of `SHARED_TALLIES`.
 """
 
 from __future__ import annotations
@@ -16,14 +16,25 @@ from sokolens import rules
 from sokolens.functions.numbers import percent, total
 from sokolens.functions.titles import phone_brand
 from sokolens.operators.marts import TOP_MAKES, condition_count, price_figures
-from sokolens.operators.quantiles import listing_count, rank_tallies, ranked_prices, tally_prices
+from sokolens.operators.quantiles import (
+    listing_count,
+    listings_per_row,
+    mean_price,
+    rank_tallies,
+    ranked_prices,
+    tally_prices,
+)
 
 TOP_CITIES = 10
 VOLUME_POINTS = 30
 
 
-def _listings() -> Column:
-    return F.count("*").alias("listing_count")
+def _listings(facts: DataFrame, name: str = "listing_count") -> Column:
+    return total(listings_per_row(facts)).alias(name)
+
+
+def _brand(facts: DataFrame) -> Column:
+    return F.col("brand") if "brand" in facts.columns else F.when(F.col("category") == "phones", phone_brand("title"))
 
 
 def _largest_first(report: DataFrame, label: str) -> DataFrame:
@@ -62,7 +73,7 @@ def daily_volume(volume: DataFrame) -> DataFrame:
 def total_stats(facts: DataFrame) -> DataFrame:
     """One row of coverage figures. `Unknown` counts as a city."""
     markets = facts.groupBy("category", "location").agg(
-        _listings(), F.min("scrape_date").alias("first_day"), F.max("scrape_date").alias("last_day")
+        _listings(facts), F.min("scrape_date").alias("first_day"), F.max("scrape_date").alias("last_day")
     )
     return markets.agg(
         total("listing_count").alias("total_listings"),
@@ -75,8 +86,8 @@ def total_stats(facts: DataFrame) -> DataFrame:
 
 def price_tiers(facts: DataFrame) -> DataFrame:
     """Budget, mid and premium listings per category."""
-    tiers = facts.where("price_category != 'unknown'").groupBy("category", "price_category").count()
-    return tiers.orderBy("category", F.desc("count"), "price_category")
+    tiers = facts.where("price_category != 'unknown'").groupBy("category", "price_category")
+    return tiers.agg(_listings(facts, "count")).orderBy("category", F.desc("count"), "price_category")
 
 
 def cars_overview(facts: DataFrame) -> DataFrame:
@@ -97,7 +108,7 @@ def cars_price_buckets(facts: DataFrame) -> DataFrame:
     return (
         facts.where("category = 'cars' AND price_kes IS NOT NULL")
         .groupBy(band.alias("sort_order"))
-        .agg(_listings())
+        .agg(_listings(facts))
         .select(label.alias("price_range"), "listing_count", "sort_order")
         .orderBy("sort_order")
     )
@@ -116,7 +127,7 @@ def cars_by_city(by_location: DataFrame) -> DataFrame:
 
 def cars_price_tiers(facts: DataFrame) -> DataFrame:
     """Cars per price tier, unpriced ones included."""
-    tiers = facts.where("category = 'cars'").groupBy("price_category").agg(_listings())
+    tiers = facts.where("category = 'cars'").groupBy("price_category").agg(_listings(facts))
     return _largest_first(tiers, "price_category")
 
 
@@ -135,7 +146,7 @@ def brand_prices(facts: DataFrame) -> DataFrame:
     """The price range of each phone brand."""
     phones = facts.where("category = 'phones' AND price_kes IS NOT NULL")
     brands = (
-        ranked_prices(phones.withColumn("brand", phone_brand("title")), ["brand"])
+        ranked_prices(phones.withColumn("brand", _brand(facts)), ["brand"])
         .groupBy("brand")
         .agg(listing_count().alias("listing_count"), *price_figures("min", "median", "max", places=0))
     )
@@ -144,7 +155,7 @@ def brand_prices(facts: DataFrame) -> DataFrame:
 
 def condition_breakdown(facts: DataFrame) -> DataFrame:
     """The shares of new and used among the phones whose condition is known."""
-    counts = facts.where("category = 'phones' AND condition != 'N/A'").groupBy("condition").agg(_listings())
+    counts = facts.where("category = 'phones' AND condition != 'N/A'").groupBy("condition").agg(_listings(facts))
     # Two rows at most, so the window needs no partitions.
     share = percent(F.col("listing_count"), F.sum("listing_count").over(Window.partitionBy()), places=1)
     return _largest_first(counts.withColumn("pct", share), "condition")
@@ -159,19 +170,33 @@ def phones_tiers(facts: DataFrame) -> DataFrame:
     """Phones and their mean price per price tier, unpriced ones included."""
     tiers = (
         facts.where("category = 'phones'")
+        .withColumn("listings", listings_per_row(facts))
         .groupBy("price_category")
-        .agg(_listings(), F.round(F.avg("price_kes")).alias("avg_price_kes"))
+        .agg(_listings(facts), F.round(mean_price()).alias("avg_price_kes"))
     )
     return _largest_first(tiers, "price_category")
 
 
+def _tally_by_price(facts: DataFrame) -> DataFrame:
+    keys = ["category", "condition", "price_category", _brand(facts).alias("brand")]
+    return tally_prices(facts, keys, F.max("scrape_date").alias("scrape_date"))
+
+
+def _tally_by_place(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("category", "location", "scrape_date").agg(_listings(facts, "listings"))
+
+
+# All that the ten reports of the facts need from them, in two scans.
+SHARED_TALLIES = {"by_price": _tally_by_price, "by_place": _tally_by_place}
+
+
 @dataclass(frozen=True)
 class Report:
-    """A dataset of a page: how it is computed, from which table, and which column counts listings."""
+    """A dataset of a page: how it is computed, from which mart or tally, and which column counts listings."""
 
     page: str
     compute: Callable[[DataFrame], DataFrame]
-    source: str = "fct_listings"
+    source: str = "by_price"
     count_column: str = "listing_count"
 
     @property
@@ -182,7 +207,7 @@ class Report:
 REPORTS = (
     Report("overview", category_summary),
     Report("overview", daily_volume, source="mart_category_volume"),
-    Report("overview", total_stats, count_column="total_listings"),
+    Report("overview", total_stats, source="by_place", count_column="total_listings"),
     Report("overview", price_tiers, count_column="count"),
     Report("cars", cars_overview, count_column="total_listings"),
     Report("cars", cars_price_buckets),

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from sokolens.functions.numbers import total
 from sokolens.operators.checks import null_counts, stack
 from sokolens.operators.marts import MARTS
-from sokolens.operators.reports import REPORTS, Report
+from sokolens.operators.reports import REPORTS, SHARED_TALLIES, Report
 from sokolens.plans.build import FACT_TABLE, Models
-from sokolens.session import run_together
+from sokolens.session import materialize, release, run_together
 from sokolens.sources.warehouse import Warehouse
 
 EXPORTED = (FACT_TABLE, *MARTS)
@@ -48,13 +48,20 @@ def publish_reports(export: Models, warehouse: Warehouse) -> dict[Report, DataFr
     """Compute and store every report, replacing the earlier one.
 
     The export's files were listed when it was opened. If it is replaced meanwhile, the job fails
-    instead of mixing two exports.
+    instead of mixing two exports. The facts are scanned only for the shared tallies.
     """
 
+    def tally(name: str) -> DataFrame:
+        return materialize(SHARED_TALLIES[name](export[FACT_TABLE]))
+
     def publish(report: Report) -> DataFrame:
-        return warehouse.report(report.page, report.name).overwrite(report.compute(export[report.source]))
+        return warehouse.report(report.page, report.name).overwrite(report.compute(sources[report.source]))
 
-    return dict(zip(REPORTS, run_together(warehouse.spark, (partial(publish, report) for report in REPORTS))))
+    tallies = run_together(warehouse.spark, (partial(tally, name) for name in SHARED_TALLIES))
+    sources = {name: export[name] for name in MARTS} | dict(zip(SHARED_TALLIES, tallies))
+    published = run_together(warehouse.spark, (partial(publish, report) for report in REPORTS))
+    release(*tallies)
+    return dict(zip(REPORTS, published))
 
 
 def describe_reports(published: dict[Report, DataFrame]) -> DataFrame:
