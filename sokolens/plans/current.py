@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sokolens import schemas
 from sokolens.functions.times import week_start
-from sokolens.sources.merge import merge_into
+from sokolens.sources.merge import distinct_values, merge_into, read_merged
 from sokolens.sources.tables import Table
+from sokolens.sources.url_index import UrlIndex
 from sokolens.sources.warehouse import Warehouse
 
 _LATEST_VALUES = ("listing_id", "title", "category", "location", "price_kes")
@@ -41,6 +42,22 @@ def _combine(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     )
 
 
+def _locate_and_index(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The `last_week` under which each URL of the facts is stored now; null for a new one.
+
+    The index is updated before the states are, and names both the week that a state is in and the one
+    that it moves to. It therefore stays right if the job stops in between.
+    """
+    index = UrlIndex.named(warehouse, "current_weeks", {"weeks": "array<date>"})
+    arriving = facts.groupBy("listing_url").agg(week_start(F.max("scrape_date")).alias("week"))
+    named = warehouse.hold("named_weeks", index.look_up(arriving))
+    stored = read_merged(_table(warehouse), distinct_values(named, F.explode("weeks")))
+    found = named.join(stored.select("listing_url", "last_week"), "listing_url", "left")
+    located = warehouse.hold("found_weeks", found)
+    index.put(located.selectExpr("listing_url", "array(last_week, greatest(last_week, week)) AS weeks"))
+    return located
+
+
 def merge_current_listings(facts: DataFrame, warehouse: Warehouse) -> None:
     """Merge the facts of some whole days. Days may come in any order and more than once."""
     day = F.col("scrape_date")
@@ -53,7 +70,9 @@ def merge_current_listings(facts: DataFrame, warehouse: Warehouse) -> None:
             "last_week": week_start(day),
         }
     )
-    merge_into(_table(warehouse), states.select(*_STATE), _combine, affected_keys=facts.select("listing_url"))
+    located = _locate_and_index(facts, warehouse)
+    urls, weeks = located.select("listing_url"), distinct_values(located, "last_week")
+    merge_into(_table(warehouse), states.select(*_STATE), _combine, affected_keys=urls, among=weeks)
 
 
 def current_listings(warehouse: Warehouse) -> DataFrame:

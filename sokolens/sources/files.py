@@ -41,6 +41,13 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> set[str]:
     return {"/".join(status.getPath().toString().split("/")[-depth:]) for status in found}
 
 
+def one_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of any data file in `folder`. If it is still there after a write, the folder wasn't replaced."""
+    file_system, location = locate(spark, f"{folder}/{DATA_FILES}")
+    found = file_system.globStatus(location)
+    return f"{folder}/{found[0].getPath().getName()}" if found else None
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, replacing an earlier one."""
     file_system, location = locate(spark, path)

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sokolens.sources import files
@@ -24,36 +24,49 @@ def merge_into(
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     affected_keys: DataFrame | None = None,
     batch_id: str | None = None,
+    among: Collection[object] | None = None,
 ) -> None:
     """Replace the affected partitions of `table` by `combine(their rows, changes)`.
 
     The table has one partition column. A partition is affected if a change falls into it or if it
     holds a row that matches `affected_keys`, and the combined rows must stay within those
-    partitions. A batch whose `batch_id` is that of the last merge is skipped.
+    partitions. Keys are looked for `among` the partitions given, or else in all. A batch whose
+    `batch_id` is that of the last merge is skipped.
     """
-    if _finish_last_merge(table) == batch_id and batch_id is not None:
+    if finish_last_merge(table) == batch_id and batch_id is not None:
         return
     (column,) = table.partition_by
     affected = changes.select(column)
     if affected_keys is not None:
         # Only hashes are shuffled. A collision merely rewrites a partition that didn't need it.
         key = F.xxhash64(*affected_keys.columns).alias("key")
-        matches = table.read().select(key, column).join(affected_keys.select(key).distinct(), "key", "left_semi")
+        matches = table.read(among).select(key, column).join(affected_keys.select(key).distinct(), "key", "left_semi")
         affected = affected.union(matches.select(column))
-    partitions = [str(row[column]) for row in affected.distinct().collect()]
+    partitions = list(map(str, distinct_values(affected, column)))
     if not partitions:
         return
     _staged(table).overwrite(combine(table.read(partitions), changes))
     plan = {"batch_id": batch_id or uuid.uuid4().hex, "partitions": partitions}
     files.write_note(table.spark, f"{_staged(table).path}/_PLAN", json.dumps(plan))
-    _finish_last_merge(table)
+    finish_last_merge(table)
+
+
+def read_merged(table: Table, partitions: Collection[object]) -> DataFrame:
+    """Some partitions of a table that is kept by merges, after finishing a merge that was cut short."""
+    finish_last_merge(table)
+    return table.read(partitions)
+
+
+def distinct_values(rows: DataFrame, value: Column | str) -> list:
+    """The distinct non-null values of a column that names partitions, such as a day."""
+    return [row[0] for row in rows.select(value).distinct().dropna().collect()]
 
 
 def _staged(table: Table) -> Table:
     return Table(table.spark, f"{table.path}/_merge/staged", table.schema)
 
 
-def _finish_last_merge(table: Table) -> str | None:
+def finish_last_merge(table: Table) -> str | None:
     """Swap in the staged rows unless that is done already. Returns the id of the last merged batch."""
     done_note = f"{table.path}/_merge/done"
     done = files.read_note(table.spark, done_note) or None

@@ -32,19 +32,22 @@ class StagingArea:
 
     def write(self, listings: DataFrame, runs: Collection[Run]) -> None:
         """Replace the output of each run by its listings, or by just the header if it has none."""
-        pattern = f"run_date={files.any_of(run.day for run in runs)}/*/{files.DATA_FILES}"
-        old_files = files.matching(self.spark, self.path, pattern)
+        folders = {run: f"{self.path}/run_date={run.day}/run_category={run.category}" for run in runs}
+        old_files = {run: files.one_data_file(self.spark, folder) for run, folder in folders.items()}
         placed = listings.select(
             *schemas.LISTING, F.col("scrape_date").alias("run_date"), folder_name("category").alias("run_category")
         )
         # Files with line breaks inside fields can't be split when read, so a large run gets several.
         self._overwrite_runs(placed.hint("rebalance", *_RUN_COLUMNS), header=True)
 
-        written = {path.rpartition("/")[0] for path in files.matching(self.spark, self.path, pattern) - old_files}
-        empty = [run for run in runs if f"run_date={run.day}/run_category={run.category}" not in written]
-        if empty:
-            folders = F.arrays_zip(F.lit([run.day for run in empty]), F.lit([run.category for run in empty]))
-            outputs = self.spark.range(0, 1, 1, 1).select(F.inline(folders).alias(*_RUN_COLUMNS))
+        def got_no_rows(run: Run) -> bool:
+            if old_files[run]:
+                return files.exists(self.spark, old_files[run])
+            return files.one_data_file(self.spark, folders[run]) is None
+
+        if empty := list(filter(got_no_rows, runs)):
+            named = F.arrays_zip(F.lit([run.day for run in empty]), F.lit([run.category for run in empty]))
+            outputs = self.spark.range(0, 1, 1, 1).select(F.inline(named).alias(*_RUN_COLUMNS))
             self._overwrite_runs(outputs.withColumns({name: F.lit(name) for name in schemas.LISTING}), header=False)
 
     def runs(self) -> list[Run]:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sokolens import schemas
+from sokolens.session import run_together
 from sokolens.sources import files
 
 
@@ -60,6 +62,11 @@ class Table:
         """Replace the partitions that `rows` fall into and leave the others untouched."""
         self._write(rows, "dynamic")
 
+    def partitions(self) -> list[str]:
+        """The stored values of the first partition column, in order."""
+        folders = files.matching(self.spark, self.path, f"{self.partition_by[0]}=*")
+        return sorted(folder.partition("=")[2] for folder in folders)
+
     def partitions_where(self, column: str, values: Collection[object]) -> list[dict[str, str]]:
         """The stored partitions whose `column` is among `values`, as column name to value."""
         folders = files.matching(self.spark, self.path, self._folder_pattern(column, values))
@@ -68,15 +75,18 @@ class Table:
     def replace_where(self, column: str, values: Collection[object], rows: DataFrame) -> None:
         """Write `rows` in place of all that the partitions whose `column` is among `values` hold.
 
-        A dynamic overwrite passes over partitions that get no rows. Those are the ones whose old
-        files are still there afterwards, and each of them is overwritten with no rows.
+        A dynamic overwrite passes over partitions that get no rows. One old file of each partition
+        shows which those are, and they are then overwritten with no rows, side by side.
         """
-        pattern = f"{self._folder_pattern(column, values)}/{files.DATA_FILES}"
-        old_files = files.matching(self.spark, self.path, pattern)
+        folders = files.matching(self.spark, self.path, self._folder_pattern(column, values))
+        probes = [files.one_data_file(self.spark, f"{self.path}/{folder}") for folder in folders]
         self.overwrite_partitions(rows)
-        survivors = old_files and old_files & files.matching(self.spark, self.path, pattern)
-        for folder in sorted({path.rpartition("/")[0] for path in survivors}):
-            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+        def empty(folder: str) -> None:
+            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+
+        passed_over = [probe.rpartition("/")[0] for probe in probes if probe and files.exists(self.spark, probe)]
+        run_together(self.spark, (partial(empty, folder) for folder in passed_over))
 
     def _folder_pattern(self, column: str, values: Collection[object]) -> str:
         return "/".join(f"{name}={files.any_of(values) if name == column else '*'}" for name in self.partition_by)

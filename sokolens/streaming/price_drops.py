@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sokolens import schemas
 from sokolens.analytics.lifecycle import price_drops
+from sokolens.functions.prices import has_real_price
 from sokolens.functions.times import week_start
 from sokolens.operators.staging import clean_listings
-from sokolens.sources.merge import merge_into
+from sokolens.sources.merge import distinct_values, merge_into
 from sokolens.sources.tables import Table
+from sokolens.sources.url_index import UrlIndex
 from sokolens.sources.warehouse import Warehouse
 from sokolens.streaming.batches import start_batches
 from sokolens.streaming.facts import keep_preferred
 
 _SIGHTING = {name: kind for name, kind in schemas.LISTING.items() if name != "description_snippet"}
 
+# What the index keeps of a URL: the days on which it had a real price, and the price on the last of them.
+_PRICED = {"days": "array<date>", "last_price_kes": "double"}
+
 _ALERT = {
     "listing_url": "string",
     "scrape_date": "date",
@@ -33,24 +41,54 @@ def _alerts(warehouse: Warehouse) -> Table:
     return warehouse.table("live/price_drops", _ALERT, "week")
 
 
+def _prices_in_scope(sightings: Table, scope: DataFrame, batch_days: list[date]) -> DataFrame:
+    """Each URL's real prices from its day `since` on, and the one before them.
+
+    For a URL whose rows come in order, that one is in the index. Stored days beyond the batch's own are
+    read only for late rows, and only those that the index names.
+    """
+    is_late = F.coalesce(F.size("later") > 0, F.lit(False))
+    previous_day = F.array_max("earlier")
+    named_days = distinct_values(scope.where(is_late), F.explode(F.array_append("later", previous_day)))
+    starts = scope.select("listing_url", F.least("since", F.when(is_late, previous_day)).alias("start"))
+    stored = sightings.read({*batch_days, *named_days}).where(has_real_price()).join(starts, "listing_url")
+    indexed = scope.where(~is_late & previous_day.isNotNull())
+    return (
+        stored.where("scrape_date >= start")
+        .select("listing_url", "scrape_date", "price_kes", "category")
+        .union(indexed.select("listing_url", previous_day, "last_price_kes", F.lit(None)))
+    )
+
+
 def update_price_drops(raw: DataFrame, warehouse: Warehouse, batch_id: str | None = None) -> None:
-    """Record the sightings in `raw`, then work out the alerts of their URLs afresh.
+    """Record the sightings in `raw`, then work out each URL's alerts afresh from its earliest new day on.
 
     A late or better row can so add, change or withdraw an alert, also on a later day.
     """
     sightings = warehouse.table("state/price_sightings", _SIGHTING, "scrape_date")
+    index = UrlIndex.named(warehouse, "priced_days", _PRICED)
     arriving = clean_listings(raw.select(*_SIGHTING))
     merge_into(sightings, arriving, keep_preferred, batch_id=batch_id)
 
-    urls = warehouse.hold("sighted_urls", arriving.select("listing_url").distinct())
-    alerts = price_drops(sightings.read().join(urls, "listing_url", "left_semi"))
-    merge_into(
-        _alerts(warehouse),
-        warehouse.hold("fresh_alerts", alerts.withColumn("week", week_start("scrape_date"))),
-        lambda stored, fresh: stored.join(urls, "listing_url", "left_anti").unionByName(fresh),
-        affected_keys=urls,
-        batch_id=batch_id,
+    known = index.look_up(arriving.groupBy("listing_url").agg(F.min("scrape_date").alias("since")))
+    days = {"earlier": "filter(days, day -> day < since)", "later": "filter(days, day -> day >= since)"}
+    scope = warehouse.hold("price_scope", known.withColumns({name: F.expr(some) for name, some in days.items()}))
+    prices = warehouse.hold("prices", _prices_in_scope(sightings, scope, distinct_values(arriving, "scrape_date")))
+
+    def replace_alerts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        dated = stored.join(scope.select("listing_url", "since"), "listing_url", "left")
+        return dated.where("since IS NULL OR scrape_date < since").drop("since").unionByName(fresh)
+
+    alerts = price_drops(prices).withColumn("week", week_start("scrape_date"))
+    weeks = distinct_values(scope, F.explode(F.transform("later", week_start)))
+    merge_into(_alerts(warehouse), alerts, replace_alerts, scope.select("listing_url"), batch_id, among=weeks)
+
+    recent = prices.groupBy("listing_url").agg(
+        F.collect_list("scrape_date").alias("recent"), F.max_by("price_kes", "scrape_date").alias("last_price_kes")
     )
+    entries = scope.select("listing_url", "earlier").join(recent, "listing_url", "left")
+    all_days = "sort_array(array_union(nvl(earlier, array()), nvl(recent, array()))) AS days"
+    index.put(entries.selectExpr("listing_url", all_days, "last_price_kes"), batch_id)
 
 
 def start_price_drops(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sokolens.functions.text import is_filled
 from sokolens.functions.times import week_start
-from sokolens.sources.merge import merge_into
+from sokolens.sources.merge import finish_last_merge, merge_into
 from sokolens.sources.tables import Table
 from sokolens.sources.warehouse import Warehouse
 from sokolens.streaming.batches import start_batches
@@ -52,7 +52,10 @@ def _join_up(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 
 
 def update_sessions(raw: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
-    """Add raw rows as one-day sessions and join them up. `batch_id` keeps a replay from counting twice."""
+    """Add raw rows as one-day sessions and join them up. `batch_id` keeps a replay from counting twice.
+
+    Sessions that ended well before the batch's first day can't be joined, so their weeks aren't read.
+    """
     seen = raw.where(is_filled("listing_url"))
     day = F.col("scrape_date")
     arriving = (
@@ -61,7 +64,12 @@ def update_sessions(raw: DataFrame, warehouse: Warehouse, batch_id: str) -> None
         .withColumns({"first_seen": day, "last_seen": day, "days": F.array(day), "last_week": week_start(day)})
         .select(*_SESSION)
     )
-    merge_into(_sessions(warehouse), arriving, _join_up, seen.select("listing_url"), batch_id)
+    first_week = seen.agg(week_start(F.min(day) - MAX_GAP_DAYS)).first()[0]
+    if first_week is not None:
+        table = _sessions(warehouse)
+        finish_last_merge(table)
+        weeks = [week for week in table.partitions() if week >= str(first_week)]
+        merge_into(table, arriving, _join_up, seen.select("listing_url"), batch_id, among=weeks)
 
 
 def start_sessions(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
