@@ -42,7 +42,8 @@ def crawl_coverage(manifest: DataFrame, captures: DataFrame) -> DataFrame:
 
     Captures are reduced to a few numbers as they are scanned, so no page text is shuffled.
     """
-    measured = with_payload(crawl.rate_captures(captures)).withColumn("adverts", F.array_size(advert_slots("payload")))
+    usable = crawl.usable_captures(captures)
+    measured = with_payload(usable).withColumn("adverts", F.array_size(advert_slots("payload")))
     pages = crawl.best_per_page(measured).withColumnRenamed("scrape_date", "run_date")
     preference = F.col("preference")
     return (

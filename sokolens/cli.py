@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sokolens import rules, schemas
 from sokolens.plans import build, crawl, current, daily, load, publish, scoring
-from sokolens.plans.quality import ChecksFailed, quarantine_rejects, run_checks
+from sokolens.plans.quality import ChecksFailed, check_staging, quarantine_rejects, run_checks
 from sokolens.queries.catalog import QUERIES
 from sokolens.session import create_session
-from sokolens.sources.inputs import Inputs, read_delivered_files
+from sokolens.sources.csv_files import read_csv_files, read_delivered_files
+from sokolens.sources.inputs import Inputs
 from sokolens.sources.warehouse import Warehouse
 from sokolens.streaming import capture_health, facts, loads, price_drops, refresh, sessions
 from sokolens.streaming.batches import read_landing
@@ -31,7 +32,12 @@ STREAMS = {
     "capture-health": (schemas.PAGE_CAPTURE, capture_health.start_capture_health),
 }
 
-MODELS = {"price": scoring.score_prices, "condition": scoring.score_conditions, "category": scoring.score_categories}
+MODELS = {
+    "price": scoring.score_prices,
+    "condition": scoring.score_conditions,
+    "category": scoring.score_categories,
+    "sell-through": scoring.score_sell_through,
+}
 
 ARGUMENTS = {
     "--input": {"default": ".", "help": "folder of input tables, each called <table>.parquet (default: .)"},
@@ -46,6 +52,8 @@ ARGUMENTS = {
     "--interval": {"help": "keep running, with a batch this often, such as '10 minutes'"},
     "--max-files": {"type": int, "help": "the most files per batch"},
     "--output": {"help": "write the result to this new Parquet dataset instead of showing its first rows"},
+    "--force": {"action": "store_true", "help": "export even if a data check fails"},
+    "folder": {"help": "folder of CSV files, in any mix of layouts"},
     "model": {"choices": MODELS},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -103,17 +111,33 @@ class Commands:
         """Load delivered CSV files into the raw table."""
         load.load_deliveries(self.delivered_files, self.warehouse, self.history)
 
+    def import_csv(self) -> None:
+        """Store the typed records of CSV files in any layout, and report the files that lack a column."""
+        load.import_records(read_csv_files(self.spark, self.args.folder), self.warehouse)
+
     def build(self) -> None:
         """Rebuild the fact table and the marts from the raw table."""
         build.build_models(self._raw_listings(self.args.raw or self.warehouse.raw.path), self.warehouse)
 
     def check(self) -> None:
-        """Run the data checks on the stored models."""
-        run_checks(build.stored_models(self.warehouse), self.warehouse).raise_for_failures()
+        """Run the data checks on the stored models, and on the staging view of all rows loaded so far."""
+        raw = self.warehouse.raw
+        staged = build.define_staging_view(raw.read()) if raw.is_ready() else None
+        run_checks(build.stored_models(self.warehouse), self.warehouse, staged).raise_for_failures()
+
+    def check_load(self) -> None:
+        """Check the staging view after a load, and list the snapshots whose facts are out of date."""
+        report, snapshots = check_staging(self.warehouse)
+        self._deliver(snapshots)
+        report.raise_for_failures()
 
     def export(self) -> None:
-        """Copy the fact table and the marts for the report pages."""
-        publish.export_models(build.stored_models(self.warehouse), self.warehouse)
+        """Copy the fact table and the marts for the report pages, if they pass the data checks."""
+        models = build.stored_models(self.warehouse)
+        # Stored results may be those of an earlier build, so what is about to be exported is checked afresh.
+        if not self.args.force:
+            run_checks(models, self.warehouse).raise_for_failures()
+        publish.export_models(models, self.warehouse)
 
     def publish(self) -> None:
         """Compute the report datasets from the last export."""
@@ -161,9 +185,11 @@ COMMANDS = {
     Commands.scrape: ("--input", "--warehouse", *_CRAWL_SCOPE),
     Commands.load_staging: ("--warehouse", "--history", "--day"),
     Commands.load: ("--input", "--warehouse", "--history", "--csv"),
+    Commands.import_csv: ("folder", "--warehouse"),
     Commands.build: ("--warehouse", "--raw"),
     Commands.check: ("--warehouse",),
-    Commands.export: ("--warehouse",),
+    Commands.check_load: ("--warehouse", "--output"),
+    Commands.export: ("--warehouse", "--force"),
     Commands.publish: ("--warehouse",),
     Commands.current: ("--warehouse", "--day"),
     Commands.quarantine: ("--warehouse", "--output"),

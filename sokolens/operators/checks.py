@@ -107,6 +107,13 @@ def _value_checks(model: DataFrame, expected: Expectations) -> DataFrame:
     )
 
 
+def failed_check_count(expected: Expectations, applies: Column) -> Column:
+    """Aggregate: how many of the not-null and accepted-values checks fail on the rows to which they apply."""
+    faults = [*map(F.isnull, expected.not_null)]
+    faults += [_offending(name, values).isNotNull() for name, values in expected.accepted_values.items()]
+    return reduce(operator.add, (F.bool_or(applies & fault).cast("bigint") for fault in faults))
+
+
 def check_models(
     models: Mapping[str, DataFrame], expectations: Mapping[str, Expectations] = MODEL_EXPECTATIONS
 ) -> DataFrame:

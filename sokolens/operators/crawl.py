@@ -12,7 +12,7 @@ from sokolens.operators.skew import first_per_key
 PAGE = ("scrape_date", "category", "page_num")
 
 # How good a capture is. Lower is better.
-PLAIN_WITH_ADVERTS, RENDERED_WITH_ADVERTS, PLAIN_WITHOUT_ADVERTS, RENDERED_WITHOUT_ADVERTS = 1, 2, 3, 4
+PLAIN_WITH_ADVERTS, RENDERED_WITH_ADVERTS, PLAIN_WITHOUT_ADVERTS, RENDERED_WITHOUT_ADVERTS, UNUSABLE = 1, 2, 3, 4, 5
 
 
 def page_manifest(requests: DataFrame, registry: DataFrame) -> DataFrame:
@@ -39,15 +39,20 @@ def shows_adverts() -> Column:
 
 
 def rate_captures(captures: DataFrame) -> DataFrame:
-    """The captures that can stand for their page, with its `scrape_date` and their `preference`."""
+    """Add each capture's `scrape_date` and its `preference`, which is `UNUSABLE` if it can't stand for its page."""
     plain = is_plain_fetch()
     preference = (
         F.when(shows_adverts(), F.when(plain, PLAIN_WITH_ADVERTS).otherwise(RENDERED_WITH_ADVERTS))
         .when(plain & (F.col("html") != ""), PLAIN_WITHOUT_ADVERTS)
         .when(~plain & F.col("html").isNotNull(), RENDERED_WITHOUT_ADVERTS)
+        .otherwise(UNUSABLE)
     )
-    rated = captures.withColumns({"scrape_date": utc_day("fetched_at"), "preference": preference})
-    return rated.where("preference IS NOT NULL")
+    return captures.withColumns({"scrape_date": utc_day("fetched_at"), "preference": preference})
+
+
+def usable_captures(captures: DataFrame) -> DataFrame:
+    """The rated captures that can stand for their page."""
+    return rate_captures(captures).where(F.col("preference") != UNUSABLE)
 
 
 def best_per_page(rated: DataFrame) -> DataFrame:
@@ -57,5 +62,5 @@ def best_per_page(rated: DataFrame) -> DataFrame:
 
 def select_captures(captures: DataFrame) -> DataFrame:
     """Which capture stands for each page."""
-    chosen = best_per_page(rate_captures(captures))
+    chosen = best_per_page(usable_captures(captures))
     return chosen.select(*PAGE, "capture_id", "fetch_method", "preference")

@@ -2,6 +2,9 @@
 
 A delivery is all the files of one attempt at one day's crawl of one category. It is loaded whole or
 not at all.
+
+Files are parsed once, into *entries*: one row for each file, and one typed row for each titled record.
+A file's row has `is_file`, and says whether the file is `missing` and which columns it is `lacking`.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sokolens import schemas
+from sokolens.functions.csv_layout import FIELD, layout, raw_fields
 from sokolens.functions.numbers import to_number, total
 from sokolens.functions.times import to_day
 
@@ -18,10 +22,10 @@ DELIVERY = (*RUN, "attempt")
 
 LOADED, SUPERSEDED, REFUSED, MISSING = "loaded", "superseded", "refused", "missing"
 
-# A record runs to the first line end that lies outside a quoted field. Surplus fields aren't
-# captured, because the CSV parser fails the task on a line with very many.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD}){{0,{len(schemas.LISTING) - 1}}}+)(?:,{_FIELD})*+(?:\r?\n|\z)"
+# Group 1 is a whole record and group 2 its first ten fields. Only ten are ever handed to the CSV
+# parser, because it fails the task on a line with very many.
+_RECORD = rf"(({FIELD}(?:,{FIELD}){{0,{len(schemas.LISTING) - 1}}}+)(?:,{FIELD})*+)(?:\r?\n|\z)"
+_STANDARD_HEADER = ",".join(schemas.LISTING)
 
 
 def _fields(record: Column) -> Column:
@@ -33,25 +37,40 @@ def _fields(record: Column) -> Column:
     return F.from_csv(F.concat(F.lit(","), record, F.lit(",")), schemas.ddl(layout), schemas.CSV_QUOTING)
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """Replace `csv_text` by one row of ten text fields per record. An empty field is null.
+def _parse_lines(files: DataFrame) -> DataFrame:
+    """Replace `csv_text` by one row per line, with its ten fields and the file's `_layout` if that isn't standard.
 
-    Columns are found by the header's names, or by position if it doesn't name all ten.
+    Every file has a row in which `is_file` is true, for its header or in place of one.
     """
-    names = list(schemas.LISTING)
     carried = [name for name in files.columns if name != "csv_text"]
-    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), "")
-    header = F.split(F.translate(F.regexp_extract("csv_text", r"[^\r\n]+", 0), '"\N{BYTE ORDER MARK}', ""), ",")
-    reordered = (header != F.lit(names)) & (F.sort_array(header) == F.lit(sorted(names)))
-    records = (
-        files.withColumn("_header", F.when(reordered, header))
-        .select(*carried, "_header", F.posexplode(lines).alias("_line", "_record"))
-        .where("_line > 0")
+    header = F.regexp_extract("csv_text", r"[^\r\n]+", 0)
+    described = files.withColumn("_layout", F.when(~header.isin(_STANDARD_HEADER, ""), layout(header)))
+    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), F.expr("nvl2(_layout, 1, 2)")), "")
+
+    def in_standard_order(fields: Column) -> Column:
+        return F.array_join(F.transform("_layout.places", lambda place: F.get(fields, place - 1)), ",", "")
+
+    record = F.nvl2("_layout", F.transform(F.array(raw_fields(F.col("_record"))), in_standard_order)[0], "_record")
+    return (
+        described.select(*carried, "_layout", F.isnull("csv_text").alias("missing"), F.posexplode_outer(lines))
+        .selectExpr(*carried, "_layout", "missing", "nvl(pos, 0) = 0 AS is_file", "if(pos > 0, col, NULL) AS _record")
         # A generator, so that later filters on single fields don't each parse the record again.
-        .select(*carried, "_header", F.inline(F.array(_fields(F.col("_record")))))
+        .select(*carried, "_layout", "missing", "is_file", F.inline_outer(F.array(_fields(record))))
+        .drop("_start", "_end")
     )
-    by_name = F.map_from_arrays("_header", F.array(*names))
-    return records.select(*carried, *(F.nvl2("_header", by_name[name], name).alias(name) for name in names))
+
+
+def read_records(files: DataFrame) -> DataFrame:
+    """Replace `csv_text` by one row of ten text fields per record. An empty field is null.
+
+    Columns are found by the header's names. Further ones are passed over, and an absent one is null.
+    """
+    return _parse_lines(files).where("NOT is_file").drop("_layout", "missing", "is_file")
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    typed = {"price_kes": to_number(F.trim("price_kes")), "scrape_date": to_day(F.trim("scrape_date"))}
+    return records.withColumns(typed).withColumn("valid", F.expr("category IS NOT NULL AND scrape_date IS NOT NULL"))
 
 
 def type_records(records: DataFrame) -> DataFrame:
@@ -59,29 +78,44 @@ def type_records(records: DataFrame) -> DataFrame:
 
     `valid` is false for a record with no category or no readable date, which spoils its delivery.
     """
-    typed = {"price_kes": to_number(F.trim("price_kes")), "scrape_date": to_day(F.trim("scrape_date"))}
-    titled = records.where("title IS NOT NULL").withColumns(typed)
-    return titled.withColumn("valid", F.expr("category IS NOT NULL AND scrape_date IS NOT NULL"))
+    return _typed(records.where("title IS NOT NULL"))
+
+
+def entries_of_lines(lines: DataFrame) -> DataFrame:
+    """Entries from rows with `is_file`, `missing`, `_layout` and ten text fields. An incomplete file has no records."""
+    described = {
+        "lacking": F.expr("nullif(array_join(_layout.lacking, ','), '')"),
+        "ignored_columns": F.concat_ws(",", "_layout.ignored"),
+    }
+    usable = lines.withColumns(described).where("is_file OR (title IS NOT NULL AND lacking IS NULL)")
+    return _typed(usable).drop("_layout")
+
+
+def as_entries(files: DataFrame) -> DataFrame:
+    """The entries of files that are rows with a `csv_text`. Files that were read from disk are entries already."""
+    return entries_of_lines(_parse_lines(files)) if "csv_text" in files.columns else files
 
 
 def judge_deliveries(files: DataFrame) -> DataFrame:
     """One row per delivery with its counts and `status`.
 
-    It is `missing` if none of its files was found and `refused` if a record is invalid. Of a run's
-    other deliveries the latest attempt is `loaded` and the rest are `superseded`.
+    It is `missing` if none of its files was found, and `refused` if a record is invalid or a file lacks
+    a column. Of a run's other deliveries the latest attempt is `loaded` and the rest are `superseded`.
     """
-    per_file = files.selectExpr(*DELIVERY, "1 AS files", "int(csv_text IS NULL) AS missing_files")
-    per_record = type_records(read_records(files)).selectExpr(
-        *DELIVERY, "1 AS records", "int(NOT valid) AS invalid_records"
-    )
-    counted = (
-        per_file.unionByName(per_record, allowMissingColumns=True)
-        .groupBy(*DELIVERY)
-        .agg(*(total(name).alias(name) for name in ("files", "missing_files", "records", "invalid_records")))
-    )
-    fault = F.when(F.expr("missing_files = files"), MISSING).when(F.expr("invalid_records > 0"), REFUSED)
+    counts = {
+        "files": "is_file",
+        "missing_files": "missing",
+        "records": "NOT is_file",
+        "invalid_records": "NOT is_file AND NOT valid",
+        "incomplete_files": "lacking IS NOT NULL",
+    }
+    figures = (F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items())
+    counted = as_entries(files).groupBy(*DELIVERY).agg(*figures)
+    fault = F.when(F.expr("missing_files = files"), MISSING)
+    fault = fault.when(F.expr("invalid_records + incomplete_files > 0"), REFUSED)
     last_usable = F.max(F.when(fault.isNull(), F.col("attempt"))).over(Window.partitionBy(*RUN))
-    return counted.withColumn("status", fault.when(F.col("attempt") == last_usable, LOADED).otherwise(SUPERSEDED))
+    status = fault.when(F.col("attempt") == last_usable, LOADED).otherwise(SUPERSEDED)
+    return counted.withColumn("status", status).select(*schemas.VERDICT)
 
 
 def loaded_deliveries(verdicts: DataFrame) -> DataFrame:
@@ -92,7 +126,7 @@ def loaded_deliveries(verdicts: DataFrame) -> DataFrame:
 def loaded_records(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The listings of the loaded deliveries, with the run that brought them."""
     taken = files.join(loaded_deliveries(verdicts), list(DELIVERY), "left_semi")
-    return type_records(read_records(taken)).select(*RUN, *schemas.LISTING)
+    return as_entries(taken).where("NOT is_file").select(*RUN, *schemas.LISTING)
 
 
 def expected_runs(days: DataFrame, registry: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The three marts. They count listing-days and show prices to the cent.
 
-Each can be computed from the facts or, with the same result, from their digest.
+The two that span all history can also be computed, with the same result, from tallies of the facts.
 """
 
 from __future__ import annotations
@@ -40,14 +40,18 @@ def _make(facts: DataFrame) -> Column:
 
 
 def digest_facts(facts: DataFrame) -> DataFrame:
-    """Tally each day's facts by everything that the marts and the model checks look at.
+    """Count each day's facts by make and by everything that the model checks look at: some dozens of rows a day.
 
-    Ids, titles and URLs keep only whether they are null. The digest grows with the variety of prices
-    and places rather than with the number of adverts.
+    Ids, titles and URLs keep only whether they are null.
     """
-    kept = ["scrape_date", "category", "location", "condition", "price_category", _make(facts).alias("make")]
+    kept = ["scrape_date", "category", "price_category", _make(facts).alias("make")]
     blanked = [F.when(F.isnotnull(name), "").alias(name) for name in ("listing_id", "title", "listing_url")]
-    return tally_prices(facts, [*kept, *blanked])
+    return facts.groupBy(*kept, *blanked).agg(F.count("*").alias("listings"))
+
+
+def tally_markets(facts: DataFrame) -> DataFrame:
+    """Tally facts, or add up tallies, by category, place, make and price. Further days add few new rows."""
+    return tally_prices(facts, ["category", "location", _make(facts).alias("make")]).where("listings != 0")
 
 
 def cars_by_make(facts: DataFrame, top: int = TOP_MAKES) -> DataFrame:

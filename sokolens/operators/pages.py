@@ -9,7 +9,7 @@ from sokolens import rules
 from sokolens.functions.times import utc_day
 from sokolens.operators.adverts import first_sightings, with_listing_columns
 from sokolens.operators.crawl import PAGE, best_per_page, rate_captures
-from sokolens.operators.payloads import decoded_adverts, with_payload
+from sokolens.operators.payloads import advert_slots, decoded_adverts, with_payload
 
 
 def crawl_runs(captures: DataFrame) -> DataFrame:
@@ -19,17 +19,22 @@ def crawl_runs(captures: DataFrame) -> DataFrame:
 
 
 def decode_pages(captures: DataFrame) -> DataFrame:
-    """The best capture of each page with its decoded `adverts`.
+    """The best capture of each page, even a failed one, with its decoded `adverts`.
 
+    `slots` are the places of all adverts in its payload, decodable or not, and null without a payload.
     The markup is cut away before the shuffle, and only the chosen captures are decoded.
     """
     chosen = best_per_page(with_payload(rate_captures(captures)))
-    adverts = decoded_adverts("payload").alias("adverts")
-    return chosen.select(*PAGE, "preference", "fetched_at", "capture_id", adverts)
+    found = advert_slots("payload")["slot"].alias("slots"), decoded_adverts("payload").alias("adverts")
+    return chosen.select(*PAGE, "preference", "fetched_at", "capture_id", *found)
+
+
+def page_adverts(pages: DataFrame) -> DataFrame:
+    """One row per decoded advert, with its page and an `advert_row_id`."""
+    adverts = pages.select(*PAGE, "fetched_at", "capture_id", F.inline_outer("adverts")).where("slot IS NOT NULL")
+    return adverts.withColumn("advert_row_id", F.concat_ws("/", "capture_id", "slot"))
 
 
 def page_listings(pages: DataFrame, origin: str = rules.SITE_ORIGIN) -> DataFrame:
     """The listings of decoded pages, each id once per day and category."""
-    adverts = pages.select("category", "page_num", "fetched_at", "capture_id", F.inline_outer("adverts"))
-    adverts = adverts.withColumn("advert_row_id", F.concat_ws("/", "capture_id", "slot"))
-    return first_sightings(with_listing_columns(adverts, origin)).drop("times_seen")
+    return first_sightings(with_listing_columns(page_adverts(pages), origin)).drop("times_seen")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 
 from sokolens.functions.numbers import total
 from sokolens.operators.checks import stack
-from sokolens.operators.marts import MARTS, digest_facts
+from sokolens.operators.marts import (
+    MARTS,
+    cars_by_make,
+    category_volume,
+    digest_facts,
+    price_by_location,
+    tally_markets,
+)
 from sokolens.operators.staging import build_facts, stage_listings, with_price_tier
 from sokolens.session import run_together
+from sokolens.sources import files
+from sokolens.sources.tables import Table
 from sokolens.sources.warehouse import Warehouse
 
 Models = dict[str, DataFrame]
@@ -21,47 +30,113 @@ Models = dict[str, DataFrame]
 STAGING_VIEW = "stg_listings"
 FACT_TABLE = "fct_listings"
 
+# What a refresh keeps of all history, so that it never has to reread other days.
+_SUMMARIES = {"markets": tally_markets, "digest": digest_facts, "volume": category_volume}
 
-def _build_marts(facts: DataFrame, warehouse: Warehouse) -> Models:
-    def build(name: str) -> DataFrame:
-        return warehouse.mart(name).overwrite(MARTS[name](facts))
+# A note says what matches the facts: nothing, just the marts, or also the summaries in one of two folders.
+# Both lie inside the fact table's folder, so that rebuilding the facts can't leave them stale.
+_DERIVED = "models/fct_listings/_derived"
+_NOTHING, _MARTS_ONLY = "", "marts"
+_OTHER_FOLDER = {"even": "odd", "odd": "even"}
 
-    return dict(zip(MARTS, run_together(warehouse.spark, (partial(build, name) for name in MARTS))))
 
+def _up_to_date(warehouse: Warehouse) -> str:
+    return files.read_note(warehouse.spark, f"{warehouse.root}/{_DERIVED}/up_to_date")
 
-def build_models(raw: DataFrame, warehouse: Warehouse) -> Models:
-    """Rebuild every model in full. The staging view is also registered for SQL as `stg_listings`."""
+
+def _set_up_to_date(warehouse: Warehouse, what: str) -> None:
+    files.write_note(warehouse.spark, f"{warehouse.root}/{_DERIVED}/up_to_date", what)
+
+
+def mark_marts_stale(warehouse: Warehouse) -> None:
+    """Say, before changing the facts, that what was derived from them can no longer be trusted."""
+    _set_up_to_date(warehouse, _NOTHING)
+
+
+def _store(warehouse: Warehouse, table_of: Callable[[str], Table], contents: Models) -> Models:
+    writes = (partial(table_of(name).overwrite, rows) for name, rows in contents.items())
+    return dict(zip(contents, run_together(warehouse.spark, writes)))
+
+
+def _build_marts(facts: DataFrame, warehouse: Warehouse) -> Models:
+    marts = _store(warehouse, warehouse.mart, {name: compute(facts) for name, compute in MARTS.items()})
+    _set_up_to_date(warehouse, _MARTS_ONLY)
+    return marts
+
+
+def define_staging_view(raw: DataFrame) -> DataFrame:
+    """Register the staged rows for SQL as `stg_listings`. Every batch job that loads does so again."""
     staged = stage_listings(raw)
     staged.createOrReplaceTempView(STAGING_VIEW)
+    return staged
+
+
+def build_models(raw: DataFrame, warehouse: Warehouse) -> Models:
+    """Rebuild every model in full."""
+    staged = define_staging_view(raw)
     facts = warehouse.facts.overwrite(with_price_tier(staged))
     return {STAGING_VIEW: staged, FACT_TABLE: facts} | _build_marts(facts, warehouse)
 
 
+def _restage_days(warehouse: Warehouse, days: Collection[date], folder: str) -> Models:
+    """Replace the facts of some days, and return the summaries in `folder` with only that difference applied."""
+    facts = warehouse.facts
+    stored = {name: warehouse.table(f"{_DERIVED}/{folder}/{name}").read() for name in _SUMMARIES}
+    removed = warehouse.hold("removed_tallies", tally_markets(facts.read(days).withColumn("listings", F.lit(-1))))
+    facts.replace_where("scrape_date", days, build_facts(warehouse.raw.read(days)))
+    added, other_days = facts.read(days), ~F.col("scrape_date").isin(list(days))
+    return {
+        "markets": tally_markets(stack([stored["markets"], removed, tally_markets(added)])),
+        "digest": stored["digest"].where(other_days).unionByName(digest_facts(added)).hint("rebalance"),
+        "volume": stored["volume"].where(other_days).unionByName(category_volume(added)).hint("rebalance"),
+    }
+
+
 def refresh_models(warehouse: Warehouse, days: Collection[date]) -> Models:
     """Bring the models up to date after the raw rows of `days` changed, without rereading other days.
 
-    Those days are restaged across all categories, since a URL may appear in two. The marts' medians
-    span all history, so they come from a per-day digest of the facts. The digest also stands in for
-    the facts among the returned models. A warehouse without facts gets a full build.
+    Those days are restaged across all categories, since a URL may appear in two. The marts come from
+    summaries of all history, and a digest stands in for the facts among the returned models. All facts
+    are read only to make the summaries anew: after a full build, or after a refresh that was cut short.
     """
-    facts, digest = warehouse.facts, warehouse.fact_digest
-    if not facts.is_ready():
-        listings = facts.overwrite(build_facts(warehouse.raw.read()))
+    facts, folder = warehouse.facts, _up_to_date(warehouse)
+    mark_marts_stale(warehouse)
+    if facts.is_ready() and folder in _OTHER_FOLDER:
+        summaries = _restage_days(warehouse, days, folder)
     else:
-        facts.replace_where("scrape_date", days, build_facts(warehouse.raw.read(days)))
-        if digest.is_ready():
-            digest.replace_where("scrape_date", days, digest_facts(facts.read(days)))
-            listings = digest.read()
+        if facts.is_ready():
+            facts.replace_where("scrape_date", days, build_facts(warehouse.raw.read(days)))
+            all_facts = facts.read()
         else:
-            listings = digest.overwrite(digest_facts(facts.read()))
-    return {FACT_TABLE: listings} | _build_marts(listings, warehouse)
+            all_facts = facts.overwrite(build_facts(warehouse.raw.read()))
+        summaries = {name: summarise(all_facts) for name, summarise in _SUMMARIES.items()}
+
+    folder = _OTHER_FOLDER.get(folder, "even")
+    summaries = _store(warehouse, lambda name: warehouse.table(f"{_DERIVED}/{folder}/{name}"), summaries)
+    make_days = summaries["digest"].selectExpr("category", "make", "scrape_date", "0 AS listings")
+    marts = {
+        "mart_cars_by_make": cars_by_make(summaries["markets"].unionByName(make_days, allowMissingColumns=True)),
+        "mart_category_volume": summaries["volume"],
+        "mart_price_by_location": price_by_location(summaries["markets"]),
+    }
+    models = {FACT_TABLE: summaries["digest"]} | _store(warehouse, warehouse.mart, marts)
+    _set_up_to_date(warehouse, folder)
+    return models
+
+
+def stored_facts(warehouse: Warehouse) -> DataFrame:
+    """The fact table, which must have been built to its end."""
+    if not warehouse.facts.is_ready():
+        raise FileNotFoundError(f"{warehouse.facts.path} has not been built, or its build was cut short.")
+    return warehouse.facts.read()
 
 
 def stored_models(warehouse: Warehouse) -> Models:
-    """The fact table and the marts as the last build or refresh left them."""
-    if not warehouse.facts.is_ready():
-        raise FileNotFoundError(f"{warehouse.facts.path} has not been built, or its build was cut short.")
-    return {FACT_TABLE: warehouse.facts.read()} | {name: warehouse.mart(name).read() for name in MARTS}
+    """The fact table and the marts. Marts that the facts have outrun, as under a stream of facts, are built first."""
+    facts = stored_facts(warehouse)
+    if _up_to_date(warehouse) == _NOTHING:
+        return {FACT_TABLE: facts} | _build_marts(facts, warehouse)
+    return {FACT_TABLE: facts} | {name: warehouse.mart(name).read() for name in MARTS}
 
 
 def describe_models(models: Models) -> DataFrame:

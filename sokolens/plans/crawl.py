@@ -5,16 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from datetime import date, datetime, time, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sokolens import rules
 from sokolens.functions.times import utc_day
+from sokolens.operators import losses
 from sokolens.operators.crawl import page_manifest, rejected_requests
 from sokolens.operators.deliveries import expected_runs
 from sokolens.operators.pages import crawl_runs, decode_pages, page_listings
-from sokolens.sources.snapshots import Run, list_runs
+from sokolens.session import materialize, release, run_together
+from sokolens.sources.snapshots import Run, list_runs, with_snapshot
+from sokolens.sources.tables import Table
 from sokolens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,6 +32,28 @@ def plan_crawl(requests: DataFrame, registry: DataFrame, warehouse: Warehouse) -
     return page_manifest(requests, registry)
 
 
+def audit_losses(
+    pages: DataFrame, runs: Collection[Run], warehouse: Warehouse, origin: str = rules.SITE_ORIGIN
+) -> DataFrame:
+    """Store the runs' dropped adverts and loss counts, warn of lost pages and empty runs, and count per page.
+
+    `pages` are all decoded pages of the runs. They are read several times, so they should be stored.
+    """
+    snapshots = [run.snapshot for run in runs]
+
+    def store(table: Table, rows: DataFrame) -> DataFrame:
+        table.replace_where("snapshot", snapshots, with_snapshot(rows, *losses.RUN))
+        return table.read(snapshots)
+
+    by_page = losses.page_losses(pages, store(warehouse.dropped_adverts, losses.dropped_adverts(pages, origin)))
+    for run in store(warehouse.scrape_losses, losses.run_losses(by_page)).collect():
+        if lost := run.unfetched_pages + run.pages_without_payload:
+            log.warning("%d of %d pages of %s on %s have no payload", lost, run.pages, run.category, run.scrape_date)
+        if not run.kept_count:
+            log.warning("The crawl of %s on %s has no listings and empties its snapshot", run.category, run.scrape_date)
+    return by_page
+
+
 def scrape_to_staging(
     captures: DataFrame,
     warehouse: Warehouse,
@@ -35,7 +61,7 @@ def scrape_to_staging(
     categories: Collection[str] = (),
     origin: str = rules.SITE_ORIGIN,
 ) -> list[Run]:
-    """Write the listings of each crawled run to its staging output, and return those runs.
+    """Write the listings of each crawled run to its staging output, audit what is lost, and return the runs.
 
     `days` and `categories` narrow the job; the outputs of other runs stay as they are.
     """
@@ -46,7 +72,10 @@ def scrape_to_staging(
     if categories:
         captures = captures.where(F.col("category").isin(*categories))
     runs = list_runs(crawl_runs(captures))
-    warehouse.staging.write(page_listings(decode_pages(captures), origin), runs)
+    pages = materialize(decode_pages(captures))
+    write = partial(warehouse.staging.write, page_listings(pages, origin), runs)
+    run_together(warehouse.spark, (write, partial(audit_losses, pages, runs, warehouse, origin)))
+    release(pages)
     log.info("Wrote %d runs to %s", len(runs), warehouse.staging.path)
     return runs
 

@@ -14,9 +14,9 @@ from sokolens import rules
 from sokolens.functions.numbers import total
 from sokolens.operators import deliveries
 from sokolens.operators.quantiles import listings_per_row
-from sokolens.plans.build import FACT_TABLE, Models, build_models, refresh_models
+from sokolens.plans.build import FACT_TABLE, Models, define_staging_view, refresh_models
 from sokolens.plans.crawl import scrape_to_staging
-from sokolens.plans.load import load_deliveries, replace_snapshots, stamped, start_raw_table
+from sokolens.plans.load import load_deliveries, replace_crawled_snapshots, snapshot_days, start_raw_table
 from sokolens.plans.quality import CheckReport, run_checks
 from sokolens.sources.snapshots import Run
 from sokolens.sources.warehouse import Warehouse
@@ -46,20 +46,19 @@ def run_from_captures(
     """
     start_raw_table(warehouse, history)
     runs = scrape_to_staging(captures, warehouse, days, categories, origin)
-    return apply_crawls(warehouse, runs, warehouse.staging.read(runs))
+    result = apply_crawls(warehouse, runs, warehouse.staging.read(runs))
+    define_staging_view(warehouse.raw.read())
+    return result
 
 
 def apply_crawls(warehouse: Warehouse, runs: Collection[Run], listings: DataFrame) -> RunResult:
     """Make `listings` the snapshots of `runs`, then refresh, check and summarise."""
-    # A snapshot that came from a stale delivery also holds rows of other days.
-    replaced = warehouse.raw.partitions_where("snapshot", [run.snapshot for run in runs])
-    days = {run.day for run in runs} | {date.fromisoformat(folder["scrape_date"]) for folder in replaced}
-    replace_snapshots(warehouse, runs, stamped(listings))
-    sizes = dict(warehouse.raw.read(days).groupBy("snapshot").count().collect())
+    days = {run.day for run in runs} | snapshot_days(warehouse, [run.snapshot for run in runs])
+    sizes = replace_crawled_snapshots(warehouse, runs, listings)
     loaded = dict.fromkeys([*(run.category for run in runs), "total"], 0)
     for run in runs:
-        loaded[run.category] += sizes.get(run.snapshot, 0)
-        loaded["total"] += sizes.get(run.snapshot, 0)
+        loaded[run.category] += sizes[run.snapshot]
+        loaded["total"] += sizes[run.snapshot]
     return _check_and_summarise(refresh_models(warehouse, days), loaded, warehouse)
 
 
@@ -67,16 +66,16 @@ def run_from_deliveries(
     files: DataFrame, registry: DataFrame, warehouse: Warehouse, history: DataFrame | None = None
 ) -> RunResult:
     """Load delivered files, then build, check and summarise. The loaded rows are those of the latest day."""
-    verdicts = load_deliveries(files, warehouse, history)
-    raw = warehouse.raw.read()
-    last_day = F.lit(verdicts.agg(F.max("run_date")).first()[0])
+    load = load_deliveries(files, warehouse, history)
+    verdicts = load.verdicts
+    last_day = verdicts.agg(F.max("run_date")).first()[0]
     counts = deliveries.load_counts(
         expected=deliveries.expected_runs(verdicts.where(F.col("run_date") == last_day), registry),
         loaded=deliveries.loaded_deliveries(verdicts),
-        stored=raw.where(F.col("scrape_date") == last_day),
+        stored=warehouse.raw.read([last_day]),
     )
     loaded = dict(counts.select("category", "loaded_rows").collect())
-    return _check_and_summarise(build_models(raw, warehouse), loaded, warehouse)
+    return _check_and_summarise(refresh_models(warehouse, load.days), loaded, warehouse)
 
 
 def _check_and_summarise(models: Models, loaded: Mapping[str, int], warehouse: Warehouse) -> RunResult:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sokolens import rules
+from sokolens import rules, schemas
 from sokolens.operators import deliveries
-from sokolens.session import materialize, run_together
-from sokolens.sources.snapshots import Run, list_runs, snapshot_name, with_snapshot
+from sokolens.plans.build import define_staging_view
+from sokolens.session import materialize, release, run_together
+from sokolens.sources.snapshots import Run, folder_name, list_runs, snapshot_name, with_snapshot
 from sokolens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,20 +56,63 @@ def replace_snapshots(warehouse: Warehouse, runs: Collection[Run], rows: DataFra
         warehouse.raw.replace_where("snapshot", [run.snapshot for run in runs], rows)
 
 
+def replace_crawled_snapshots(warehouse: Warehouse, runs: Collection[Run], listings: DataFrame) -> dict[str, int]:
+    """Make `listings` all the raw rows of the runs' days and categories, and return each snapshot's size.
+
+    Rows of those days and categories that a stale delivery filed under another run go too.
+    """
+    replace_snapshots(warehouse, runs, stamped(listings))
+    names = [run.snapshot for run in runs]
+    is_replaced = snapshot_name("scrape_date", folder_name("category")).isin(names)
+    sizes = dict(warehouse.raw.read({run.day for run in runs}).where(is_replaced).groupBy("snapshot").count().collect())
+    if others := sorted(sizes.keys() - names):
+        theirs = warehouse.raw.read(snapshot_days(warehouse, others)).where(F.col("snapshot").isin(others))
+        warehouse.raw.replace_where("snapshot", others, theirs.where(~is_replaced))
+    return {name: sizes.get(name, 0) for name in names}
+
+
+def snapshot_days(warehouse: Warehouse, snapshots: Collection[str]) -> set[date]:
+    """The days that these snapshots have rows of. One that came from a stale delivery has other days than its own."""
+    folders = warehouse.raw.partitions_where("snapshot", snapshots)
+    return {date.fromisoformat(folder["scrape_date"]) for folder in folders}
+
+
 def load_staging_area(warehouse: Warehouse, days: Collection[date] = (), history: DataFrame | None = None) -> None:
     """Load the runs in the warehouse's own staging area: all of them, or those of `days`."""
     start_raw_table(warehouse, history)
     runs = [run for run in warehouse.staging.runs() if not days or run.day in days]
-    replace_snapshots(warehouse, runs, stamped(warehouse.staging.read(runs)))
+    replace_crawled_snapshots(warehouse, runs, warehouse.staging.read(runs))
+    define_staging_view(warehouse.raw.read())
+
+
+def _file_columns(files: DataFrame) -> list[str]:
+    return [name for name in (*schemas.STAGING_FILE, "path") if name in files.columns and name != "csv_text"]
 
 
 def report_missing_files(files: DataFrame, warehouse: Warehouse) -> None:
-    """Store and log the staging files that were announced but not found."""
-    missing = warehouse.missing_files.overwrite(files.where("csv_text IS NULL").drop("csv_text")).count()
-    if missing:
+    """Store and log the staging files, or their entries, that were announced but not found."""
+    not_found = files.where("csv_text IS NULL" if "csv_text" in files.columns else "missing")
+    if missing := warehouse.missing_files.overwrite(not_found.select(_file_columns(files))).count():
         log.warning("%d staging files were not found: see %s", missing, warehouse.missing_files.path)
 
 
+def report_refused_files(entries: DataFrame, warehouse: Warehouse) -> None:
+    """Store and log the files that can't be loaded, with the columns that they are `lacking`."""
+    incomplete = entries.where("lacking IS NOT NULL").select(*_file_columns(entries), "lacking")
+    if refused := warehouse.refused_files.overwrite(incomplete).count():
+        log.warning("%d files lack a listing column: see %s", refused, warehouse.refused_files.path)
+
+
+def import_records(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the typed records of CSV files in any layout, outside the snapshots, and report the files refused."""
+    entries = materialize(deliveries.as_entries(files))
+    report_refused_files(entries, warehouse)
+    records = entries.where("NOT is_file").select("file_id", *schemas.LISTING, "valid", "ignored_columns")
+    stored = warehouse.imported_records.overwrite(records)
+    release(entries)
+    return stored
+
+
 def record_verdicts(verdicts: DataFrame, warehouse: Warehouse) -> None:
     """Store what became of each delivery, and log how many were missing or refused."""
     warehouse.deliveries.overwrite_partitions(with_snapshot(verdicts))
@@ -76,16 +121,32 @@ def record_verdicts(verdicts: DataFrame, warehouse: Warehouse) -> None:
     log.log(level, "Deliveries by status: %s; see %s", counts, warehouse.deliveries.path)
 
 
-def load_deliveries(files: DataFrame, warehouse: Warehouse, history: DataFrame | None = None) -> DataFrame:
-    """Replace each run's snapshot by its latest usable delivery, and return every delivery's verdict.
+@dataclass(frozen=True)
+class Load:
+    """What a load did: every delivery's verdict, and the days whose raw rows may have changed."""
+
+    verdicts: DataFrame
+    days: set[date]
+
+
+def load_deliveries(files: DataFrame, warehouse: Warehouse, history: DataFrame | None = None) -> Load:
+    """Replace each run's snapshot by its latest usable delivery. The files are parsed once.
 
     All deliveries are judged before any is loaded. A missing or refused one leaves its snapshot
     alone, while one with only headers empties it.
     """
-    start_raw_table(warehouse, history)
-    verdicts = materialize(deliveries.judge_deliveries(files))
-    records = deliveries.loaded_records(files, verdicts)
-    replace_snapshots(warehouse, list_runs(deliveries.loaded_deliveries(verdicts)), stamped(with_snapshot(records)))
-    audits = partial(record_verdicts, verdicts, warehouse), partial(report_missing_files, files, warehouse)
-    run_together(warehouse.spark, audits)
-    return verdicts
+    first_steps = partial(materialize, deliveries.as_entries(files)), partial(start_raw_table, warehouse, history)
+    entries, _ = run_together(warehouse.spark, first_steps)
+    verdicts = materialize(deliveries.judge_deliveries(entries))
+    runs = list_runs(deliveries.loaded_deliveries(verdicts))
+    snapshots = [run.snapshot for run in runs]
+    days = {run.day for run in runs} | snapshot_days(warehouse, snapshots)
+
+    def replace() -> None:
+        replace_snapshots(warehouse, runs, stamped(with_snapshot(deliveries.loaded_records(entries, verdicts))))
+        define_staging_view(warehouse.raw.read())
+
+    reports = (partial(report, entries, warehouse) for report in (report_missing_files, report_refused_files))
+    run_together(warehouse.spark, (replace, partial(record_verdicts, verdicts, warehouse), *reports))
+    release(entries)
+    return Load(verdicts, days | snapshot_days(warehouse, snapshots))

@@ -8,9 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sokolens.operators.checks import check_models
+from sokolens import schemas
+from sokolens.operators.checks import MODEL_EXPECTATIONS, check_models, failed_check_count
 from sokolens.operators.staging import with_staging_outcome
-from sokolens.plans.build import FACT_TABLE, STAGING_VIEW, Models
+from sokolens.plans.build import FACT_TABLE, STAGING_VIEW, Models, define_staging_view, stored_facts
+from sokolens.session import materialize
+from sokolens.sources.tables import Table
 from sokolens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,14 +41,8 @@ def _describe(check: Row) -> str:
     return f"{check.check_name} on {check.model}.{check.column_name} has {check.failures} failures"
 
 
-def run_checks(models: Models, warehouse: Warehouse) -> CheckReport:
-    """Run all checks, store their results and log those that fail.
-
-    The fact table holds exactly the staging view's rows, so the view is checked there. Evaluating it
-    again would shuffle the whole raw table for the same answer.
-    """
-    checked = check_models(models | {STAGING_VIEW: models[FACT_TABLE]})
-    results = warehouse.check_results.overwrite(checked.repartition(1))
+def _report(checked: DataFrame, table: Table) -> CheckReport:
+    results = table.overwrite(checked.repartition(1))
     rows = results.collect()
     report = CheckReport(results, [row for row in rows if row.passed], [row for row in rows if not row.passed])
     for check in report.failed:
@@ -53,6 +50,46 @@ def run_checks(models: Models, warehouse: Warehouse) -> CheckReport:
     return report
 
 
+def run_checks(models: Models, warehouse: Warehouse, staged: DataFrame | None = None) -> CheckReport:
+    """Run all checks, store their results and log those that fail.
+
+    Right after a build the fact table holds exactly the staging view's rows, so the view is checked
+    there, which saves shuffling the raw table again. If rows may have been loaded since, pass it as `staged`.
+    """
+    view = models[FACT_TABLE] if staged is None else staged
+    return _report(check_models(models | {STAGING_VIEW: view}), warehouse.check_results)
+
+
+def _fingerprinted(listings: DataFrame) -> DataFrame:
+    """The columns that staging checks look at, and a digest of all ten in which null differs from empty text."""
+    values = F.struct(*schemas.LISTING).withField("price_kes", F.col("price_kes") + 0.0)
+    return listings.select(*MODEL_EXPECTATIONS[STAGING_VIEW].not_null, F.md5(F.to_json(values)).alias("fingerprint"))
+
+
+def check_staging(warehouse: Warehouse) -> tuple[CheckReport, DataFrame]:
+    """Check the staging view over the raw table as it is now, and compare it with the stored facts.
+
+    Returns the six checks, which are also stored, and one row per day and category that says how far
+    its facts are out of date. No model is changed.
+    """
+    expected = MODEL_EXPECTATIONS[STAGING_VIEW]
+    staged = materialize(_fingerprinted(define_staging_view(warehouse.raw.read())))
+    report = _report(check_models({STAGING_VIEW: staged}, {STAGING_VIEW: expected}), warehouse.staging_checks)
+
+    key = ["scrape_date", "category", "listing_url"]
+    built = _fingerprinted(stored_facts(warehouse)).select(*key, F.col("fingerprint").alias("built"))
+    snapshots = staged.join(built, key, "full").groupBy("scrape_date", "category")
+    return report, snapshots.agg(
+        F.count("fingerprint").alias("staged_rows"),
+        F.count("built").alias("fact_rows"),
+        F.expr("count_if(built IS NULL) AS unbuilt_rows"),
+        F.expr("count_if(fingerprint IS NULL) AS orphan_rows"),
+        F.expr("count_if(fingerprint != built) AS changed_rows"),
+        F.expr("bool_or(NOT fingerprint <=> built) AS stale"),
+        failed_check_count(expected, F.isnotnull("fingerprint")).alias("failed_checks"),
+    )
+
+
 def quarantine_rejects(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store every raw row that staging drops, with the reason, and count each day's rows by outcome.
 

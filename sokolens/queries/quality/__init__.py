@@ -9,7 +9,8 @@ from sokolens import rules, schemas
 from sokolens.operators import checks, marts
 from sokolens.operators.staging import LISTING_DAY
 from sokolens.plans.build import build_models
-from sokolens.plans.quality import quarantine_rejects, run_checks
+from sokolens.plans.load import load_deliveries
+from sokolens.plans.quality import check_staging, quarantine_rejects, run_checks
 from sokolens.queries.listings import slim_facts
 from sokolens.sources.inputs import Inputs
 from sokolens.sources.warehouse import Warehouse
@@ -21,6 +22,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(build_models(inputs.raw_listings(), warehouse), warehouse).results
 
 
+def check_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each snapshot's facts are out of date after a load without a rebuild, and its failed staging checks."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    build_models(inputs.raw_listings(), warehouse)
+    load_deliveries(inputs.staging_files(), warehouse, history=inputs.raw_listings())
+    return check_staging(warehouse)[1]
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each listing column of the raw table, before cleaning hides them."""
     return checks.check_not_null(Inputs(spark, data_dir).raw_listings(), schemas.LISTING)

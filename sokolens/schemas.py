@@ -23,11 +23,6 @@ RAW_LISTING = LISTING | {"loaded_at": "timestamp"}
 
 FACT = LISTING | {"price_category": "string"}
 
-FACT_DIGEST = {name: FACT[name] for name in FACT if name not in ("description_snippet", "scraped_at")} | {
-    "make": "string",
-    "listings": "bigint",
-}
-
 PAGE_CAPTURE = {
     "capture_id": "bigint",
     "category": "string",
@@ -85,6 +80,28 @@ VERDICT = {
     "status": "string",
 }
 
+DROPPED_ADVERT = {
+    "scrape_date": "date",
+    "category": "string",
+    "page_num": "int",
+    "capture_id": "bigint",
+    "slot": "int",
+    "reason": "string",
+}
+
+RUN_LOSSES = {
+    "scrape_date": "date",
+    "category": "string",
+    "pages": "bigint",
+    "unfetched_pages": "bigint",
+    "pages_without_payload": "bigint",
+    "found_count": "bigint",
+    "undecodable_count": "bigint",
+    "untitled_count": "bigint",
+    "repeated_count": "bigint",
+    "kept_count": "bigint",
+}
+
 CATEGORY = {"category": "string", "base_url": "string"}
 
 # Standard CSV quoting, in which a quote is doubled and no other character is special. By default

@@ -42,20 +42,3 @@ class Inputs:
     def raw_listings(self) -> DataFrame:
         """The history of daily snapshots, as loaded."""
         return self._read("raw_listings", schemas.RAW_LISTING)
-
-
-def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV files as rows of `staging_files`, from `run_date=<day>/run_category=<category>/*.csv`.
-
-    The folders may all have a further level, `attempt=<number>`. Each file becomes one row, so a
-    large crawl should be delivered as many files.
-    """
-    files = spark.read.options(wholetext=True, pathGlobFilter="*.csv").format("text").load(folder)
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "date(run_date) AS run_date",
-        "string(run_category) AS run_category",
-        "int(attempt) AS attempt" if "attempt" in files.columns else "1 AS attempt",
-        "value AS csv_text",
-        "_metadata.file_modification_time AS landed_at",
-    )

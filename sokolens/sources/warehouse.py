@@ -23,9 +23,12 @@ class Warehouse:
         self.staging = StagingArea(spark, f"{self.root}/staging")
         self.raw = self.table("raw/listings", schemas.RAW_LISTING | {"snapshot": "string"}, "scrape_date", "snapshot")
         self.facts = self.table("models/fct_listings", schemas.FACT, "scrape_date")
-        # Inside the fact table's folder, so that a full rebuild of the facts can't leave a stale digest.
-        self.fact_digest = self.table("models/fct_listings/_derived/digest", schemas.FACT_DIGEST, "scrape_date")
-        self.deliveries = self.table("audit/deliveries", schemas.VERDICT | {"snapshot": "string"}, "snapshot")
+        self.deliveries = self.run_table("audit/deliveries", schemas.VERDICT)
+        self.scrape_losses = self.run_table("audit/scrape_losses", schemas.RUN_LOSSES)
+        self.dropped_adverts = self.run_table("audit/dropped_adverts", schemas.DROPPED_ADVERT)
+        self.imported_records = self.table("raw/imported_records")
+        self.refused_files = self.table("audit/refused_files")
+        self.staging_checks = self.table("audit/staging_checks")
         self.missing_files = self.table("audit/missing_files")
         self.rejected_requests = self.table("audit/rejected_requests")
         self.quarantine = self.table("audit/quarantine")
@@ -41,6 +44,10 @@ class Warehouse:
         """The table at a path below the root."""
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
 
+    def run_table(self, name: str, schema: schemas.Schema) -> Table:
+        """A table with one partition per run, whose rows also have that run's name as `snapshot`."""
+        return self.table(name, {**schema, "snapshot": "string"}, "snapshot")
+
     def hold(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute a micro-batch's intermediate rows once. The next batch reuses the folder, so none pile up."""
         return self.table(f"work/{name}").overwrite(rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sokolens.operators.staging import best_per_listing_day, clean_listings, with_price_tier
+from sokolens.plans.build import mark_marts_stale
 from sokolens.sources.merge import merge_into
 from sokolens.sources.warehouse import Warehouse
 from sokolens.streaming.batches import start_batches
@@ -17,8 +18,13 @@ def keep_preferred(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 
 
 def upsert_facts(raw: DataFrame, warehouse: Warehouse, batch_id: str | None = None) -> None:
-    """Merge raw rows into the fact table, rewriting only the days that they belong to."""
+    """Merge raw rows into the fact table, rewriting only the days that they belong to.
+
+    The marts are built from the facts when they are next checked or exported.
+    """
+    mark_marts_stale(warehouse)
     merge_into(warehouse.facts, with_price_tier(clean_listings(raw)), keep_preferred, batch_id=batch_id)
+    warehouse.facts.mark_ready()
 
 
 def start_fact_upserts(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

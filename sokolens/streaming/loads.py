@@ -12,8 +12,11 @@ from sokolens import schemas
 from sokolens.operators import deliveries
 from sokolens.operators.skew import first_per_key
 from sokolens.plans import load
+from sokolens.session import run_together
+from sokolens.sources.files import read_note, write_note
 from sokolens.sources.merge import merge_into
 from sokolens.sources.snapshots import Run, list_runs, with_snapshot
+from sokolens.sources.tables import Table
 from sokolens.sources.warehouse import Warehouse
 from sokolens.streaming.batches import start_batches
 
@@ -22,43 +25,59 @@ def _each_file_once(stored: DataFrame, landed: DataFrame) -> DataFrame:
     return first_per_key(stored.unionByName(landed), ["file_id"], [F.desc("landed_at")])
 
 
-def _original_rows(history: DataFrame, runs: list[Run]) -> DataFrame:
-    days = history.where(F.col("scrape_date").isin([run.day for run in runs]))
-    filed = with_snapshot(days, "scrape_date", "category")
-    return filed.where(F.col("snapshot").isin([run.snapshot for run in runs]))
+def _originals(warehouse: Warehouse) -> Table:
+    return warehouse.run_table("state/original_snapshots", schemas.RAW_LISTING)
 
 
-def load_landed_files(
-    landed: DataFrame, warehouse: Warehouse, batch_id: str | None = None, history: DataFrame | None = None
-) -> None:
+def _keep_originals(warehouse: Warehouse, runs: list[Run], batch_id: str) -> None:
+    """Copy the snapshots that the stream is about to take over, so that it can put them back.
+
+    A note names the batch that made each copy. In a replay of that batch the snapshot may be replaced
+    already, so it isn't copied again.
+    """
+    originals = _originals(warehouse)
+    notes = {run.snapshot: f"{originals.path}/_copied_by/{run.snapshot}" for run in runs}
+    wanted = [snapshot for snapshot, note in notes.items() if read_note(warehouse.spark, note) != batch_id]
+    if wanted:
+        stored = warehouse.raw.read(load.snapshot_days(warehouse, wanted))
+        originals.replace_where("snapshot", wanted, stored.where(F.col("snapshot").isin(wanted)))
+    for snapshot in wanted:
+        write_note(warehouse.spark, notes[snapshot], batch_id)
+
+
+def load_landed_files(landed: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
     """Judge the runs that `landed` touches again, over all their files so far, and apply what changed.
 
     A late file can spoil a delivery that was already loaded. Its run then falls back to an earlier
-    attempt, or to its rows in `history`.
+    attempt, or to the rows that it had before the stream first replaced them.
     """
     landed = with_snapshot(landed)
     touched = [run.snapshot for run in list_runs(landed)]
-    received = warehouse.table("state/received_files", schemas.STAGING_FILE | {"snapshot": "string"}, "snapshot")
+    received = warehouse.run_table("state/received_files", schemas.STAGING_FILE)
     merge_into(received, landed, _each_file_once, batch_id=batch_id)
 
-    files = received.read(touched)
-    verdicts = warehouse.hold("verdicts", deliveries.judge_deliveries(files))
-    loaded = deliveries.loaded_deliveries(verdicts)
-    loaded_before = deliveries.loaded_deliveries(warehouse.deliveries.read(touched))
+    # The stream's own record, since batch loads write to the audit table too.
+    applied = warehouse.run_table("state/applied_verdicts", schemas.VERDICT)
+    entries = warehouse.hold("entries", deliveries.as_entries(received.read(touched)))
+    verdicts = warehouse.hold("verdicts", deliveries.judge_deliveries(entries))
+    loaded, loaded_before = map(deliveries.loaded_deliveries, (verdicts, applied.read(touched)))
     to_load = loaded.join(loaded_before, list(schemas.VERDICT), "left_anti")
-    undone = list_runs(loaded_before.join(loaded, list(deliveries.RUN), "left_anti"))
+    listings = (partial(list_runs, some) for some in (to_load, loaded, loaded_before))
+    changed, held, held_before = run_together(warehouse.spark, listings)
+    undone = sorted(set(held_before) - set(held))
 
-    rows = load.stamped(with_snapshot(deliveries.loaded_records(files, to_load))).drop(*deliveries.RUN)
-    if undone and history is not None:
-        rows = rows.unionByName(_original_rows(history, undone))
-    load.replace_snapshots(warehouse, list_runs(to_load) + undone, rows)
-    # Verdicts go last: until they are stored, a replay sees the same differences and applies them again.
+    _keep_originals(warehouse, sorted(set(held) - set(held_before)), batch_id)
+    rows = load.stamped(with_snapshot(deliveries.loaded_records(entries, to_load))).drop(*deliveries.RUN)
+    restored = _originals(warehouse).read([run.snapshot for run in undone])
+    load.replace_snapshots(warehouse, changed + undone, rows.unionByName(restored))
     load.record_verdicts(verdicts, warehouse)
+    # This goes last: until it is stored, a replay sees the same differences and applies them again.
+    applied.overwrite_partitions(with_snapshot(verdicts))
 
 
 def start_staging_loads(
     files: DataFrame, warehouse: Warehouse, interval: str | None = None, history: DataFrame | None = None
 ) -> StreamingQuery:
-    """Run `load_landed_files` on each batch of a stream of staging files."""
+    """Run `load_landed_files` on each batch of a stream of staging files. `history` starts a new raw table."""
     load.start_raw_table(warehouse, history)
-    return start_batches(files, warehouse, "staging_loads", partial(load_landed_files, history=history), interval)
+    return start_batches(files, warehouse, "staging_loads", load_landed_files, interval)

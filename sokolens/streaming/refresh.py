@@ -12,8 +12,10 @@ from sokolens import rules, schemas
 from sokolens.operators.crawl import best_per_page
 from sokolens.operators.pages import crawl_runs, decode_pages, page_listings
 from sokolens.operators.payloads import DECODED_ADVERTS
+from sokolens.plans.crawl import audit_losses
 from sokolens.plans.daily import apply_crawls
 from sokolens.plans.load import start_raw_table
+from sokolens.session import run_together
 from sokolens.sources.merge import merge_into
 from sokolens.sources.snapshots import list_runs, with_snapshot
 from sokolens.sources.warehouse import Warehouse
@@ -26,6 +28,7 @@ _DECODED_PAGE = {
     "preference": "int",
     "fetched_at": "timestamp",
     "capture_id": "bigint",
+    "slots": "array<int>",
     "adverts": DECODED_ADVERTS.simpleString(),
     "snapshot": "string",
 }
@@ -44,10 +47,12 @@ def refresh_from_captures(
     best_pages = warehouse.table("state/best_pages", _DECODED_PAGE, "snapshot")
     decoded = warehouse.hold("decoded_pages", with_snapshot(decode_pages(captures), "scrape_date", "category"))
     merge_into(best_pages, decoded, lambda stored, new: best_per_page(stored.unionByName(new)), batch_id=batch_id)
-    listings = page_listings(best_pages.read([run.snapshot for run in runs]), origin)
+    pages = best_pages.read([run.snapshot for run in runs])
     # Listings skip the staging CSV here, but are stored as they would come out of it.
     emptied = {name: F.nullif(name, F.lit("")) for name, kind in schemas.LISTING.items() if kind == "string"}
-    apply_crawls(warehouse, runs, with_snapshot(listings, "scrape_date", "category").withColumns(emptied))
+    listings = with_snapshot(page_listings(pages, origin), "scrape_date", "category").withColumns(emptied)
+    steps = partial(apply_crawls, warehouse, runs, listings), partial(audit_losses, pages, runs, warehouse, origin)
+    run_together(warehouse.spark, steps)
 
 
 def start_refresh(

@@ -28,3 +28,16 @@ def files_of(table, folders: str) -> set[Path]:
     found = set(Path(table.path).glob(f"{folders}/*.parquet"))
     assert found
     return found
+
+
+@contextmanager
+def unreadable(paths: set[Path]):
+    """Spoil files with made-up bytes while the block runs, so that a job that reads any of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path in paths:
+        path.write_bytes(b"not to be read")
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

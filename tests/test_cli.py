@@ -6,7 +6,7 @@ import pytest
 from sokolens import schemas
 from sokolens.cli import main
 from sokolens.plans.current import current_listings
-from tests.samples import arrow, capture, csv_text, day, page_of, raw
+from tests.samples import arrow, capture, csv_text, day, page_of, raw, staging_file
 
 
 @pytest.fixture
@@ -42,6 +42,36 @@ def test_a_failed_check_fails_the_command_but_leaves_the_tables_built(inputs, wa
     assert main(["daily", "--input", str(inputs), "--warehouse", warehouse.root]) == 1
     assert main(["check", "--warehouse", warehouse.root]) == 1
     assert warehouse.facts.read().count() == 4
+    assert main(["export", "--warehouse", warehouse.root]) == 1
+    assert not warehouse.export("fct_listings").is_ready()
+    assert main(["export", "--force", "--warehouse", warehouse.root]) == 0
+
+
+def test_checks_after_a_bare_load_see_the_new_rows(inputs, warehouse):
+    delivered = arrow(schemas.STAGING_FILE, [staging_file([raw("boat", 2, category="boats")], 2)])
+    pq.write_table(delivered, inputs / "staging_files.parquet")
+    place, history = ["--warehouse", warehouse.root], str(inputs / "history")
+    assert main(["build", "--raw", history, *place]) == 0
+    assert main(["load", "--input", str(inputs), "--history", history, *place]) == 0
+
+    assert main(["check", *place]) == main(["check-load", *place]) == 1
+    for results in (warehouse.check_results, warehouse.staging_checks):
+        assert [row.model for row in results.read().where("NOT passed").collect()] == ["stg_listings"]
+    assert (warehouse.staging_checks.read().count(), warehouse.facts.read().count()) == (6, 1)
+
+
+def test_a_folder_of_mixed_layouts_is_imported_and_incomplete_files_are_reported(spark, warehouse, tmp_path):
+    columns, folder = list(schemas.LISTING), tmp_path / "mixed"
+    folder.mkdir()
+    layouts = {"backwards": columns[::-1], "wider": [*columns[:3], "seller", *columns[3:]], "short": columns[2:]}
+    for name, layout in layouts.items():
+        (folder / f"{name}.csv").write_bytes(csv_text([raw(name, seller="Someone")], layout).encode())
+
+    assert main(["import-csv", str(folder), "--warehouse", warehouse.root]) == 0
+    records = warehouse.imported_records.read().select("listing_id", "location", "scrape_date", "ignored_columns")
+    assert sorted(records.collect()) == [("backwards", "Nairobi", day(1), ""), ("wider", "Nairobi", day(1), "seller")]
+    (refused,) = warehouse.refused_files.read().collect()
+    assert refused.path.endswith("short.csv") and refused.lacking == "listing_id,title"
 
 
 def test_csv_files_on_disk_are_loaded_like_deliveries(warehouse, tmp_path):
@@ -67,6 +97,12 @@ def test_nothing_is_exported_before_a_build_has_finished(inputs, warehouse):
 def test_a_stream_works_off_its_landing_folder(inputs, warehouse):
     assert main(["stream", "facts", "--landing", str(inputs / "history"), "--warehouse", warehouse.root]) == 0
     assert warehouse.facts.read().first().listing_id == "old"
+    assert main(["check", "--warehouse", warehouse.root]) == 0
+
+    pq.write_table(arrow(schemas.RAW_LISTING, [raw("new", 1)]), inputs / "history" / "more.parquet")
+    assert main(["stream", "facts", "--landing", str(inputs / "history"), "--warehouse", warehouse.root]) == 0
+    assert main(["export", "--warehouse", warehouse.root]) == 0
+    assert warehouse.export("mart_category_volume").read().first().listing_count == 2
 
 
 def test_a_query_writes_its_result(inputs, tmp_path):

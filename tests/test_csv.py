@@ -6,6 +6,7 @@ from random import Random
 
 from sokolens import schemas
 from sokolens.operators.deliveries import judge_deliveries, read_records
+from sokolens.sources.csv_files import read_csv_files
 from sokolens.sources.snapshots import Run
 from tests.compare import assert_same_rows
 from tests.samples import csv_text, day, frame, raw, raw_frame, staging_file
@@ -40,6 +41,28 @@ def test_columns_are_found_by_header_whatever_the_line_ends(spark):
     assert_same_rows(records_of(spark, backwards, unterminated, None, "", csv_text([])), [row.values()] * 2)
 
 
+def test_drifted_layouts_are_read_exactly_from_a_table_and_from_disk(spark, tmp_path):
+    names = list(schemas.LISTING)
+    rows = awkward_rows([*names, "seller"], size=300)
+    shouted = [{name.upper(): value for name, value in row.items()} | {"NOTE": ""} for row in rows]
+    texts = [
+        csv_text(rows),
+        csv_text(rows, [*names[:3], "seller", *names[3:]]),
+        "\N{BYTE ORDER MARK}" + csv_text(shouted, ["SELLER", *map(str.upper, reversed(names)), "NOTE"]),
+    ]
+    expected = [[row[name] or None for name in names] for row in rows] * len(texts)
+    assert_same_rows(records_of(spark, *texts), expected)
+
+    for number, text in enumerate([*texts, "", "a,b\n" + "x," * 30_000]):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    entries = read_csv_files(spark, str(tmp_path))
+    untyped = [name for name in names if schemas.LISTING[name] == "string"]
+    titled = [[row[name] or None for name in untyped] for row in rows if row["title"]] * len(texts)
+    assert_same_rows(entries.where("NOT is_file").select(*untyped), titled)
+    described = entries.where("is_file").selectExpr("ignored_columns", "lacking IS NULL")
+    assert_same_rows(described, [("", True), ("seller", True), ("SELLER,NOTE", True), ("", False)])
+
+
 def test_a_very_long_field_is_read_whole(spark):
     title = 'a "long", long\n' * 50_000
     assert records_of(spark, csv_text([raw(title=title)])).first().title == title

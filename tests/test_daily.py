@@ -1,17 +1,20 @@
 """The daily job from stored pages to published reports."""
 
+from collections import Counter
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sokolens import schemas
-from sokolens.plans import build, daily, publish
-from sokolens.queries import jobs, streams
+from sokolens.operators import losses
+from sokolens.plans import build, daily, load, publish
+from sokolens.queries import audits, jobs, streams
 from sokolens.session import run_together
 from tests.compare import as_tuples, assert_same_rows, assert_same_table, sql_result
-from tests.plain_pages import raw_after_crawls, scraped_listings
-from tests.samples import arrow, capture, day, frame, page, page_of, raw, raw_frame
+from tests.plain_pages import adverts_of, raw_after_crawls, scraped_listings
+from tests.samples import arrow, capture, day, frame, page, page_of, raw, raw_frame, staging_file
 from tests.stops import files_of, stopped_at
 
 HISTORY = [raw("kept", 1), raw("replaced", 2), raw("phone", 2, category="phones"), raw("blocked", 3)]
@@ -85,7 +88,7 @@ def test_the_summary_of_a_load_has_the_stored_figures(sample_results, data_dir):
 
 
 def test_stopping_after_each_step_and_starting_again_loses_and_doubles_nothing(warehouse, run_daily):
-    for step in ("start_raw_table", "scrape_to_staging", "replace_snapshots", "refresh_models"):
+    for step in ("start_raw_table", "scrape_to_staging", "replace_crawled_snapshots", "refresh_models"):
         with stopped_at(daily, step, after=True):
             run_daily()
     result = run_daily()
@@ -133,3 +136,73 @@ def test_building_and_publishing_again_leaves_no_old_rows(spark, warehouse):
     assert len(sizes) == 14 and {row.listings_covered for row in sizes} == {0}
     assert {row.report for row in sizes if row.row_count} == {"total_stats", "cars_overview", "phones_overview"}
     assert warehouse.report("cars", "top_makes").read().columns[0] == "make"
+
+
+def test_publishing_scans_the_facts_twice_and_stores_the_rows_of_each_report(spark, tables, warehouse, monkeypatch):
+    history = spark.read.parquet(str(tables / "sf0.001" / "raw_listings.parquet"))
+    export = publish.export_models(build.build_models(history, warehouse), warehouse)
+    scans, write = [], DataFrameWriter.parquet
+
+    def counting(writer, *args, **kwargs):
+        if any("export/fct_listings" in path for path in writer._df.inputFiles()):
+            scans.append(writer._df._jdf.queryExecution().sparkPlan().toString().count("FileScan"))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    for report, stored in publish.publish_reports(export, warehouse).items():
+        assert_same_table(stored, sql_result(report.name, tables / "sf0.001"))
+    assert scans == [1, 1]
+
+
+def test_a_crawl_also_replaces_rows_that_a_stale_delivery_brought(spark, warehouse, run_daily):
+    delivered = [staging_file([raw("stale", 1), raw("stale-phone", 1, category="phones"), raw("fresh", 5)], 5)]
+    load.load_deliveries(frame(spark, schemas.STAGING_FILE, delivered), warehouse)
+    run_daily([capture(page_of("crawled"), 1)])
+    for rows in (warehouse.raw.read(), warehouse.facts.read(), spark.table("stg_listings")):
+        assert sorted(row.listing_id for row in rows.collect()) == ["crawled", "fresh", "stale-phone"]
+
+
+def test_a_refresh_that_was_cut_short_applies_no_difference_twice(warehouse, run_daily):
+    run_daily()
+    better = capture(page_of(*"vwxyz", price=7), 4, hour=9)
+    with stopped_at(build, "_restage_days", after=True):
+        run_daily([better])
+    run_daily([better])
+    assert_models_follow([*CAPTURES, better], warehouse)
+
+
+def test_the_loss_audit_matches_a_plain_reading_of_the_sample_pages(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(losses, "PAGES_PER_STRETCH", 2)
+    captures = pq.read_table(f"{data_dir}/page_captures.parquet")
+    html = dict(zip(captures["capture_id"].to_pylist(), captures["html"].to_pylist()))
+    chosen = {row[:3]: row[3] for row in as_tuples(sql_result("select_captures", data_dir))}
+    with_payload = set(sql_result("extract_payloads", data_dir)["capture_id"].to_pylist())
+    found = Counter(sql_result("explode_adverts", data_dir)["capture_id"].to_pylist())
+    sizes = Counter((row["scrape_date"], row["category"]) for row in scraped_listings(captures))
+
+    rows, totals = sorted(audits.scrape_loss_audit(spark, data_dir).collect()), Counter()
+    pages = {(row["fetched_at"].date(), row["category"], row["page_num"]) for row in captures.to_pylist()}
+    assert [row[:3] for row in rows] == sorted(pages)
+    for row in rows:
+        kept = chosen.get(row[:3])
+        decoded = adverts_of(html.get(kept))
+        untitled = sum(not (advert["title"] or "").strip() for advert in decoded)
+        status = "unfetched" if kept is None else "decoded" if kept in with_payload else "no_payload"
+        totals[row[:2]] += row.kept_count
+        assert row[3:7] == (status, found[kept], found[kept] - len(decoded), untitled)
+        assert row.repeated_count + row.kept_count == len(decoded) - untitled
+        assert (row.running_total, row.empty_run) == (totals[row[:2]], sizes[row[:2]] == 0)
+    assert totals == sizes
+
+
+def test_each_scrape_stores_and_warns_of_its_losses(spark, warehouse, caplog):
+    # A made-up payload whose first advert's title points back at that advert.
+    faulty = page({"guid": "loop", "title": 1}, {"guid": "blank", "title": " "}, {"guid": "a", "title": "Again"})
+    captures = [capture(page_of("a")), capture(faulty, page_num=2), capture("Blocked", page_num=3), capture(None, 2)]
+    daily.scrape_to_staging(frame(spark, schemas.PAGE_CAPTURE, captures), warehouse)
+
+    dropped = warehouse.dropped_adverts.read().select("capture_id", "slot", "reason")
+    assert_same_rows(dropped, [(captures[1]["capture_id"], *lost) for lost in enumerate(losses.REASONS, 1)])
+    counts = [(day(1), "cars", 3, 0, 1, 4, 1, 1, 1, 1), (day(2), "cars", 1, 1, 0, 0, 0, 0, 0, 0)]
+    assert_same_rows(warehouse.scrape_losses.read().drop("snapshot"), counts)
+    assert "1 of 3 pages" in caplog.text and f"{day(2)} has no listings" in caplog.text

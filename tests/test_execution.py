@@ -1,5 +1,6 @@
 """Properties of the physical plans and of shared storage that matter on a cluster."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from sokolens.operators import reports
 from sokolens.operators.staging import build_facts
 from sokolens.queries.catalog import QUERIES
-from sokolens.session import materialize, shared_folder
+from sokolens.session import materialize, release, session_settings, shared_folder
 from tests.samples import day, raw, raw_frame
 
 
@@ -63,3 +64,20 @@ def test_a_cluster_is_never_given_a_machine_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_only_what_was_materialized_can_be_released(spark):
+    stored = materialize(spark.range(3))
+    folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    release(stored)
+    assert not folder.exists()
+
+
+def test_temporary_settings_are_put_back(spark):
+    keys = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
+    with session_settings(spark, dict.fromkeys(keys, "3")):
+        assert [spark.conf.get(key) for key in keys] == ["3", "3"]
+    assert [spark.conf.get(key, None) for key in keys] == ["8", None]

@@ -2,19 +2,22 @@
 
 from functools import partial
 from itertools import count
+from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from sokolens import schemas
-from sokolens.plans import build, current
+from sokolens.operators.staging import build_facts
+from sokolens.plans import build, current, load
 from sokolens.streaming import capture_health, facts, loads, refresh, sessions
 from sokolens.streaming import price_drops as drops
 from sokolens.streaming.batches import read_landing
 from tests.compare import assert_same_table, sql_result
 from tests.plain_pages import raw_after_crawls
-from tests.samples import arrow, capture, day, page_of, raw, raw_frame, staging_file
-from tests.stops import files_of, stopped_at
+from tests.samples import arrow, capture, day, frame, page_of, raw, raw_frame, staging_file
+from tests.stops import files_of, stopped_at, unreadable
 
 LATER = "2024-12-31T00:00:00"
 RAW_WAVES = [
@@ -98,6 +101,20 @@ def test_late_files_extend_supersede_and_undo_deliveries(spark, feed, warehouse)
     assert fourth_day[0] == fourth_day[-1]
 
 
+@pytest.mark.parametrize("filled_by", ["history", "a batch load"])
+def test_an_undo_restores_the_original_rows_without_being_given_them_again(spark, feed, warehouse, filled_by):
+    originals, start = [raw("old-1", 1), raw("old-2", 2)], loads.start_staging_loads
+    if filled_by == "history":
+        start = partial(start, history=raw_frame(spark, originals))
+    else:
+        load.load_deliveries(frame(spark, schemas.STAGING_FILE, [staging_file(originals, 1)]), warehouse)
+
+    feed(start, schemas.STAGING_FILE, [staging_file([raw("new", 1)], 1)])
+    assert warehouse.raw.read([day(1)]).first().listing_id == "new"
+    feed(loads.start_staging_loads, schemas.STAGING_FILE, [staging_file([raw("spoilt", category="")], 1)])
+    assert sorted(row.listing_id for row in warehouse.raw.read().collect()) == ["old-1", "old-2"]
+
+
 def test_the_refresh_follows_split_late_and_superseded_pages(spark, feed, warehouse):
     history = [raw(f"old-{number}", number) for number in range(1, 4)]
     waves = [
@@ -121,3 +138,58 @@ def test_current_listings_ignore_the_order_and_overlap_of_batches(spark, tables,
     for days in ("month(scrape_date) = 3", even_days, even_days, "month(scrape_date) != 3"):
         current.merge_current_listings(stored.where(days), warehouse)
     assert_same_table(current.current_listings(warehouse), sql_result("upsert_current_listings", tables / "sf0.001"))
+
+
+def test_alerts_stay_right_when_rows_arrive_in_any_order(spark, warehouse):
+    random = Random(9)
+    prices = [None, 1.0, 500.0, 800.0, 1000.0]
+    rows = [raw(str(random.randrange(40)), random.randrange(12), price_kes=random.choice(prices)) for _ in range(400)]
+    for start in range(0, len(rows), 100):
+        drops.update_price_drops(raw_frame(spark, rows[start : start + 100]), warehouse)
+    expected = sql_result("stream_price_drops", raw_listings=arrow(schemas.RAW_LISTING, rows))
+    assert_same_table(drops.stored_price_drops(warehouse), expected)
+
+
+LONG_HISTORY = [
+    *(raw("ended", on, price_kes=price) for on, price in ((-90, 1000.0), (-89, 500.0))),
+    *(raw("lasting", on, price_kes=price) for on, price in ((-90, 1000.0), (-80, 800.0), (1, 800.0))),
+]
+
+
+def last_years_files(warehouse) -> set[Path]:
+    found = set(Path(warehouse.root).rglob("*=2023-*/**/*.parquet"))
+    assert found
+    return found
+
+
+def merge_current(rows, warehouse, _batch_id):
+    current.merge_current_listings(build_facts(rows), warehouse)
+
+
+@pytest.mark.parametrize(
+    "query, update, stored",
+    [
+        ("stream_price_drops", drops.update_price_drops, drops.stored_price_drops),
+        ("stream_listing_sessions", sessions.update_sessions, sessions.stored_sessions),
+        ("upsert_current_listings", merge_current, current.current_listings),
+    ],
+    ids=["price drops", "sessions", "current listings"],
+)
+def test_one_more_day_reads_no_old_partition(spark, warehouse, query, update, stored):
+    new_day = [raw("lasting", 2, price_kes=600.0), raw("new", 2)]
+    update(raw_frame(spark, LONG_HISTORY), warehouse, "history")
+    with unreadable(last_years_files(warehouse)):
+        update(raw_frame(spark, new_day), warehouse, "one more day")
+    all_rows = arrow(schemas.RAW_LISTING, LONG_HISTORY + new_day)
+    assert_same_table(stored(warehouse), sql_result(query, raw_listings=all_rows))
+
+
+def test_refreshing_one_more_day_reads_no_old_partition(spark, feed, warehouse):
+    start = partial(refresh.start_refresh, history=raw_frame(spark, LONG_HISTORY))
+    captures = [capture(page_of(*"abcde"), 2), capture(page_of("f", price=5), 3)]
+    feed(start, schemas.PAGE_CAPTURE, captures[:1])
+    with unreadable(last_years_files(warehouse)):
+        feed(start, schemas.PAGE_CAPTURE, captures[1:])
+    expected_raw = raw_after_crawls(arrow(schemas.RAW_LISTING, LONG_HISTORY), arrow(schemas.PAGE_CAPTURE, captures))
+    for name, model in build.stored_models(warehouse).items():
+        assert_same_table(model, sql_result(name, raw_listings=expected_raw))

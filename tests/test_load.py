@@ -1,12 +1,15 @@
 """The load job: which snapshots it replaces, and that repeating it is safe."""
 
+from collections import defaultdict
+
 import pytest
 
-from sokolens import schemas
+from sokolens import rules, schemas
 from sokolens.plans import crawl, load
+from sokolens.queries import quality
 from sokolens.sources.tables import Table
 from tests import odd_rows
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, sql_result
 from tests.samples import day, frame, moment, raw, raw_frame, staging_file
 from tests.stops import files_of, stopped_at
 
@@ -78,3 +81,21 @@ def test_missing_files_and_unknown_categories_are_reported(spark, warehouse, run
     assert warehouse.missing_files.read().count() == 2
     assert [row.category for row in warehouse.rejected_requests.read().collect()] == ["cars "]
     assert "2 staging files were not found" in caplog.text and "unknown category" in caplog.text
+
+
+def test_the_check_after_a_load_matches_a_plain_comparison_of_view_and_facts(spark, data_dir):
+    loaded = sql_result("replace_snapshots", data_dir)
+    sides = sql_result("stage_listings", raw_listings=loaded), sql_result("stage_listings", data_dir)
+    snapshots = defaultdict(lambda: ({}, {}))
+    for side, rows in enumerate(sides):
+        for row in rows.to_pylist():
+            snapshots[row["scrape_date"], row["category"]][side][row["listing_url"]] = row
+
+    expected = []
+    for (on, category), (view, facts) in snapshots.items():
+        changed = sum(view[url] != facts[url] for url in view.keys() & facts.keys())
+        differences = len(view.keys() - facts.keys()), len(facts.keys() - view.keys()), changed
+        failed = int(bool(view) and category not in rules.CATEGORIES)
+        expected.append((on, category, len(view), len(facts), *differences, any(differences), failed))
+    assert_same_rows(quality.check_after_load(spark, data_dir), expected)
+    assert spark.table("stg_listings").count() == len(sides[0])
