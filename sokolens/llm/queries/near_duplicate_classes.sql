@@ -4,14 +4,18 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[start + 1 : start + 5], ' ')
-        FOR start IN range(greatest(len(words) - 4, least(len(words), 1)))
-    ]) AS shingles
-    FROM split
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER along, lead(word, 2) OVER along,
+        lead(word, 3) OVER along, lead(word, 4) OVER along
+    ) AS shingle
+    FROM placed
+    WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
 ), cells AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
 ), links AS (
     SELECT one.doc_id, other.doc_id AS partner
     FROM cells AS one JOIN cells AS other USING (shingle)
@@ -22,5 +26,6 @@ WITH RECURSIVE split AS (
     UNION
     SELECT reached.doc_id, links.partner FROM reached JOIN links ON links.doc_id = reached.partner
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(partner) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
+FROM (SELECT doc_id, min(partner) AS component_id FROM reached GROUP BY doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM cells) USING (doc_id)
