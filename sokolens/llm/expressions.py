@@ -23,7 +23,10 @@ def once(value: Column) -> Column:
 
 
 def constant(value: object, data_type: str) -> Column:
-    """A nested literal of any size, sent to the JVM in one call and folded before the query runs."""
+    """A nested literal of any size, sent to the JVM in one call and folded before the query runs.
+
+    Use it after a step with `once`. Directly on a local table, Spark evaluates it without folding it.
+    """
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

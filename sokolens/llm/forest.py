@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sokolens.llm.expressions import bind, constant
+from sokolens.llm.expressions import constant, once
 
 NODES = "array<struct<feature: int, threshold: double, left: int, right: int, vote: double>>"
 
@@ -50,18 +50,20 @@ class Forest:
         nodes: list[dict] = []
         return cls(nodes, [_add_subtree(described, nodes) for _ in range(trees)], depth)
 
-    def vote_share(self, features: Column) -> Column:
-        """The share of trees that vote true. The trees are data, so the plan's size doesn't grow with them."""
-        nodes = constant(self.nodes, NODES)
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace `features` by `score`, the share of trees that vote true.
 
-        def votes(values: Column) -> Column:
-            def descend(node: Column, _: Column) -> Column:
-                goes_left = values[node["feature"]] <= node["threshold"]
-                return nodes[F.when(goes_left, node["left"]).otherwise(node["right"])]
+        The trees are data that one small expression walks, so no code is generated for their nodes.
+        """
+        nodes = constant(self.nodes, NODES)
 
-            def add_vote(total: Column, root: Column) -> Column:
-                return total + F.aggregate(F.array_repeat(F.lit(0), self.depth), nodes[root], descend)["vote"]
+        def descend(node: Column, _: Column) -> Column:
+            goes_left = F.col("features")[node["feature"]] <= node["threshold"]
+            return nodes[F.when(goes_left, node["left"]).otherwise(node["right"])]
 
-            return F.aggregate(constant(self.roots, "array<int>"), F.lit(0.0), add_vote)
+        def add_vote(total: Column, root: Column) -> Column:
+            return total + F.aggregate(F.array_repeat(F.lit(0), self.depth), nodes[root], descend)["vote"]
 
-        return bind(features, votes) / len(self.roots)
+        votes = F.aggregate(constant(self.roots, "array<int>"), F.lit(0.0), add_vote)
+        computed = rows.withColumn("features", once(F.col("features")))
+        return computed.withColumn("score", votes / len(self.roots)).drop("features")

@@ -169,8 +169,7 @@ class SecretScanner:
 
     def judge(self, findings: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Each row as the struct `row`, its `score`, which is the share of votes, and whether it `is_secret`."""
-        score = self.forest.vote_share(F.col("features"))
-        scored = _with_features(findings, self.dictionary).select("row", score.alias("score"))
+        scored = self.forest.score(_with_features(findings, self.dictionary))
         return scored.withColumn("is_secret", F.col("score") >= min_score)
 
     def scan(self, docs: DataFrame, path_column: str | None = None, min_score: float = 0.5) -> DataFrame:
