@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sokolens.llm import arrays
 from sokolens.llm.documents import document_key, ids_and_texts, keyed_rows
 from sokolens.llm.shingles import shingle_sets
+from sokolens.llm.sieve import sift
 from sokolens.llm.token_groups import TokenGroupMatrix, least_overlap
 from sokolens.operators.components import connected_components
 from sokolens.operators.skew import with_group_values
@@ -82,7 +83,7 @@ def _build_matrix(texts: DataFrame, sets: DataFrame, width: int, threshold: Frac
     def all_shingles(texts: pa.Array) -> pa.Array:
         return _as_lists(list(shingle_sets(texts, width)))
 
-    chosen = texts.join(sets.drop("digest"), "key").dropDuplicates(["key"])
+    chosen = sift(texts, sets, "key").join(sets.drop("digest"), "key").dropDuplicates(["key"])
     shingled = materialize(chosen.select("set_id", "size", "copies", all_shingles("text").alias("tokens")))
     matrix = TokenGroupMatrix.build(shingled, threshold)
     release(shingled)
