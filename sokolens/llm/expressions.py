@@ -42,5 +42,6 @@ def word_count(text: Column) -> Column:
 
 
 def training_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
-    """At most `max_rows` rows, chosen and ordered by their hash, so that a fit can be repeated."""
-    return labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_rows)
+    """At most `max_rows` rows, chosen and ordered by their hash in one partition, so that a fit can be repeated."""
+    order = F.xxhash64(*labelled.columns)
+    return labelled.orderBy(order).limit(max_rows).repartition(1).sortWithinPartitions(order)
