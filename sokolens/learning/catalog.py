@@ -4,8 +4,8 @@
    while colours and "quick sale" turn up elsewhere and with every make.
 2. Every title is then read as make and model, skipping the sales talk. That also finds makes that
    no list has.
-3. An unlisted make is corrected to one a letter away with which it shares a model, and a rare model
-   one letter away from a common model of the same make is merged into it.
+3. An unlisted make is corrected to one a letter away that is unmistakable or shares a model with it,
+   and a rare model one letter away from a common model of the same make is merged into it.
 
 Every car and phone advert counts in exactly one row: a misfiled one in its model's usual category, and
 one that names no car or phone model in its category's `UNRESOLVED` row.
@@ -32,6 +32,10 @@ MAKES = (
     | rules.PHONE_BRANDS
     | {"mercedes benz": "Mercedes", "alfa romeo": "Alfa"}
 )
+# A word one letter away from a listed make this long is that make. Shorter makes resemble too many words,
+# so they are recognised by a model that they share.
+UNMISTAKABLE_LETTERS = 5
+
 UNRESOLVED = "(unresolved)"
 
 # A word continues a model name, as in "land cruiser", if it is this common and this loyal to one make.
@@ -89,6 +93,12 @@ def _vocabulary(title_words: DataFrame) -> DataFrame:
     )
 
 
+def _unlisted_make(word: Column) -> Column:
+    unmistakable = (name for name in MAKES if len(name) >= UNMISTAKABLE_LETTERS)
+    near = (F.when(F.levenshtein(word, F.lit(name), 1) >= 0, MAKES[name]) for name in unmistakable)
+    return F.coalesce(*near, title_case(word))
+
+
 def _read_titles(wordings: DataFrame) -> DataFrame:
     """The `make`, as it is `written`, and the model's `spelling` in each wording that has both."""
     title_words = materialize(_title_words(wordings))
@@ -111,7 +121,7 @@ def _read_titles(wordings: DataFrame) -> DataFrame:
         "adverts",
         F.isnotnull("listed").alias("is_listed"),
         F.expr("coalesce(listed, names[0].word) AS written"),
-        F.coalesce(_listed_make(), title_case(F.expr("names[0].word"))).alias("make"),
+        F.coalesce(_listed_make(), _unlisted_make(F.expr("names[0].word"))).alias("make"),
         F.translate(spelling, "-", " ").alias("spelling"),
     )
 

@@ -196,6 +196,7 @@ def test_the_catalog_merges_misspellings_and_variants_but_not_neighbouring_model
             "Ford Ranger": 9,
             "Frd Ranger": 2,
             "Kio Breeze": 3,
+            "Nisan Note": 3,
             "Zorvne Dart": 1,
             "Keltro-X Lyko": 6,
             "Kia " + "long" * 20: 6,
@@ -229,6 +230,7 @@ def test_the_catalog_merges_misspellings_and_variants_but_not_neighbouring_model
             ("Toyota", "century", "century", 1),
             ("Ford", "ranger", "ranger", 11),
             ("Kio", "breeze", "breeze", 3),
+            ("Nissan", "note", "note", 3),
             ("Keltro-X", "lyko", "lyko", 6),
             ("Kia", "long" * 20, f"{'long' * 19}lng, {'long' * 20}", 7),
             (UNRESOLVED, UNRESOLVED, "", 3),
