@@ -8,6 +8,7 @@ outside the block in which the page's own text is concentrated.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
@@ -71,6 +72,7 @@ class _Layout:
         self.lines, self.blocks, self.sharers = page.lines, page.blocks, sharers
         self.links_before = [0, *accumulate(line.link_chars for line in self.lines)]
         self.chars_before = [0, *accumulate(len(line.text) for line in self.lines)]
+        self.marked_starts = [block.start for block in self.blocks if block.is_furniture and block.start < block.end]
         self._exclude([])
         self._exclude([block for block in self.blocks if self._is_furniture(block)])
 
@@ -97,10 +99,18 @@ class _Layout:
     def _bonus(self, block: Block) -> int:
         return HEADLINE_BONUS if block.holds(self.headline) else 1
 
+    def _is_wrapper(self, block: Block) -> bool:
+        """Whether a marked block encloses the page instead of standing beside the article, as some forms do.
+
+        It has the headline and most of the own text, or else other marked blocks and nearly all of it.
+        """
+        marked = bisect_left(self.marked_starts, block.end) - bisect_left(self.marked_starts, block.start)
+        share = self._own_share(block)
+        return share > 0.5 and block.holds(self.headline) or share > 0.9 and marked > 1
+
     def _is_furniture(self, block: Block) -> bool:
-        """A mark is void on a wrapper of the headline and most of the text, like a form around a whole page."""
         if block.is_furniture:
-            return not (block.holds(self.headline) and self._own_share(block) > 0.5)
+            return not self._is_wrapper(block)
         if block.tag not in ("div", "section") or block.end - block.start < 2 or block.holds(self.headline):
             return False
         caption = self.lines[block.start].text

@@ -88,6 +88,11 @@ def test_only_the_story_is_left(site):
     assert (main_text(page, []).split("\n") == story(0)) == (site is MARKED_SITE)
 
 
+def test_a_form_around_the_whole_page_is_no_form_to_drop():
+    assert main_text(parse_page("<form><nav>Menu</nav><h2>Story</h2><p>Told here</form>"), []) == "Story\nTold here"
+    assert main_text(parse_page("<nav>Menu</nav><form><h2>Sign in</h2><p>Your name</form>"), []) == ""
+
+
 def test_a_copy_or_a_quotation_next_door_deletes_nothing():
     stories = [story(0), story(0), [*story(1), story(0)[2]], story(2), story(3)]
     page, *neighbours = (parse_page(page_of(OPAQUE_SITE, lines, seed)) for seed, lines in enumerate(stories))
