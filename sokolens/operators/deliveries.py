@@ -33,8 +33,8 @@ def _fields(record: Column) -> Column:
 
     The parser gives a line's first and last field special treatment, so an empty one goes on each end.
     """
-    layout = dict.fromkeys(["_start", *schemas.LISTING, "_end"], "string")
-    return F.from_csv(F.concat(F.lit(","), record, F.lit(",")), schemas.ddl(layout), schemas.CSV_QUOTING)
+    padded = dict.fromkeys(["_start", *schemas.LISTING, "_end"], "string")
+    return F.from_csv(F.concat(F.lit(","), record, F.lit(",")), schemas.ddl(padded), schemas.CSV_QUOTING)
 
 
 def _parse_lines(files: DataFrame) -> DataFrame:
