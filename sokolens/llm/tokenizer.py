@@ -126,3 +126,5 @@ class DocumentTokenizer:
                 ids, counts = encoder.encode(batch["text"][rows])
                 ids = np.insert(ids, np.cumsum(counts), self.end_id)
                 yield batch["doc_id"][rows], ids, counts.astype(np.int64) + 1
+        # The worker outlives its task, and would keep all this memory while other stages run.
+        pa.default_memory_pool().release_unused()
