@@ -1,6 +1,6 @@
 """The three marts. They count listing-days and show prices to the cent.
 
-The two that span all history can also be computed, with the same result, from tallies of the facts.
+Each can be computed from the facts or, with the same result, from their digest.
 """
 
 from __future__ import annotations
@@ -40,13 +40,19 @@ def _make(facts: DataFrame) -> Column:
 
 
 def digest_facts(facts: DataFrame) -> DataFrame:
-    """Count each day's facts by make and by everything that the model checks look at: some dozens of rows a day.
+    """Tally each day's facts by everything that the marts and the model checks look at.
 
     Ids, titles and URLs keep only whether they are null.
     """
-    kept = ["scrape_date", "category", "price_category", _make(facts).alias("make")]
+    kept = ["scrape_date", "category", "location", "condition", "price_category", _make(facts).alias("make")]
     blanked = [F.when(F.isnotnull(name), "").alias(name) for name in ("listing_id", "title", "listing_url")]
-    return facts.groupBy(*kept, *blanked).agg(F.count("*").alias("listings"))
+    return tally_prices(facts, [*kept, *blanked])
+
+
+def daily_counts(digest: DataFrame) -> DataFrame:
+    """A digest without prices, places and conditions: some dozens of rows a day, enough for the model checks."""
+    keys = digest.drop("price_kes", "location", "condition", "listings").columns
+    return digest.groupBy(*keys).agg(F.sum("listings").alias("listings"))
 
 
 def tally_markets(facts: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from sokolens.operators.marts import (
     MARTS,
     cars_by_make,
     category_volume,
+    daily_counts,
     digest_facts,
     price_by_location,
     tally_markets,
@@ -31,7 +32,7 @@ STAGING_VIEW = "stg_listings"
 FACT_TABLE = "fct_listings"
 
 # What a refresh keeps of all history, so that it never has to reread other days.
-_SUMMARIES = {"markets": tally_markets, "digest": digest_facts, "volume": category_volume}
+_SUMMARIES = {"markets": tally_markets, "counts": daily_counts, "volume": category_volume}
 
 # A note says what matches the facts: nothing, just the marts, or also the summaries in one of two folders.
 # Both lie inside the fact table's folder, so that rebuilding the facts can't leave them stale.
@@ -84,10 +85,11 @@ def _restage_days(warehouse: Warehouse, days: Collection[date], folder: str) ->
     stored = {name: warehouse.table(f"{_DERIVED}/{folder}/{name}").read() for name in _SUMMARIES}
     removed = warehouse.hold("removed_tallies", tally_markets(facts.read(days).withColumn("listings", F.lit(-1))))
     facts.replace_where("scrape_date", days, build_facts(warehouse.raw.read(days)))
-    added, other_days = facts.read(days), ~F.col("scrape_date").isin(list(days))
+    added = warehouse.hold("digest", digest_facts(facts.read(days)))
+    other_days = ~F.col("scrape_date").isin(list(days))
     return {
         "markets": tally_markets(stack([stored["markets"], removed, tally_markets(added)])),
-        "digest": stored["digest"].where(other_days).unionByName(digest_facts(added)).hint("rebalance"),
+        "counts": stored["counts"].where(other_days).unionByName(daily_counts(added)).hint("rebalance"),
         "volume": stored["volume"].where(other_days).unionByName(category_volume(added)).hint("rebalance"),
     }
 
@@ -96,7 +98,7 @@ def refresh_models(warehouse: Warehouse, days: Collection[date]) -> Models:
     """Bring the models up to date after the raw rows of `days` changed, without rereading other days.
 
     Those days are restaged across all categories, since a URL may appear in two. The marts come from
-    summaries of all history, and a digest stands in for the facts among the returned models. All facts
+    summaries of all history, and daily counts stand in for the facts among the returned models. All facts
     are read only to make the summaries anew: after a full build, or after a refresh that was cut short.
     """
     facts, folder = warehouse.facts, _up_to_date(warehouse)
@@ -109,17 +111,18 @@ def refresh_models(warehouse: Warehouse, days: Collection[date]) -> Models:
             all_facts = facts.read()
         else:
             all_facts = facts.overwrite(build_facts(warehouse.raw.read()))
-        summaries = {name: summarise(all_facts) for name, summarise in _SUMMARIES.items()}
+        digest = warehouse.hold("digest", digest_facts(all_facts))
+        summaries = {name: summarise(digest) for name, summarise in _SUMMARIES.items()}
 
     folder = _OTHER_FOLDER.get(folder, "even")
     summaries = _store(warehouse, lambda name: warehouse.table(f"{_DERIVED}/{folder}/{name}"), summaries)
-    make_days = summaries["digest"].selectExpr("category", "make", "scrape_date", "0 AS listings")
+    make_days = summaries["counts"].selectExpr("category", "make", "scrape_date", "0 AS listings")
     marts = {
         "mart_cars_by_make": cars_by_make(summaries["markets"].unionByName(make_days, allowMissingColumns=True)),
         "mart_category_volume": summaries["volume"],
         "mart_price_by_location": price_by_location(summaries["markets"]),
     }
-    models = {FACT_TABLE: summaries["digest"]} | _store(warehouse, warehouse.mart, marts)
+    models = {FACT_TABLE: summaries["counts"]} | _store(warehouse, warehouse.mart, marts)
     _set_up_to_date(warehouse, folder)
     return models
 
