@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, cycle, groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -82,17 +82,21 @@ class OpenWindows:
             self._most_room[node] = max(self._most_room[2 * node], self._most_room[2 * node + 1])
 
 
-def best_fit(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
-    """Put pieces that come longest first into windows. A window is handed on as soon as it is full."""
-    open_windows = OpenWindows(capacity)
-    for piece in pieces:
-        window, room = open_windows.take_tightest(piece.length) or ([], capacity)
-        window.append(piece)
-        if room == piece.length:
-            yield window
-        else:
-            open_windows.add(window, room - piece.length)
-    yield from open_windows
+def best_fit(pieces: Iterable[Piece], capacity: int, copies_apart: int = 1) -> Iterator[list[Piece]]:
+    """Put pieces that come longest first into windows. A window is handed on as soon as it is full.
+
+    Equal pieces that follow each other are dealt in turn to `copies_apart` lanes, which share no window.
+    """
+    lanes = [OpenWindows(capacity) for _ in range(copies_apart)]
+    for _, copies in groupby(pieces):
+        for piece, open_windows in zip(copies, cycle(lanes)):
+            window, room = open_windows.take_tightest(piece.length) or ([], capacity)
+            window.append(piece)
+            if room == piece.length:
+                yield window
+            else:
+                open_windows.add(window, room - piece.length)
+    yield from chain.from_iterable(lanes)
 
 
 def _cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int, id_type: np.dtype) -> DataFrame:
@@ -130,6 +134,7 @@ def pack_sequences(
     capacity: int = 2048,
     pad_id: int = 0,
     pool_documents: int = 4096,
+    copies_apart: int = 1,
 ) -> DataFrame:
     """Tokenize the documents, end each with `end_id`, and pack them into sequences of `capacity` ids.
 
@@ -142,11 +147,14 @@ def pack_sequences(
     `pool_documents` pieces whatever the documents' lengths. The result doesn't depend on how the
     input is partitioned.
 
+    Up to `copies_apart` copies of a row never share a sequence. Set it to the most passes that a mix
+    makes over a source, or a model will often find a text's continuation earlier in its own context.
+
     A null or empty text is the end id alone. A null `doc_id` stays null, a repeated row is packed as
     often as it occurs, and pieces of equal length go in order of `doc_id`. No documents, no rows.
     """
-    if capacity < 1 or pool_documents < 1:
-        raise ValueError("capacity and pool_documents must be positive.")
+    if min(capacity, pool_documents, copies_apart) < 1:
+        raise ValueError("capacity, pool_documents and copies_apart must be positive.")
     ship_package(docs.sparkSession)
     tokenizer = DocumentTokenizer.load(docs.sparkSession, tokenizer_path, end_id)
     id_type = np.min_scalar_type(tokenizer.largest_id).newbyteorder("<")
@@ -156,7 +164,7 @@ def pack_sequences(
         sequences = (
             _as_sequence(number * pools + pool, window, capacity, id_type, pad_id)
             for pool, pieces in groupby(_read_pieces(batches), attrgetter("pool"))
-            for number, window in enumerate(best_fit(pieces, capacity))
+            for number, window in enumerate(best_fit(pieces, capacity, copies_apart))
         )
         while rows := list(islice(sequences, max(1, IDS_PER_BATCH // capacity))):
             yield pa.RecordBatch.from_pylist(rows, SEQUENCE)

@@ -39,6 +39,23 @@ def test_the_tree_finds_the_windows_that_a_plain_search_does(capacity):
     assert sorted(sum(piece.length for piece in window) for window in windows) == sorted(loads)
 
 
+def test_copies_get_windows_apart_that_are_still_nearly_full():
+    random = Random(0)
+    lengths = sorted((random.randint(1, 700) for _ in range(3000)), reverse=True)
+    distinct = [Piece(0, doc_id, 0, length, length, b"") for doc_id, length in enumerate(lengths)]
+    pieces = [piece for piece in distinct for _ in range(random.randint(1, 3))]
+
+    windows = list(best_fit(pieces, 2048, copies_apart=3))
+    assert sorted(piece for window in windows for piece in window) == pieces
+    assert all(len(set(window)) == len(window) for window in windows)
+    assert sum(piece.length for piece in pieces) > 0.99 * 2048 * len(windows)
+
+
+def test_more_copies_than_lanes_share_windows_instead_of_wasting_them():
+    windows = best_fit([Piece(0, 7, 0, 10, 10, b"")] * 300, 100, copies_apart=3)
+    assert list(map(len, windows)) == [10] * 30
+
+
 def test_every_id_lies_in_one_piece_and_sequences_are_gapless_and_nearly_full(spark, corpus_dir, corpus_texts):
     pieces = queries.packed_pieces(spark, corpus_dir).collect()
     assert_same_rows([piece[:5] for piece in pieces], expected_pieces(corpus_texts.items(), 2048))
