@@ -20,6 +20,9 @@ from sokolens.llm.repetition import drop_repetitive
 from sokolens.llm.tokenizer import tokenizer_file
 from sokolens.session import materialize, release
 
+# The most times that the mix takes one document.
+MAX_EPOCHS = 3
+
 
 def _document_columns(docs: DataFrame) -> DataFrame:
     return docs.select(*(F.col(name).cast(kind) for name, kind in DOCUMENT_TYPES.items()))
@@ -58,15 +61,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     docs = _document_columns(docs)
     sized = mixing.size_documents(docs)
-    return mixing.take_mix(docs, mixing.plan_mix(sized, mixing.rotating_weights(sized)))
+    return mixing.take_mix(docs, mixing.plan_mix(sized, mixing.rotating_weights(sized), max_epochs=MAX_EPOCHS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens: one row per piece, with its place and its `ids`.
 
-    A repeated row is packed each time, and a null or empty text is the end id alone.
+    A repeated row is packed each time, and the copies that the mix made go into different sequences.
+    A null or empty text is the end id alone.
     """
-    return list_pieces(pack_sequences(docs, tokenizer_file(VOCABULARY), end_id=1))
+    return list_pieces(pack_sequences(docs, tokenizer_file(VOCABULARY), end_id=1, copies_apart=MAX_EPOCHS))
 
 
 STAGES = [
