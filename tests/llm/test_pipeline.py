@@ -29,6 +29,7 @@ def test_each_stage_acts_on_what_the_one_before_left(spark, tmp_path):
     copies = Counter(piece.doc_id for piece in pieces)
     assert [copies[number] for number in range(1, 9)] == [0, 0, 3, 0, 3, 3, 3, 3]
     assert Counter(copies[number] for number in clean) == {1: 29, 0: 11}
+    assert len({(piece.doc_id, piece.sequence_id) for piece in pieces}) == len(pieces)
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS + UNKEYED_DOCUMENTS, []], ids=["odd", "empty"])
