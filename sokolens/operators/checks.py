@@ -80,11 +80,26 @@ def unaccepted_values(listings: DataFrame, accepted: Mapping[str, Sequence[str]]
     )
 
 
-def check_unique(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: the keys that repeat as `failures`, and their `surplus_rows`. Keys with a null don't count."""
-    complete = reduce(operator.and_, map(F.isnotnull, key))
-    repeated = table.groupBy(*key).agg(F.count_if(complete).alias("_rows")).where("_rows > 1")
-    return _with_passed(repeated.agg(F.count("*").alias("failures"), total(F.expr("_rows - 1")).alias("surplus_rows")))
+def check_unique(table: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per named key, all from one scan: its values that repeat as `failures`, and their `surplus_rows`.
+
+    A value with a null in it doesn't count.
+    """
+    columns = sorted(set().union(*keys.values()))
+
+    def value_of(name: str) -> Column:
+        complete = reduce(operator.and_, map(F.isnotnull, keys[name]))
+        parts = (F.when(F.lit(column in keys[name]), F.col(column)).alias(column) for column in columns)
+        return F.struct(F.when(complete, name).alias("_key"), *parts)
+
+    def result_of(name: str) -> Column:
+        surplus = F.when(F.col("_key") == name, F.col("_rows") - 1)
+        counts = F.count(surplus).alias("failures"), total(surplus).alias("surplus_rows")
+        return F.struct(F.lit(name).alias("check_name"), *counts)
+
+    values = table.select(F.inline(F.array(*map(value_of, keys))))
+    repeated = values.groupBy("_key", *columns).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    return _with_passed(repeated.agg(F.array(*map(result_of, keys)).alias("results")).select(F.inline("results")))
 
 
 def _value_checks(model: DataFrame, expected: Expectations) -> DataFrame:
@@ -120,12 +135,10 @@ def check_models(
     """One result per model, column and check. Every check runs, whatever the others find."""
     results = []
     for name, expected in expectations.items():
-        parts = [
-            check_unique(models[name], [column]).select(
-                F.lit(column).alias("column_name"), F.lit("unique").alias("check_name"), "failures"
-            )
-            for column in expected.unique
-        ]
+        parts = []
+        if expected.unique:
+            repeats = check_unique(models[name], {column: [column] for column in expected.unique})
+            parts.append(repeats.selectExpr("check_name AS column_name", "'unique' AS check_name", "failures"))
         if expected.not_null or expected.accepted_values:
             parts.append(_value_checks(models[name], expected))
         results += [part.select(F.lit(name).alias("model"), "*") for part in parts]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sokolens import rules, schemas
 from sokolens.operators import checks, marts
@@ -44,14 +43,12 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats of the candidate keys of the raw table, the fact table and the make mart."""
     raw, facts = Inputs(spark, data_dir).raw_listings(), slim_facts(spark, data_dir)
-    results = {
-        "raw_url_day": checks.check_unique(raw, LISTING_DAY),
-        "raw_id_run": checks.check_unique(raw, ["listing_id", "category", "scrape_date"]),
-        "fact_url_day": checks.check_unique(facts, LISTING_DAY),
-        "fact_id": checks.check_unique(facts, ["listing_id"]),
-        "make_rank": checks.check_unique(marts.cars_by_make(facts), ["rank"]),
-    }
-    return checks.stack(result.select(F.lit(name).alias("check_name"), "*") for name, result in results.items())
+    candidates = [
+        (raw, {"raw_url_day": LISTING_DAY, "raw_id_run": ["listing_id", "category", "scrape_date"]}),
+        (facts, {"fact_url_day": LISTING_DAY, "fact_id": ["listing_id"]}),
+        (marts.cars_by_make(facts), {"make_rank": ["rank"]}),
+    ]
+    return checks.stack(checks.check_unique(table, keys) for table, keys in candidates)
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

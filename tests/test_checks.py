@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sokolens.operators.checks import Expectations, check_models
+from sokolens.operators.checks import Expectations, check_models, check_unique
 from sokolens.operators.marts import digest_facts
 from sokolens.operators.staging import with_price_tier
 from sokolens.plans.build import build_models
@@ -46,6 +46,17 @@ def test_all_failures_are_stored_before_the_run_fails(models, warehouse):
         report.raise_for_failures()
 
 
+def test_several_keys_are_checked_in_one_scan_and_each_gets_a_row(spark, capsys):
+    rows = [("a", 1), ("a", 1), ("a", 2), ("b", None), ("b", None), (None, 3), (None, 3)]
+    table = spark.createDataFrame(rows, "url string, day int")
+    keys = {"by_url": ["url"], "by_both": ["url", "day"]}
+
+    assert_same_rows(check_unique(table, keys), [("by_url", 2, 3, False), ("by_both", 1, 1, False)])
+    assert_same_rows(check_unique(table.limit(0), keys), [("by_url", 0, 0, True), ("by_both", 0, 0, True)])
+    check_unique(table, keys).explain()
+    assert capsys.readouterr().out.count("Scan") == 1
+
+
 def test_the_digest_shows_the_same_failures_as_the_facts(spark):
     rows = [raw(str(number), title=None, category="boats") for number in range(3)] + [raw(listing_id=None), raw()]
     facts = with_price_tier(raw_frame(spark, rows))
