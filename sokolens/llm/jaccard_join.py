@@ -29,8 +29,12 @@ from sokolens.session import materialize, release, session_settings, ship_packag
 # How many times more shingles are counted than it takes to prove that a set has no link.
 WITNESS_MARGIN = Fraction(3, 2)
 
-# Every step stores its result, so its shuffle files can go at once instead of at a garbage collection.
-STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STEP_SETTINGS = {
+    # Every step stores its result, so its shuffle files can go at once instead of at a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch and its shingles are held several times outside the heap, by the executor and by its worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def _as_lists(sets: list[np.ndarray]) -> pa.Array:
