@@ -30,6 +30,12 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A daily run generates several hundred classes, and every micro-batch needs the same ones again. The
+    # default cache holds 100, and isolated sessions, such as each stream's own, can't share any of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
