@@ -171,4 +171,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, min_similarity: float
     """
     classes = jaccard_classes(docs, width, min_similarity)
     dropped = classes.where("NOT kept").select(F.struct("doc_id", "text_hash").alias("key"))
-    return keyed_rows(docs).join(dropped, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
+    # One grouping drops both the losers and the repeats. With an anti join, the texts would be shuffled twice.
+    return (
+        keyed_rows(docs)
+        .unionByName(dropped, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.any_value("row").alias("row"), F.every(F.isnotnull("row")).alias("kept"))
+        .where("kept")
+        .select("row.*")
+    )

@@ -10,7 +10,7 @@ from sokolens.llm import queries, token_groups
 from sokolens.llm.group_overlap import Group
 from sokolens.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tests.compare import assert_same_rows, assert_same_table
-from tests.llm.corpus import LONG_TEXT, documents, prose, sql_result
+from tests.llm.corpus import LONG_TEXT, documents, prose, sql_result, table_of
 
 
 def all_pairs(texts: list[str], width: int, threshold: Fraction) -> list[tuple]:
@@ -91,3 +91,12 @@ def test_one_row_stays_of_each_class_whatever_the_ids(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_dropping_shuffles_the_rows_once(spark, capsys):
+    rows = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(1, 61)), (3, prose(3, 60)), (None, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(table_of(rows)))
+    kept.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange" in step and ("row#" in step or "valueSet#" in step) for step in steps) == 1
+    assert_same_rows(kept.select("doc_id"), [(1,), (3,), (None,)])
