@@ -24,13 +24,23 @@ from sokolens.session import materialize, release
 GROUP_MEMBERS = 512
 GROUP_TOKENS = 1 << 17
 
+# A group in more pairs than this is a hub. At most so many hubs, the busiest, are broadcast and salted.
+HUB_PAIRS = 16
+MAX_HUBS = 100_000
+
 
 def least_overlap(size: Column, share: Fraction) -> Column:
     """That share of a size, rounded up in whole numbers."""
     return F.call_function("div", size * share.numerator + (share.denominator - 1), F.lit(share.denominator))
 
 
-def _rank_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _shared_tokens(sets: DataFrame) -> DataFrame:
+    """Each `token` that several sets have, and the number of its `holders`."""
+    tokens = sets.select(F.explode("tokens").alias("token"))
+    return tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+
+
+def _rank_tokens(sets: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Put each set's shared tokens rarest first, and leave out the sets with too few of them for any link.
 
     A set and any partner that is no larger have a token in common that is among the `probed` first of
@@ -38,7 +48,6 @@ def _rank_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
     frequency, which near copies agree on despite their edits and whatever boilerplate they carry.
     """
     cells = sets.select("set_id", F.explode("tokens").alias("token"))
-    shared = cells.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ranked")
     ranked, size = F.col("ranked"), F.col("size")
 
@@ -61,9 +70,13 @@ def _rank_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _form_groups(ranked: DataFrame) -> DataFrame:
+def _crowded_anchors(ranked: DataFrame) -> DataFrame:
+    """Each `anchor` whose sets are too many for one group, and the `parts` that they need."""
+    return ranked.groupBy("anchor").agg(F.ceil(F.sum("load") / GROUP_TOKENS).alias("parts")).where("parts > 1")
+
+
+def _form_groups(ranked: DataFrame, crowded: DataFrame) -> DataFrame:
     """Sets with the same anchor form as many groups as it takes to keep each of them small."""
-    parts = ranked.groupBy("anchor").agg(F.ceil(F.sum("load") / GROUP_TOKENS).alias("parts")).where("parts > 1")
     # One key for both, or Spark would keep the join's partitioning and gather all parts of an anchor.
     group = F.xxhash64("anchor", F.pmod(F.xxhash64("member.set_id"), F.col("parts")))
 
@@ -71,7 +84,7 @@ def _form_groups(ranked: DataFrame) -> DataFrame:
         return F.expr(f"array_distinct(flatten(transform(sets, one -> {tokens})))")
 
     return (
-        ranked.join(parts, "anchor", "left")
+        ranked.join(crowded, "anchor", "left")
         .groupBy(group)
         .agg(F.collect_list(F.struct("member", "probed", "indexed")).alias("sets"))
         .select(
@@ -89,6 +102,32 @@ def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("least(group_id, other) AS left_id", "greatest(group_id, other) AS right_id").distinct()
 
 
+def _hubs(pairs: DataFrame) -> DataFrame:
+    """The groups that are in many pairs, such as the first of a large family, and how many `salts` each gets.
+
+    The square root evens out the copies that one task makes of a hub and the pairs that each copy meets.
+    """
+    counted = pairs.selectExpr("stack(2, left_id, right_id) AS group_id").groupBy("group_id").count()
+    busiest = counted.where(F.col("count") > HUB_PAIRS).orderBy(F.desc("count"), "group_id").limit(MAX_HUBS)
+    return F.broadcast(busiest.select("group_id", F.ceil(F.sqrt("count")).alias("salts")))
+
+
+def _with_group(pairs: DataFrame, side: str, groups: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Add the group on the `left` or `right` side to each pair.
+
+    Pairs are narrow and groups are wide, so Spark, which measures a join's input, wouldn't see a hub as skew.
+    """
+    copies = groups.join(hubs, "group_id", "left").selectExpr(
+        "group_id", "explode(sequence(0L, nvl(salts, 1) - 1)) AS salt", f"struct(`union`, members) AS `{side}`"
+    )
+    salted = (
+        pairs.withColumn("group_id", F.col(f"{side}_id"))
+        .join(hubs, "group_id", "left")
+        .withColumn("salt", F.expr("pmod(xxhash64(left_id, right_id), nvl(salts, 1))"))
+    )
+    return salted.join(copies, ["group_id", "salt"]).select(*pairs.columns, side)
+
+
 @dataclass(frozen=True)
 class TokenGroupMatrix:
     """Stored groups of sets, and the pairs of groups, as `left_id` and `right_id`, that may hold a link."""
@@ -98,10 +137,16 @@ class TokenGroupMatrix:
 
     @classmethod
     def build(cls, sets: DataFrame, threshold: Fraction) -> TokenGroupMatrix:
-        """Index distinct sets, each with a non-negative `set_id`, its `tokens`, their `size` and its `copies`."""
-        ranked = materialize(_rank_tokens(sets, threshold))
-        groups = materialize(_form_groups(ranked))
-        release(ranked)
+        """Index distinct sets, each with a non-negative `set_id`, its `tokens`, their `size` and its `copies`.
+
+        Both tables of counts are stored before they are joined. Spark can't split a hot key of a join
+        that reads straight from an aggregation, so one task would get a whole family of near copies.
+        """
+        shared = materialize(_shared_tokens(sets))
+        ranked = materialize(_rank_tokens(sets, shared, threshold))
+        crowded = materialize(_crowded_anchors(ranked))
+        groups = materialize(_form_groups(ranked, crowded))
+        release(shared, ranked, crowded)
         return cls(groups, threshold)
 
     def likely_pairs(self) -> DataFrame:
@@ -135,13 +180,11 @@ class TokenGroupMatrix:
 
     def open(self, pairs: DataFrame) -> DataFrame:
         """Per pair and member with a link in it: `set_id`, the least set that it reaches as `root`, and `n_links`."""
-
-        def side(name: str) -> DataFrame:
-            return self.groups.select(F.col("group_id").alias(f"{name}_id"), F.struct("union", "members").alias(name))
-
-        meetings = pairs.join(side("left"), "left_id").join(side("right"), "right_id").select("left", "right")
+        meetings, hubs = pairs, _hubs(pairs)
+        for side in ("left", "right"):
+            meetings = _with_group(meetings, side, self.groups, hubs)
         compare = functools.partial(open_pairs, threshold=self.threshold)
-        return meetings.mapInArrow(compare, "set_id bigint, root bigint, n_links bigint")
+        return meetings.select("left", "right").mapInArrow(compare, "set_id bigint, root bigint, n_links bigint")
 
     def _cells(self, tokens: str) -> DataFrame:
         return self.groups.select("group_id", F.explode(tokens).alias("token"))
