@@ -1,8 +1,11 @@
-"""Main text extraction by differencing each page against the pages of its host with the nearest URLs.
+"""Main text extraction by differencing each page against the distinct pages of its host with the nearest URLs.
 
 Pages are put in order of host and path and cut into even ranges, so a large host is spread over many
-tasks. Each range also gets the few pages beyond its ends, which makes the result independent of where
-the cuts fall. A page is parsed once and shuffled once, compressed, and a task holds nine at a time.
+tasks. A page is parsed once and shuffled once, compressed, and a task holds one host's part of a range.
+
+The search for a page's witnesses passes over any number of copies and empty pages. For that, each range
+is told the nearest distinct pages beyond its ends, however many ranges away they lie. A page for which
+those aren't enough has its witnesses looked up in all ranges of its host.
 """
 
 from __future__ import annotations
@@ -10,22 +13,21 @@ from __future__ import annotations
 import functools
 import pickle
 import zlib
-from bisect import bisect_left, bisect_right
-from collections import deque
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import accumulate, chain, groupby, islice
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Container, Iterable, Iterator
+from itertools import chain, groupby, islice, zip_longest
 from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import RDD, Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sokolens.llm.html_lines import Page, parse_page
-from sokolens.llm.page_difference import main_text
+from sokolens.llm.html_lines import parse_page
+from sokolens.llm.page_difference import Outline, own_text
 from sokolens.session import ship_package
 
 NEIGHBOURS = 4
@@ -35,61 +37,23 @@ PAGES_PER_BATCH = 256
 URL_PARTS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)[^/?#]*([^#]*)"
 SEPARATOR = "\x00"
 
+# So many distinct pages are kept at hand on each side. That saves searching, and doesn't limit the search.
+AT_HAND = 2 * NEIGHBOURS
+
+# The steps with which a range is read to find the witnesses before each page, and those after it.
+STEPS = (1, -1)
+
 _PAGE = {"page_id": pa.int64(), "url": pa.string()}
-ROUTED = pa.schema(_PAGE | {"key": pa.string(), "part": pa.int32(), "is_own": pa.bool_(), "parsed": pa.binary()})
+ROUTED = pa.schema({"part": pa.int32(), "key": pa.string()} | _PAGE | {"outline": pa.binary(), "parsed": pa.binary()})
 EXTRACTED = pa.schema(_PAGE | {"text": pa.string(), "n_chars": pa.int64(), "neighbour_ids": pa.list_(pa.int64())})
 
 
 class _Entry(NamedTuple):
+    key: str
     page_id: int | None
     url: str | None
-    key: str
-    part: int
-    is_own: bool
-    page: Page
-
-    @property
-    def host(self) -> str:
-        return self.key.partition(SEPARATOR)[0]
-
-
-@dataclass(frozen=True)
-class _Ranges:
-    """For each range of keys: its first key, and the keys `NEIGHBOURS` places before and after it."""
-
-    firsts: list[str]
-    lowest: list[str]
-    highest: list[str]
-
-    @classmethod
-    def of(cls, keys: DataFrame) -> _Ranges:
-        """Let Spark cut the keys evenly, and fetch only the few at both ends of each partition."""
-
-        def ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            kept: list[str] = []
-            for batch in batches:
-                kept += batch["key"].to_pylist()
-                del kept[NEIGHBOURS:-NEIGHBOURS]
-            if kept:
-                yield pa.record_batch({"keys": [kept]})
-
-        # An explicit count, or Spark would merge ranges by the size of their keys instead of their pages.
-        count = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ordered = keys.repartitionByRange(count, "key").sortWithinPartitions("key")
-        rims = sorted(row["keys"] for row in ordered.mapInArrow(ends, "keys array<string>").collect())
-        known = list(chain.from_iterable(rims))
-        *starts, _ = bounds = [0, *accumulate(map(len, rims))]
-        return cls(
-            [known[start] for start in starts],
-            [known[max(start - NEIGHBOURS, 0)] for start in starts],
-            [known[min(end + NEIGHBOURS, len(known)) - 1] for end in bounds[1:]],
-        )
-
-    def parts(self, key: str) -> Iterator[tuple[int, bool]]:
-        """The ranges that need this key's page, and whether each is the one that extracts it."""
-        own = bisect_right(self.firsts, key) - 1
-        needing = range(bisect_left(self.highest, key), bisect_right(self.lowest, key))
-        return ((part, part == own) for part in {own, *needing})
+    outline: Outline
+    parsed: bytes
 
 
 def _sort_key() -> Column:
@@ -108,44 +72,125 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, PAGES_PER_BATCH).columns))
 
 
-def _parse_and_route(batches: Iterable[pa.RecordBatch], ranges: Broadcast) -> Iterator[pa.RecordBatch]:
+def _host(key: str) -> str:
+    return key.partition(SEPARATOR)[0]
+
+
+def _cuts(keys: DataFrame) -> list[str]:
+    """Let Spark cut the keys evenly, and fetch the first key of every range but the first."""
+    # An explicit count, or Spark would merge ranges by the size of their keys instead of their pages.
+    count = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = keys.repartitionByRange(count, "key").withColumn("part", F.spark_partition_id())
+    return sorted(first for _, first in ranges.groupBy("part").agg(F.min("key")).collect())[1:]
+
+
+def _parse_and_route(batches: Iterable[pa.RecordBatch], cuts: Broadcast) -> Iterator[pa.RecordBatch]:
     def routed() -> Iterator[tuple]:
         for page_id, url, key, html in _rows(batches):
-            parsed = zlib.compress(pickle.dumps(parse_page(html)))
-            yield from ((page_id, url, key, part, is_own, parsed) for part, is_own in ranges.value.parts(key))
+            page = parse_page(html)
+            outline, parsed = pickle.dumps(tuple(Outline.of(page))), zlib.compress(pickle.dumps(page))
+            yield bisect_right(cuts.value, key), key, page_id, url, outline, parsed
 
     return _in_batches(routed(), ROUTED)
 
 
-def _with_nearest(entries: Iterable[_Entry]) -> Iterator[tuple[_Entry, list[_Entry]]]:
-    """Pair each of a host's sorted pages with those whose paths start most like its own, the closest first."""
-    padding = [None] * NEIGHBOURS
-    window = deque(padding * 2, 2 * NEIGHBOURS + 1)
-    closest_first = [NEIGHBOURS + sign * step for step in range(1, NEIGHBOURS + 1) for sign in (-1, 1)]
-    for latest in chain(entries, padding):
-        window.append(latest)
-        if (entry := window[NEIGHBOURS]) and entry.is_own:
-            around = [window[place] for place in closest_first if window[place] and entry.host]
+def _sections(rows: Iterable[tuple], hosts: Container[str] | None = None) -> Iterator[tuple[int, str, list[_Entry]]]:
+    """The sorted pages that each host, or each of the given hosts, has in a range."""
+    for (part, host), some in groupby(rows, lambda row: (row[0], _host(row[1]))):
+        if hosts is None or host in hosts:
+            yield part, host, [_Entry(*ids, Outline(*pickle.loads(outline)), page) for _, *ids, outline, page in some]
+
+
+def _article(seeker: Outline | None) -> tuple | None:
+    """Pages that agree in this accept the same witnesses."""
+    return seeker and (seeker.titles, seeker.digest)
+
+
+def _first_distinct(entries: Iterable[_Entry], seeker: Outline | None) -> list[_Entry]:
+    """The first `NEIGHBOURS` witnesses of the seeker, or without one the first `AT_HAND` pages. Copies count once."""
+    found: list[_Entry] = []
+    for entry in entries:
+        is_usable = seeker.has_witness(entry.outline) if seeker else entry.outline.lines
+        if is_usable and not any(entry.outline.is_copy(other.outline) for other in found):
+            found.append(entry)
+            if len(found) == (NEIGHBOURS if seeker else AT_HAND):
+                break
+    return found
+
+
+def _look_beyond(ranges: RDD, seekers: dict[str, list[Outline | None]]) -> dict[tuple, list[_Entry]]:
+    """By host, article, step and range: the `_first_distinct` pages outside the range, for each seeker of a host."""
+    sought = ranges.context.broadcast(seekers)
+
+    def ends(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for part, host, entries in _sections(rows, sought.value):
+            for seeker in sought.value[host]:
+                for step in STEPS:
+                    last = [entry._replace(parsed=b"") for entry in _first_distinct(entries[::-step], seeker)]
+                    yield (host, _article(seeker), step), part * step, seeker, last
+
+    beyond, passed = {}, defaultdict(list)
+    for search, place, seeker, last in sorted(ranges.mapPartitions(ends).collect(), key=lambda end: end[1]):
+        beyond[(*search, abs(place))] = passed[search]
+        passed[search] = _first_distinct(last + passed[search], seeker)
+    return beyond
+
+
+def _sweep(part: int, host: str, entries: list[_Entry], step: int, beyond: dict) -> list[list[_Entry]]:
+    """Each page's witnesses on one side of it, the closest first."""
+    at_hand = beyond.get((host, None, step, part), [])
+    passed: list[_Entry] = []
+    found = []
+    for entry in entries[::step]:
+        if not (host and entry.outline.lines):
+            found.append([])
+            continue
+        outside = beyond.get((host, _article(entry.outline), step, part), at_hand)
+        found.append(_first_distinct(chain(reversed(passed), outside), entry.outline))
+        # The page stands for its copies from here on, so a crowd of them is passed in one step.
+        passed[-AT_HAND:] = [*(other for other in passed[-AT_HAND:] if not entry.outline.is_copy(other.outline)), entry]
+    return found[::step]
+
+
+def _surroundings(ranges: RDD, cuts: list[str]) -> Broadcast:
+    """All that the pages of each range need from other ranges, in the form of `_look_beyond`."""
+    hosts = set(map(_host, cuts)) - {""}
+    near = ranges.context.broadcast(_look_beyond(ranges, {host: [None] for host in hosts}))
+
+    def still_seeking(rows: Iterable[tuple]) -> Iterable[tuple]:
+        seeking = {}
+        for part, host, entries in _sections(rows, hosts):
+            # With fewer pages at hand, the host has no more on that side.
+            for step in (step for step in STEPS if len(near.value[host, None, step, part]) == AT_HAND):
+                for entry, found in zip(entries, _sweep(part, host, entries, step, near.value)):
+                    if entry.outline.lines and len(found) < NEIGHBOURS:
+                        seeking[host, _article(entry.outline)] = entry.outline
+        return seeking.items()
+
+    seekers = defaultdict(list)
+    for (host, _), seeker in ranges.mapPartitions(still_seeking).collectAsMap().items():
+        seekers[host].append(seeker)
+    return ranges.context.broadcast(near.value | _look_beyond(ranges, seekers)) if seekers else near
+
+
+def _extract(rows: Iterable[tuple], beyond: Broadcast) -> Iterator[tuple]:
+    """Align each page with the witnesses whose paths start most like its own, the closest first."""
+    for part, host, entries in _sections(rows):
+        for entry, *sides in zip(entries, *(_sweep(part, host, entries, step, beyond.value) for step in STEPS)):
+            around = [other for pair in zip_longest(*sides) for other in pair if other]
             around.sort(key=lambda other: -len(commonprefix([entry.key, other.key])))
-            yield entry, around[:NEIGHBOURS]
-
-
-def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def extracted() -> Iterator[tuple]:
-        entries = (_Entry(*fields, pickle.loads(zlib.decompress(parsed))) for *fields, parsed in _rows(batches))
-        for _, of_host in groupby(entries, lambda entry: (entry.part, entry.host)):
-            for entry, nearest in _with_nearest(of_host):
-                text = main_text(entry.page, [other.page for other in nearest])
-                yield entry.page_id, entry.url, text, len(text), [other.page_id for other in nearest]
-
-    return _in_batches(extracted(), EXTRACTED)
+            nearest = _first_distinct(around, entry.outline)
+            page = pickle.loads(zlib.decompress(entry.parsed))
+            text = own_text(page, entry.outline, [other.outline for other in nearest])
+            yield entry.page_id, entry.url, text, len(text), [other.page_id for other in nearest]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of every row of `page_id`, `url` and `html`, as blocks joined by line feeds.
 
-    Returns `page_id`, `url`, `text`, its `n_chars`, and the `neighbour_ids` of the pages, at most
-    `NEIGHBOURS`, that it was aligned with.
+    Returns `page_id`, `url`, `text`, its `n_chars`, and the `neighbour_ids` of the pages that it was
+    aligned with: the `NEIGHBOURS` nearest with other articles, or all of them if its host has fewer.
+    Empty pages are left out, and of a page's copies only the nearest counts.
 
     Null or empty HTML gives an empty text, and a page of any size is read whole. A page that is alone
     on its host, or whose URL is null or names no host, is judged by its markup alone. Equal paths go in
@@ -155,11 +200,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     ship_package(spark)
     typed = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"))
-    ranges = spark.sparkContext.broadcast(_Ranges.of(typed.select(_sort_key())))
-    return (
+    cuts = spark.sparkContext.broadcast(_cuts(typed.select(_sort_key())))
+    # An RDD, so that every pass over the ranges reads the same shuffle instead of parsing the pages again.
+    ranges = (
         typed.select("page_id", "url", _sort_key(), "html")
-        .mapInArrow(functools.partial(_parse_and_route, ranges=ranges), from_arrow_schema(ROUTED))
-        .repartitionById(max(1, len(ranges.value.firsts)), "part")
+        .mapInArrow(functools.partial(_parse_and_route, cuts=cuts), from_arrow_schema(ROUTED))
+        .repartitionById(len(cuts.value) + 1, "part")
         .sortWithinPartitions("part", "key", "url", "parsed")
-        .mapInArrow(_extract, from_arrow_schema(EXTRACTED))
+        .rdd
     )
+    extracted = ranges.mapPartitions(functools.partial(_extract, beyond=_surroundings(ranges, cuts.value)))
+    return spark.createDataFrame(extracted, from_arrow_schema(EXTRACTED), verifySchema=False)

@@ -11,7 +11,10 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from itertools import accumulate
+from itertools import accumulate, compress
+from typing import NamedTuple
+
+from xxhash import xxh3_64_intdigest
 
 from sokolens.llm.alignment import common_subsequence
 from sokolens.llm.html_lines import HEADINGS, Block, Page
@@ -44,25 +47,49 @@ def _inside(blocks: Iterable[Block], n_lines: int) -> list[bool]:
     return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
-def shared_lines(page: Page, neighbours: Sequence[Page]) -> tuple[Counter[int], int]:
-    """How many witnesses share each line of the page, in order, and how many witnesses there are.
+def _hash(text: str) -> int:
+    return xxh3_64_intdigest(text.encode(errors="surrogatepass"))
+
+
+class Outline(NamedTuple):
+    """What comparing pages takes: each line's hash and characters of prose, and hashes of the titles and all prose."""
+
+    lines: list[int]
+    prose: list[int]
+    titles: int | None
+    digest: int
+
+    @classmethod
+    def of(cls, page: Page) -> Outline:
+        lines = [_hash(line.text) for line in page.lines]
+        marked = _inside((block for block in page.blocks if block.is_furniture), len(lines))
+        prose = [0 if is_marked else len(line.text) - line.link_chars for line, is_marked in zip(page.lines, marked)]
+        prose = prose if any(prose) else [len(line.text) for line in page.lines]
+        titles, digest = _titles(page), _hash(repr(list(compress(zip(lines, prose), prose))))
+        return cls(lines, prose, _hash(repr(titles)) if any(titles) else None, digest)
+
+    def _shares_titles(self, other: Outline) -> bool:
+        return self.titles is not None and self.titles == other.titles
 
-    A neighbour with the same article is no witness. It is known by leaving the page no prose of its
-    own, or by sharing its titles and most of its prose.
-    """
-    texts = [line.text for line in page.lines]
-    marked = _inside((block for block in page.blocks if block.is_furniture), len(texts))
-    prose = [0 if is_marked else len(line.text) - line.link_chars for line, is_marked in zip(page.lines, marked)]
-    prose = prose if any(prose) else list(map(len, texts))
-    sharers: Counter[int] = Counter()
-    witnesses = 0
-    for neighbour in neighbours:
-        shared = common_subsequence(texts, [line.text for line in neighbour.lines])
-        share = sum(prose[place] for place in shared) / max(1, sum(prose))
-        if share < 1 and not (share > 0.5 and any(_titles(page)) and _titles(page) == _titles(neighbour)):
-            sharers.update(shared)
-            witnesses += 1
-    return sharers, witnesses
+    def has_witness(self, other: Outline) -> bool:
+        """Whether the other page can show what this one's template is.
+
+        An empty page can't, nor can one with the same article. That is known by leaving this page no
+        prose of its own, or by sharing its titles and most of its prose.
+        """
+        if not (self.lines and other.lines):
+            return False
+        lines, theirs = compress(self.lines, self.prose), iter(other.lines)
+        if not self._shares_titles(other):
+            return not all(line in theirs for line in lines)
+        chars = list(filter(None, self.prose))
+        return sum(chars[place] for place in common_subsequence(list(lines), other.lines)) <= sum(chars) / 2
+
+    def is_copy(self, other: Outline) -> bool:
+        """Whether each of the two pages has the other's article."""
+        if self.digest == other.digest:
+            return True
+        return self._shares_titles(other) and not (self.has_witness(other) or other.has_witness(self))
 
 
 class _Layout:
@@ -161,7 +188,13 @@ class _Layout:
 
 def main_text(page: Page, neighbours: Sequence[Page]) -> str:
     """The page's article without the lines that it shares with its neighbours, joined by line feeds."""
-    sharers, witnesses = shared_lines(page, neighbours)
+    outline = Outline.of(page)
+    return own_text(page, outline, list(filter(outline.has_witness, map(Outline.of, neighbours))))
+
+
+def own_text(page: Page, outline: Outline, witnesses: Sequence[Outline]) -> str:
+    """The `main_text` of a page whose outline and witnesses are known."""
+    sharers = Counter(place for witness in witnesses for place in common_subsequence(outline.lines, witness.lines))
     places = _Layout(page, sharers).article_lines()
 
     def style(place: int) -> tuple[str, str]:
@@ -171,6 +204,6 @@ def main_text(page: Page, neighbours: Sequence[Page]) -> str:
     prose_styles = {style(place) for place in places if not sharers[place]} | {(tag, "") for tag in HEADINGS}
 
     def is_template(place: int) -> bool:
-        return sharers[place] >= (max(witnesses, MIN_WITNESSES) if style(place) in prose_styles else 1)
+        return sharers[place] >= (max(len(witnesses), MIN_WITNESSES) if style(place) in prose_styles else 1)
 
     return "\n".join(page.lines[place].text for place in places if not is_template(place))

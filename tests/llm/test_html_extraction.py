@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections.abc import Iterable
 from random import Random
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from sokolens.llm import queries
 from sokolens.llm.alignment import common_subsequence
 from sokolens.llm.documents import PAGE_SCHEMA
+from sokolens.llm.expressions import local_table
 from sokolens.llm.html_extraction import extract_main_text
 from sokolens.llm.html_lines import parse_page
 from sokolens.llm.page_difference import main_text
@@ -138,3 +140,41 @@ def test_odd_pages_each_get_their_row(spark):
     expected = [(page_id, url, text, len(text)) for page_id, url, _, text in rows]
     assert_same_rows(extract_main_text(pages).drop("neighbour_ids"), expected)
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def site_rows(site: str, numbers: Iterable[int]) -> list[tuple]:
+    return [(key, f"http://a.example/{key:02}", page_of(site, story(key), key)) for key in numbers]
+
+
+def extracted_however_cut(spark, rows: list[tuple]) -> dict:
+    results = []
+    for partitions in ("1", "17"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            results.append(sorted(extract_main_text(local_table(spark, rows, PAGE_SCHEMA)).collect()))
+    assert results[0] == results[1] and len(results[0]) == len(rows)
+    return {row.page_id: row for row in results[0]}
+
+
+@pytest.mark.parametrize("times", [3, 1000])
+@pytest.mark.parametrize("site", [FLAT_SITE, OPAQUE_SITE], ids=["equal copies", "changing adverts"])
+def test_copies_leave_room_for_distinct_neighbours(spark, site, times):
+    endings = ("", "#top", "?utm_source=feed")
+    copies = range(100, 99 + times)
+    rows = [(key, f"http://a.example/02{endings[key % 3]}", page_of(site, story(2), key)) for key in copies]
+    numbers = {key: key for key in range(5)} | dict.fromkeys(copies, 2)
+    for key, row in extracted_however_cut(spark, rows + site_rows(site, range(5))).items():
+        assert row.text.split("\n") == story(numbers[key])
+        assert sorted(numbers[other] for other in [key, *row.neighbour_ids]) == list(range(5))
+
+
+def test_empty_pages_are_no_neighbours(spark):
+    empty = [(key, "http://a.example/02", (None, "", "<script>x</script>")[key % 3]) for key in range(100, 160)]
+    found = extracted_however_cut(spark, site_rows(FLAT_SITE, range(4)) + empty)
+    assert [found[key].text.split("\n") for key in range(4)] == list(map(story, range(4)))
+    assert all((found[key].text, found[key].neighbour_ids) == ("", []) for key, _, _ in empty)
+
+
+def test_the_search_goes_on_past_any_number_of_pages_that_reprint_the_story(spark):
+    reprints = [(key, f"http://a.example/{key:02}", page_of(FLAT_SITE, story(key) + story(0))) for key in range(1, 60)]
+    row = extracted_however_cut(spark, reprints + site_rows(FLAT_SITE, [0, *range(60, 66)]))[0]
+    assert (row.text.split("\n"), row.neighbour_ids) == (story(0), [60, 61, 62, 63])
