@@ -1,7 +1,9 @@
 """Finding credentials in texts, in DataFrame operations only.
 
-A wide pattern proposes every long token and every assigned value. A random forest, trained on findings
-that people have labelled, then removes the false positives: hashes, ids, names and placeholders.
+A wide pattern proposes every long token, the whole value that a line assigns to a name with a credential
+word, and other assigned values of eight characters or more. A URL is searched instead of proposed. A random
+forest, trained on findings that people have labelled, then removes the false positives: hashes, ids, names
+and placeholders.
 """
 
 from __future__ import annotations
@@ -22,15 +24,6 @@ CONTEXT_CHARS = 64
 NEIGHBOUR_WORDS = 4
 FINDING_COLUMNS = ("candidate", "before", "after", "path")
 
-# The candidates: a quoted or bare value after = or :, and any long token that isn't a plain word.
-_QUOTED_VALUE = r"""(?<=["'])(?<=[=:>] ?["'])(?!\w++://)[^\s"']{8,}+(?=["'])"""
-_BARE_VALUE = r"""(?<=[=:] ?)(?!/|\w++://)[^\s"'<>,;&@]{8,}+"""
-_TOKEN = r"[\w+/-]"
-_LONG_TOKEN = (
-    rf"(?<!{_TOKEN})(?![A-Z]?[a-z]++(?!{_TOKEN})){_TOKEN}{{16,}}+(?:\.{_TOKEN}{{16,}}+){{0,2}}(?:==?+(?![\w\"']))?"
-)
-CANDIDATE = rf"(?<!\w)(?:{_QUOTED_VALUE}|{_BARE_VALUE}|{_LONG_TOKEN})"
-
 # Neighbouring words that announce a credential, another kind of value, or an illustration.
 CREDENTIAL_WORDS = """access api apikey auth authorization bearer credential credentials key pass passphrase passwd
     password private pwd secret token""".split()
@@ -38,6 +31,48 @@ IDENTIFIER_WORDS = """build card checksum class commit digest etag fingerprint g
     number order public request revision sha src trace url uuid version""".split()
 EXAMPLE_WORDS = "demo dummy example fake mock placeholder sample test".split()
 
+_SEPARATOR = r"""["']?+\]?+\h*+(?>:=|=>|=(?!=)|:(?!:))\h*+"""
+_OPENING_QUOTE = r"""(?:"{3}|'{3}|["'])?+"""
+_NO_URL = r"(?!\w++://)"
+
+# The separator after a name with a credential word in it, such as `DB_PASSWORD` and `secretKeyBase`.
+_CREDENTIAL_NAME = rf"(?i:{'|'.join(CREDENTIAL_WORDS)})s?(?![a-z])[\w.-]{{0,{CONTEXT_CHARS}}}"
+_ASSIGNS_CREDENTIAL = rf"(?<=\w)(?={_SEPARATOR})(?<={_CREDENTIAL_NAME}){_SEPARATOR}"
+
+# A bare credential goes on to the next blank, short of the punctuation, tag or further credential that follows it.
+_BARE_END = (
+    r"""[,;](?!\S)|["'](?![^\s,;)\]}>])|</"""
+    rf"""|[,;&][\w.-]++{_ASSIGNS_CREDENTIAL}|{_ASSIGNS_CREDENTIAL}(?:(?<=\h)|["'])"""
+)
+_WHOLE_VALUES = (
+    *(rf"(?<={quote})(?:\\.|{quote}{quote}(?!{quote})|[^{quote}\r\n])++" for quote in "\"'"),
+    rf"""(?<!["'])(?![{{\[]++["'])(?:(?!{_BARE_END})\S)++""",
+)
+_CREDENTIAL = rf"{_ASSIGNS_CREDENTIAL}{_OPENING_QUOTE}{_NO_URL}(?:{'|'.join(_WHOLE_VALUES)})"
+
+# In the query or the user part of a URL, the URL's own delimiters end it.
+_CREDENTIAL_IN_URL = (
+    rf"""(?={_ASSIGNS_CREDENTIAL})(?:(?<=[?&][\w.-]{{1,{CONTEXT_CHARS}}})=[^\s"'<>&]++"""
+    rf"""|(?<=://[\w.-]{{1,{CONTEXT_CHARS}}}):[^\s"'<>/]+(?=@))"""
+)
+
+# After any other name: a quoted or bare value of eight characters or more. Neither swallows a credential.
+_QUOTED_VALUE = rf"""(?<=[=:>])\h*+["']{_NO_URL}(?:(?!{_ASSIGNS_CREDENTIAL})[^\s"']){{8,}}+(?=["'=:\]])"""
+_BARE_VALUE = rf"""(?<=[=:])\h*+(?!/){_NO_URL}(?:(?!{_ASSIGNS_CREDENTIAL})[^\s"'<>,;&@]){{8,}}+"""
+
+# Anywhere: a long token that isn't a plain word.
+_TOKEN = r"[\w+/-]"
+_LONG_TOKEN = (
+    rf"(?<!{_TOKEN})(?![A-Z]?[a-z]++(?!{_TOKEN})){_TOKEN}{{16,}}+(?:\.{_TOKEN}{{16,}}+){{0,2}}"
+    rf"""(?:(?!{_ASSIGNS_CREDENTIAL})==?+(?![\w"']))?"""
+)
+
+# A lookbehind can't span any number of blanks, so a match is the candidate with its `_LEAD` before it.
+CANDIDATE = (
+    rf"(?={_SEPARATOR})(?:{_CREDENTIAL_IN_URL}|{_CREDENTIAL})|(?<!\w)(?:{_QUOTED_VALUE}|{_BARE_VALUE}|{_LONG_TOKEN})"
+)
+_LEAD = rf"^(?:{_SEPARATOR})?+\h*+{_OPENING_QUOTE}"
+
 # Kinds of path: illustrations, configuration, and generated files.
 PATH_KINDS = (
     r"test|spec|example|sample|fixture|mock|docs?/|readme",
@@ -78,14 +113,18 @@ def find_candidates(docs: DataFrame, path_column: str | None = None) -> DataFram
     split = split.where("size(found) > 0").withColumn("gaps", once(F.split("text", CANDIDATE)))
     found, gaps = F.col("found"), F.col("gaps")
 
-    def describe(candidate: Column, number: Column) -> Column:
-        earlier = F.concat_ws("", F.get(gaps, number - 1), F.get(found, number - 1), gaps[number])
+    def lead(number: Column) -> Column:
+        return F.regexp_extract(F.get(found, number), _LEAD, 0)
+
+    def describe(match: Column, number: Column) -> Column:
+        earlier = F.concat_ws("", F.get(gaps, number - 1), F.get(found, number - 1), gaps[number], lead(number))
+        later = F.concat_ws("", gaps[number + 1], lead(number + 1))
         return F.struct(
             number.alias("number"),
-            candidate.alias("candidate"),
+            F.regexp_replace(match, _LEAD, "").alias("candidate"),
             F.substring_index(F.right(earlier, F.lit(CONTEXT_CHARS)), "\n", -1).alias("before"),
-            F.substring_index(F.left(gaps[number + 1], F.lit(CONTEXT_CHARS)), "\n", 1).alias("after"),
-            (F.length(gaps[number]) + F.length(candidate)).alias("advance"),
+            F.substring_index(F.left(later, F.lit(CONTEXT_CHARS)), "\n", 1).alias("after"),
+            (F.length(gaps[number]) + F.length(match)).alias("advance"),
         )
 
     end = F.sum("advance").over(Window.partitionBy("document").orderBy("number"))

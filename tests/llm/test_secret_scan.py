@@ -77,6 +77,31 @@ def test_candidates_are_long_tokens_and_assigned_values_with_their_places(spark)
     assert (rows[0].after, rows[1].before) == ("", "pwd='")
 
 
+def test_an_assigned_credential_is_proposed_whole(spark):
+    # All of these credentials are made up for the test.
+    cases = {
+        "DB_PASSWORD=P@ssw0rd!2024": ["P@ssw0rd!2024"],
+        "password:" + " \t" * 200 + "Tr4mw!re92Kq": ["Tr4mw!re92Kq"],
+        'passphrase   =   "plum otter, \\"gravel\\" tide" # note': ['plum otter, \\"gravel\\" tide'],
+        "pwd=x7!\r\nsecret: 'it''s 9'": ["x7!", "it''s 9"],
+        "PASSWORD_PROD=a,b;c&d<e'f;": ["a,b;c&d<e'f"],
+        "DATABASE_ADMIN_PASSWORD=@b3": ["DATABASE_ADMIN_PASSWORD", "@b3"],
+        "env: PGPASSWORD=P@ss": ["PGPASSWORD", "P@ss"],
+        "pwd=a@1;token=b@2": ["a@1", "b@2"],
+        '{"auth":{"apiKey":"a b"}}': ["a b"],
+        "conf['secret'] => 'c d'": ["c d"],
+        "api_url = https://token:a@1@x.test/?key=b2&x=1": ["a@1", "b2"],
+        'colour:     aquamarine, size =\t\t"enormous"': ["aquamarine", "enormous"],
+        'password = ""\ntoken:\nauthor: Kim': [],
+        'secret = "' + "a b" * 50_000 + '"\npwd=' + "a@" * 50_000: ["a b" * 50_000, "a@" * 50_000],
+    }
+    texts = list(cases)
+    rows = find_candidates(documents(spark, list(enumerate(texts)))).orderBy("start").collect()
+    assert {text: [row.candidate for row in rows if texts[row.doc_id] == text] for text in texts} == cases
+    for row in rows:
+        assert texts[row.doc_id][row.start - len(row.before) :].startswith(row.before + row.candidate + row.after)
+
+
 def test_a_scan_covers_whole_texts_and_odd_rows_without_python(spark, scanner):
     leak = f'api_key = "{KEY}"'
     rows = [(1, f"{LONG_TEXT}\n{leak}"), (None, leak), (2, leak), (2, leak), (3, leak, "tests/a.py")]
