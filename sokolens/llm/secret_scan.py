@@ -75,11 +75,14 @@ _LEAD = rf"^(?:{_SEPARATOR})?+\h*+{_OPENING_QUOTE}"
 
 # Kinds of path: illustrations, configuration, and generated files.
 PATH_KINDS = (
-    r"test|spec|example|sample|fixture|mock|docs?/|readme",
+    r"(?<![a-z])(?:(?:conftest|test(?:data|ing)?|spec|example|sample|fixture|mock|readme)s?(?![a-z])|docs?/)",
     r"\.env|config|settings|secret|credential|deploy|\.(?:ya?ml|ini|toml|properties|tf)$",
-    r"lock|\.sum$|\.min\.|\.map$|\.svg$|\.log$|vendor|node_modules",
+    r"[.-]lock(?![a-z])|\.sum$|\.min\.|\.map$|\.svg$|\.log$|(?<![^/])vendor/|node_modules",
 )
 
+# How the keys of well-known services begin. Such a key can be live even in a test or an example.
+VENDOR_PREFIX = r"^(?:A[KS]IA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|[rs]k_live_|xox[abprs]-)"
+
 # Words that names and placeholders are commonly made of.
 DICTIONARY = (
     *CREDENTIAL_WORDS,
@@ -149,7 +152,7 @@ def _nearness(neighbours: Column, wanted: Sequence[str]) -> Column:
 
 
 def _features(dictionary: Sequence[str]) -> Column:
-    """Length, character transitions, alphabet, dictionary coverage, path and neighbouring words."""
+    """Length, character transitions, alphabet, dictionary coverage, path, neighbouring words and prefix."""
     candidate, length = F.col("candidate"), F.greatest(F.length("candidate"), F.lit(1))
     lowered = F.lower(candidate)
     longest_first = "|".join(map(re.escape, sorted({word.lower() for word in dictionary}, key=lambda w: (-len(w), w))))
@@ -169,6 +172,7 @@ def _features(dictionary: Sequence[str]) -> Column:
         _nearness(after, EXAMPLE_WORDS),
         F.col("before").rlike(r"""[=:]\s*["']?$"""),
         F.col("after").rlike(r"""^["']?\s*[=:(]"""),
+        candidate.rlike(VENDOR_PREFIX),
     ]
     return F.array(*(feature.cast("double") for feature in features))
 
