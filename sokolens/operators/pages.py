@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from sokolens import rules
 from sokolens.functions.times import utc_day
 from sokolens.operators.adverts import first_sightings, with_listing_columns
 from sokolens.operators.crawl import PAGE, best_per_page, rate_captures
-from sokolens.operators.payloads import advert_slots, decoded_adverts, with_payload
+from sokolens.operators.payloads import DECODING_SETTINGS, advert_slots, decoded_adverts, with_payload
+from sokolens.session import materialize, session_settings
 
 
 def crawl_runs(captures: DataFrame) -> DataFrame:
@@ -29,6 +32,12 @@ def decode_pages(captures: DataFrame) -> DataFrame:
     return chosen.select(*PAGE, "preference", "fetched_at", "capture_id", *found)
 
 
+def store_decoded_pages(captures: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Compute `decode_pages` once through `store`, handing Python only a few megabytes of pages at a time."""
+    with session_settings(captures.sparkSession, DECODING_SETTINGS):
+        return store(decode_pages(captures))
+
+
 def page_adverts(pages: DataFrame) -> DataFrame:
     """One row per decoded advert, with its page and an `advert_row_id`."""
     adverts = pages.select(*PAGE, "fetched_at", "capture_id", F.inline_outer("adverts")).where("slot IS NOT NULL")

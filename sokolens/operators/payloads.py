@@ -1,5 +1,7 @@
 """Finding the JSON state that the site embeds in a page, and the adverts in it."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -41,6 +43,11 @@ _ARROW_ADVERTS = pa.list_(
 )
 DECODED_ADVERTS = from_arrow_type(_ARROW_ADVERTS)
 
+# Adverts take several times their payload's size as Python objects, so they are sent back after so much payload.
+CHARACTERS_PER_REPLY = 250_000
+# A worker also holds the batch that it is reading, which by default may have 10,000 pages.
+DECODING_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def _slot_count(script: Column) -> Column:
     """The length of a JSON array, or null if the text is anything else.
@@ -101,8 +108,17 @@ def decoded_adverts(payload: Column | str) -> Column:
     """An array of the payload's adverts with their pointers followed. Pages travel in Arrow batches."""
 
     @F.arrow_udf(DECODED_ADVERTS)
-    def decode(payloads: pa.Array) -> pa.Array:
-        return pa.array([decode_adverts(text.as_py()) for text in payloads], _ARROW_ADVERTS)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for payloads in batches:
+            pages, characters = [], 0
+            for value in payloads:
+                if characters >= CHARACTERS_PER_REPLY:
+                    yield pa.array(pages, _ARROW_ADVERTS)
+                    pages, characters = [], 0
+                text = value.as_py() or ""
+                pages.append(decode_adverts(text))
+                characters += len(text)
+            yield pa.array(pages, _ARROW_ADVERTS)
 
     return decode(payload)
 

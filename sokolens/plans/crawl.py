@@ -15,8 +15,8 @@ from sokolens.functions.times import utc_day
 from sokolens.operators import losses
 from sokolens.operators.crawl import page_manifest, rejected_requests
 from sokolens.operators.deliveries import expected_runs
-from sokolens.operators.pages import crawl_runs, decode_pages, page_listings
-from sokolens.session import materialize, release, run_together
+from sokolens.operators.pages import crawl_runs, page_listings, store_decoded_pages
+from sokolens.session import release, run_together
 from sokolens.sources.snapshots import Run, list_runs, with_snapshot
 from sokolens.sources.tables import Table
 from sokolens.sources.warehouse import Warehouse
@@ -72,7 +72,7 @@ def scrape_to_staging(
     if categories:
         captures = captures.where(F.col("category").isin(*categories))
     runs = list_runs(crawl_runs(captures))
-    pages = materialize(decode_pages(captures))
+    pages = store_decoded_pages(captures)
     write = partial(warehouse.staging.write, page_listings(pages, origin), runs)
     run_together(warehouse.spark, (write, partial(audit_losses, pages, runs, warehouse, origin)))
     release(pages)

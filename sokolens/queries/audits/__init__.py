@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sokolens.analytics import audits
 from sokolens.operators.crawl import page_manifest
 from sokolens.operators.losses import with_running_total
-from sokolens.operators.pages import crawl_runs, decode_pages
+from sokolens.operators.pages import crawl_runs, store_decoded_pages
 from sokolens.plans.crawl import audit_losses
 from sokolens.queries.listings import clean_rows, slim_facts
-from sokolens.session import materialize
 from sokolens.sources.inputs import Inputs
 from sokolens.sources.snapshots import list_runs
 from sokolens.sources.warehouse import Warehouse
@@ -51,5 +50,5 @@ def frequent_untagged_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the scrape finds, drops and keeps on every page. The dropped adverts and each run's counts are stored."""
     captures = Inputs(spark, data_dir).page_captures()
-    pages, runs = materialize(decode_pages(captures)), list_runs(crawl_runs(captures))
+    pages, runs = store_decoded_pages(captures), list_runs(crawl_runs(captures))
     return with_running_total(audit_losses(pages, runs, Warehouse.scratch(spark)))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sokolens import rules, schemas
 from sokolens.operators.crawl import best_per_page
-from sokolens.operators.pages import crawl_runs, decode_pages, page_listings
+from sokolens.operators.pages import crawl_runs, page_listings, store_decoded_pages
 from sokolens.operators.payloads import DECODED_ADVERTS
 from sokolens.plans.crawl import audit_losses
 from sokolens.plans.daily import apply_crawls
@@ -45,7 +45,8 @@ def refresh_from_captures(
     """
     runs = list_runs(crawl_runs(captures))
     best_pages = warehouse.table("state/best_pages", _DECODED_PAGE, "snapshot")
-    decoded = warehouse.hold("decoded_pages", with_snapshot(decode_pages(captures), "scrape_date", "category"))
+    held = store_decoded_pages(captures, partial(warehouse.hold, "decoded_pages"))
+    decoded = with_snapshot(held, "scrape_date", "category")
     merge_into(best_pages, decoded, lambda stored, new: best_per_page(stored.unionByName(new)), batch_id=batch_id)
     pages = best_pages.read([run.snapshot for run in runs])
     # Listings skip the staging CSV here, but are stored as they would come out of it.

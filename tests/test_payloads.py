@@ -1,14 +1,17 @@
 """Finding and decoding payloads. The broken pages here are made up for the tests."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from sokolens import schemas
 from sokolens.operators import payloads
-from sokolens.operators.pages import decode_pages, page_listings
+from sokolens.operators.pages import decode_pages, page_listings, store_decoded_pages
 from sokolens.queries.crawl import extract_payloads, resolve_adverts
+from sokolens.session import materialize
 from tests.compare import assert_same_rows
 from tests.plain_pages import adverts_of, payload_of
-from tests.samples import capture, day, frame, page
+from tests.samples import capture, day, frame, page, page_of
 
 GOOD = '[{"adverts_list": 1}, "<b>"] '
 
@@ -133,3 +136,37 @@ def test_a_cycle_drops_only_the_adverts_that_use_it(spark):
 def test_half_a_surrogate_pair_does_not_fail_the_job(spark):
     (advert,) = decoded(spark, {"guid": "g", "title": "cut off " + chr(0xD83D)})
     assert advert.title == "cut off ?"
+
+
+def test_a_worker_holds_few_decoded_pages_however_large_its_batch(spark, monkeypatch):
+    class Counted(dict):
+        alive = 0
+
+        def __init__(self, fields):
+            Counted.alive += 1
+            super().__init__(guid=fields["guid"], title=str(Counted.alive))
+
+        def __or__(self, more):
+            self.update(more)
+            return self
+
+        def __del__(self):
+            Counted.alive -= 1
+
+    monkeypatch.setattr(payloads.payload_graph, "_typed_advert", Counted)
+    payload = F.format_string(f'[{{"guid": "%d", "title": "{"x" * 2000}"}}]', "id").alias("payload")
+    pages = spark.range(0, 3000, 1, 1).select(F.col("id").alias("capture_id"), payload)
+    adverts = payloads.resolve_adverts(pages).collect()
+    assert [(row.capture_id, row.guid) for row in adverts] == [(number, str(number)) for number in range(3000)]
+    assert max(int(row.title) for row in adverts) < 300
+
+
+def test_jobs_hand_python_their_pages_in_small_batches(spark):
+    @F.arrow_udf("bigint")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    sizes = spark.range(0, 2000, 1, 1).select(batch_bytes(F.rpad("id", 10_000, "x")).alias("size"))
+    captures = frame(spark, schemas.PAGE_CAPTURE, [capture(page_of("a"))])
+    stored = store_decoded_pages(captures, lambda _: materialize(sizes))
+    assert stored.agg(F.max("size")).first()[0] < 3_000_000
