@@ -10,6 +10,8 @@ through others, are one item. There are three kinds of link:
 * Succession: an advert begins, at a similar price, soon after another with its signature has ended and
   while no lookalike is online. Stock wording has many lookalikes in a large market, so every advert also
   has ever narrower signatures, with its whole title, its price range and at last its exact text and price.
+
+An advert has about ten signatures, so those rows carry only its number and days, never its id, text or prices.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from sokolens.functions.prices import has_real_price
 from sokolens.functions.text import WORD_CHARACTERS, first_non_empty, fold, words
 from sokolens.operators.components import group_linked
 from sokolens.operators.skew import join_summary, with_group_values
-from sokolens.session import materialize
+from sokolens.session import materialize, release
 
 # The most adverts that may be expected to share a seller's own words by coincidence.
 MAX_CHANCE_MATCHES = 0.05
@@ -36,6 +38,9 @@ MAX_PRICE_CHANGE = 1.5
 PRICE_RANGE = 0.3
 
 _WORDING = ["category", "location", "condition", "title", "description_snippet"]
+_SHOWN = ["category", "location", "title", "price_kes"]
+# An advert's number and the days between which it was online.
+_SPAN = ["advert", "first_seen", "last_seen"]
 
 
 def _real_price() -> Column:
@@ -70,30 +75,53 @@ def _signature(*parts: Column | str) -> Column:
     return F.unhex(F.md5(F.concat_ws("\t", *parts))).alias("signature")
 
 
+def _versions(listings: DataFrame) -> DataFrame:
+    """Each wording and price that an id had at a URL, with its days and with hashes in place of its long texts."""
+    exact = F.concat_ws("\t", fold("title"), fold("description_snippet"), "price_kes")
+    return (
+        listings.groupBy("listing_id", "listing_url", *_WORDING, "price_kes")
+        .agg(F.min("scrape_date").alias("first_seen"), F.max("scrape_date").alias("last_seen"))
+        .withColumns({"subject": _subject(), "phrases": _phrases(), "title_words": _title_words()})
+        .withColumn("wording", F.xxhash64("subject", "title_words", F.sort_array("phrases")))
+        .withColumns({"url": _signature("listing_url"), "exact": _signature("wording", exact)})
+        .withColumn("phrases", F.transform("phrases", lambda phrase: F.xxhash64("category", phrase)))
+        .drop("listing_url", "condition", "description_snippet")
+    )
+
+
+def _numbered_adverts(versions: DataFrame) -> DataFrame:
+    """Each id as last seen, with its first and last price and an `advert` number, which holds once it is stored."""
+    adverts = versions.groupBy("listing_id").agg(
+        F.min(F.struct("first_seen", _real_price().alias("first_price"))).alias("first"),
+        F.max(F.struct("last_seen", _real_price().alias("last_price"))).alias("last"),
+        F.max(F.struct("last_seen", *_SHOWN)).alias("latest"),
+    )
+    number = F.monotonically_increasing_id().alias("advert")
+    return adverts.select(number, "listing_id", "first.*", "last.last_price", "latest.*")
+
+
 def _url_signatures(versions: DataFrame) -> DataFrame:
-    titled = versions.select("listing_id", "listing_url", _title_words().alias("title")).distinct()
-    judged = with_group_values(titled, ["listing_url"], low=F.min("title"), high=F.max("title"), ids=F.count("*"))
-    return judged.where("low = high AND ids > 1").select("listing_id", _signature("listing_url"))
+    titled = versions.selectExpr("advert", "url AS signature", "title_words AS title_hash").distinct()
+    bounds = {"low": F.min("title_hash"), "high": F.max("title_hash")}
+    judged = with_group_values(titled, ["signature"], **bounds, ids=F.count("*"))
+    return judged.where("low = high AND ids > 1").select("advert", "signature")
 
 
 def _weigh_texts(versions: DataFrame) -> DataFrame:
     """Each advert's phrase sets, with the number and the log of the share of its category's texts that use a phrase."""
-    texts = materialize(versions.select("listing_id", "category", "subject", "phrases").distinct())
+    distinct = versions.select(*_SPAN, "category", "subject", "phrases").distinct()
+    texts = materialize(distinct.withColumn("text", F.monotonically_increasing_id()))
     sizes = materialize(texts.groupBy("category").agg(F.count("*").alias("texts")))
-    uses = (
-        texts.withColumn("text", F.xxhash64("phrases"))
-        .withColumn("phrase", F.explode("phrases"))
-        .select("listing_id", "category", "subject", "text", F.xxhash64("category", "phrase").alias("phrase"))
-    )
+    uses = with_group_values(texts.select("text", F.explode("phrases").alias("phrase")), ["phrase"], uses=F.count("*"))
+    counted = uses.groupBy("text").agg(F.sort_array(F.collect_list(F.struct("uses", "phrase"))).alias("phrases"))
+    weighed = F.expr("transform(phrases, p -> struct(p.uses, p.phrase, ln(p.uses / texts) AS log_share))")
     return (
-        join_summary(with_group_values(uses, ["phrase"], uses=F.count("*")), sizes, ["category"])
-        .withColumn("log_share", F.expr("ln(uses / texts)"))
-        .groupBy("subject", "text", "listing_id")
-        .agg(
-            F.bit_xor("phrase").alias("phrase_set"),
-            F.sum("log_share").alias("log_chance"),
-            F.sort_array(F.collect_list(F.struct("uses", "phrase", "log_share"))).alias("phrases"),
-        )
+        join_summary(texts.drop("phrases"), sizes, ["category"])
+        .join(counted, "text")
+        .withColumn("phrases", weighed)
+        .withColumn("phrase_set", F.expr("aggregate(phrases, 0L, (so_far, p) -> so_far ^ p.phrase)"))
+        .withColumn("log_chance", F.expr("aggregate(phrases, 0D, (so_far, p) -> so_far + p.log_share)"))
+        .select(*_SPAN, "subject", "phrase_set", "log_chance", "phrases")
     )
 
 
@@ -106,7 +134,7 @@ def _text_signatures(versions: DataFrame) -> DataFrame:
         " struct(0L AS phrase, 0D AS log_gain))"
     )
     return texts.select("*", F.inline(variants)).select(
-        "listing_id",
+        *_SPAN,
         _signature("subject", F.expr("phrase_set ^ phrase")),
         F.expr("size(phrases) - int(phrase != 0) AS phrase_count"),
         F.expr("get(phrases, int(phrases[0].phrase = phrase)).uses AS uses"),
@@ -121,50 +149,57 @@ def _own_words(signatures: DataFrame, max_chance_matches: float) -> DataFrame:
     """
     unlikely = signatures.where(F.col("log_chance_matches") <= math.log(max_chance_matches))
     held = with_group_values(unlikely, ["signature"], holders=F.count("*"))
-    return held.where("holders > 1 AND 2 * holders > uses").select("listing_id", "signature")
+    return held.where("holders > 1 AND 2 * holders > uses").select("advert", "signature")
 
 
 def _narrow_signatures(versions: DataFrame) -> DataFrame:
     """The whole title and all phrases, if any: alone, with each price range, and with the exact text and price."""
     scaled = F.log(_real_price()) / PRICE_RANGE
     ranges = (F.concat(F.lit(f"{offset}:"), F.floor(scaled + offset)) for offset in (0, 0.5))
-    exact = F.concat_ws("\t", fold("title"), fold("description_snippet"), "price_kes")
-    return (
-        versions.withColumn("wording", F.xxhash64("subject", _title_words(), F.sort_array("phrases")))
-        .select("listing_id", "wording", F.explode(F.array_compact(F.array(F.lit(""), *ranges, exact))).alias("detail"))
-        .select("listing_id", _signature("wording", "detail"))
-    )
+    priced = (F.when(has_real_price(), _signature("wording", price_range)) for price_range in ranges)
+    signatures = F.explode(F.array(_signature("wording", F.lit("")), *priced, "exact")).alias("signature")
+    return versions.select(*_SPAN, signatures).where("signature IS NOT NULL")
 
 
-def _successions(versions: DataFrame, signatures: DataFrame) -> DataFrame:
-    """A signature for each advert and the one that it follows.
+def _followers(signatures: DataFrame) -> DataFrame:
+    """Each `later` advert that is alone on a signature when it begins, soon after one `earlier` advert has left it.
 
-    Adverts are reduced to one row per signature and day, so a signature has no more rows than the calendar.
+    Adverts are first reduced to one row per signature and span of days, so the calendar bounds a signature's rows.
+    It only matters whether a span has one advert or more, and that needs no separate removal of repeats.
     """
-    spans = versions.groupBy("listing_id").agg(
-        F.min(F.struct(F.col("first_seen").alias("day"), _real_price().alias("price"))).alias("first"),
-        F.max(F.struct(F.date_add("last_seen", 1).alias("day"), _real_price().alias("price"))).alias("last"),
+    spans = signatures.groupBy("signature", "first_seen", "last_seen").agg(
+        F.min("advert").alias("advert"), F.expr("if(min(advert) = max(advert), 1, 2) AS adverts")
     )
-    dated = signatures.distinct().join(spans, "listing_id")
-    events = dated.selectExpr("signature", "listing_id", "stack(2, 1, first, -1, last) AS (change, event)")
-    advert = F.struct("event.day", "event.price", "listing_id")
-    days = events.groupBy("signature", "event.day").agg(
+    # Spans become two events each only after their last shuffle.
+    events = spans.repartition("signature").selectExpr(
+        "signature", "advert", "stack(2, adverts, first_seen, -adverts, date_add(last_seen, 1)) AS (change, day)"
+    )
+    days = events.groupBy("signature", "day").agg(
         F.sum("change").alias("change"),
-        F.count_if(F.col("change") < 0).alias("endings"),
-        F.max(F.when(F.col("change") > 0, advert)).alias("begun"),
-        F.max(F.when(F.col("change") < 0, advert)).alias("ended"),
+        F.expr("sum(if(change < 0, -change, 0)) AS endings"),
+        F.expr("max(if(change > 0, advert, NULL)) AS begun"),
+        F.expr("max(if(change < 0, advert, NULL)) AS ended"),
+    )
+    so_far = Window.partitionBy("signature").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest_ending = F.max(F.expr("if(endings > 0, struct(day, ended, endings), NULL)")).over(so_far)
+    return (
+        days.withColumns({"online": F.sum("change").over(so_far), "ending": latest_ending})
+        .where("begun IS NOT NULL AND online = 1 AND ending.endings = 1")
+        .where(F.datediff("day", "ending.day") < MAX_REPOST_GAP_DAYS)
+        .selectExpr("ending.ended AS earlier", "begun AS later")
+        .distinct()
     )
-    so_far = Window.partitionBy("signature").orderBy("day")
-    latest_ending = F.max(F.expr("if(endings > 0, struct(ended.*, endings), NULL)")).over(so_far)
-    price_change = F.zeroifnull(F.abs(F.log(F.col("begun.price") / F.col("earlier.price"))))
+
+
+def _successions(adverts: DataFrame, signatures: DataFrame) -> DataFrame:
+    """A signature for each advert and the one that it follows at a similar price."""
+    price_change = F.zeroifnull(F.abs(F.log(F.col("first_price") / F.col("last_price"))))
     return (
-        days.withColumns({"online": F.sum("change").over(so_far), "earlier": latest_ending})
-        .where("begun IS NOT NULL AND online = 1 AND earlier.endings = 1")
-        .where((F.datediff("day", "earlier.day") < MAX_REPOST_GAP_DAYS) & (price_change <= math.log(MAX_PRICE_CHANGE)))
-        .select(
-            F.explode(F.array("earlier.listing_id", "begun.listing_id")).alias("listing_id"),
-            _signature(F.lit("follows"), "earlier.listing_id"),
-        )
+        _followers(signatures)
+        .join(adverts.selectExpr("advert AS earlier", "last_price"), "earlier")
+        .join(adverts.selectExpr("advert AS later", "first_price"), "later")
+        .where(price_change <= math.log(MAX_PRICE_CHANGE))
+        .select(F.explode(F.array("earlier", "later")).alias("advert"), _signature(F.lit("follows"), "earlier"))
     )
 
 
@@ -173,25 +208,20 @@ def match_same_items(listings: DataFrame, max_chance_matches: float = MAX_CHANCE
 
     It takes clean rows rather than facts, because facts keep only one paid slot per day.
     """
-    versions = materialize(
-        listings.groupBy("listing_id", "listing_url", *_WORDING, "price_kes")
-        .agg(F.min("scrape_date").alias("first_seen"), F.max("scrape_date").alias("last_seen"))
-        .withColumns({"subject": _subject(), "phrases": _phrases()})
-    )
+    by_id = materialize(_versions(listings))
+    adverts = materialize(_numbered_adverts(by_id))
+    hashes = by_id.drop("first_seen", "last_seen", "location", "title")
+    versions = materialize(hashes.join(adverts.select("listing_id", *_SPAN), "listing_id").drop("listing_id"))
+    release(by_id)
     texts = materialize(_text_signatures(versions))
-    likenesses = texts.where("phrase_count > 1").select("listing_id", "signature").union(_narrow_signatures(versions))
+    likenesses = texts.where("phrase_count > 1").select(*_SPAN, "signature").union(_narrow_signatures(versions))
     links = _url_signatures(versions).union(_own_words(texts, max_chance_matches))
-    links = links.union(_successions(versions, likenesses))
-    groups = group_linked(materialize(links.distinct()), "listing_id", via="signature")
-    shown = ["category", "location", "title", "price_kes"]
-    adverts = (
-        versions.groupBy("listing_id")
-        .agg(F.min("first_seen").alias("first_seen"), F.max(F.struct("last_seen", *shown)).alias("latest"))
-        .join(groups, "listing_id", "left")
-        .selectExpr("listing_id", "coalesce(group_id, listing_id) AS item_id", "first_seen", "latest.*")
-    )
-    counted = with_group_values(materialize(adverts), ["item_id"], advert_count=F.count("*"))
-    return counted.select("listing_id", "item_id", "advert_count", *shown, "first_seen", "last_seen")
+    links = materialize(links.union(_successions(adverts, likenesses)).distinct())
+    groups = group_linked(links, "advert", via="signature")
+    release(versions, texts, links)
+    grouped = adverts.join(groups, "advert", "left").withColumn("item", F.coalesce("group_id", "advert"))
+    items = with_group_values(materialize(grouped), ["item"], item_id=F.min("listing_id"), advert_count=F.count("*"))
+    return items.select("listing_id", "item_id", "advert_count", *_SHOWN, "first_seen", "last_seen")
 
 
 def true_supply(matches: DataFrame) -> DataFrame:

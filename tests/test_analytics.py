@@ -1,5 +1,6 @@
 """The analyses that SQL can't state, against direct calculations in Python."""
 
+import re
 from collections import defaultdict
 from datetime import timedelta
 from random import Random
@@ -7,6 +8,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sokolens.analytics import lifecycle, outliers, same_item, sketches
 from sokolens.operators.staging import clean_listings
@@ -181,3 +183,29 @@ def test_nearly_all_equally_worded_reposts_in_the_samples_are_one_item(spark, da
     reposts = sql_result("reposted_adverts", data_dir).to_pylist()
     joined = [not items_at[pair["listing_url"]].isdisjoint(items_at[pair["earlier_url"]]) for pair in reposts]
     assert sum(joined) >= 0.93 * len(joined) > 30
+
+
+@pytest.fixture
+def shuffles(capsys, monkeypatch) -> list[set[str]]:
+    """The columns of every shuffle that the test's Parquet writes plan."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        writer._df.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+        found.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return found
+
+
+def test_signatures_are_shuffled_without_ids_and_an_advert_is_no_lookalike_of_itself(spark, shuffles):
+    repriced = [raw("z", 1, price_kes=6e5), raw("z", 2, price_kes=6.1e5), raw("again", 4, price_kes=6.2e5)]
+    twins = [raw(name, on, location="Kisumu") for name, on in (("twin", 1), ("other-twin", 1), ("after-twins", 3))]
+    matches = same_item.match_same_items(clean_listings(raw_frame(spark, repriced + twins)))
+
+    expected = [("z", "again", 2), ("again", "again", 2), *((row["listing_id"], row["listing_id"], 1) for row in twins)]
+    assert_same_rows(matches.select("listing_id", "item_id", "advert_count"), expected)
+    signed = [columns for columns in shuffles if "signature" in columns]
+    assert signed and not any(columns & {"listing_id", "title", "price_kes"} for columns in signed)
