@@ -203,6 +203,14 @@ def _successions(adverts: DataFrame, signatures: DataFrame) -> DataFrame:
     )
 
 
+def _shared_items(adverts: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each advert that isn't alone, its group's least id as `item_id` and the group's size as `advert_count`."""
+    members = groups.union(groups.selectExpr("group_id AS advert", "group_id").distinct())
+    named = materialize(members.join(adverts.select("advert", "listing_id"), "advert"))
+    items = with_group_values(named, ["group_id"], item_id=F.min("listing_id"), advert_count=F.count("*"))
+    return items.select("advert", "item_id", "advert_count")
+
+
 def match_same_items(listings: DataFrame, max_chance_matches: float = MAX_CHANCE_MATCHES) -> DataFrame:
     """Each listing id as last seen, with its `item_id` and the number of adverts for that item.
 
@@ -219,9 +227,9 @@ def match_same_items(listings: DataFrame, max_chance_matches: float = MAX_CHANCE
     links = materialize(links.union(_successions(adverts, likenesses)).distinct())
     groups = group_linked(links, "advert", via="signature")
     release(versions, texts, links)
-    grouped = adverts.join(groups, "advert", "left").withColumn("item", F.coalesce("group_id", "advert"))
-    items = with_group_values(materialize(grouped), ["item"], item_id=F.min("listing_id"), advert_count=F.count("*"))
-    return items.select("listing_id", "item_id", "advert_count", *_SHOWN, "first_seen", "last_seen")
+    item = "coalesce(item_id, listing_id) AS item_id", "coalesce(advert_count, 1) AS advert_count"
+    matched = adverts.join(_shared_items(adverts, groups), "advert", "left")
+    return matched.selectExpr("listing_id", *item, *_SHOWN, "first_seen", "last_seen")
 
 
 def true_supply(matches: DataFrame) -> DataFrame:

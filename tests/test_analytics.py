@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from sokolens.analytics import lifecycle, outliers, same_item, sketches
 from sokolens.operators.staging import clean_listings
 from sokolens.queries import market
+from sokolens.session import materialize, session_settings
 from tests.compare import assert_same_rows, sql_result
 from tests.samples import ORIGIN, raw, raw_frame
 
@@ -209,3 +210,12 @@ def test_signatures_are_shuffled_without_ids_and_an_advert_is_no_lookalike_of_it
     assert_same_rows(matches.select("listing_id", "item_id", "advert_count"), expected)
     signed = [columns for columns in shuffles if "signature" in columns]
     assert signed and not any(columns & {"listing_id", "title", "price_kes"} for columns in signed)
+
+
+def test_counting_supply_shuffles_titles_only_until_each_advert_has_its_latest(spark, shuffles):
+    listings = clean_listings(raw_frame(spark, [raw("a", 1), raw("a-again", 3), raw("b", location="Kisumu")]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        supply = materialize(same_item.true_supply(same_item.match_same_items(listings)))
+
+    assert_same_rows(supply, [("cars", "Nairobi", 2, 1, 2.0), ("cars", "Kisumu", 1, 1, 1.0)])
+    assert sum("title" in columns for columns in shuffles) == 1
