@@ -22,7 +22,7 @@ PAGES_PER_STRETCH = 10_000
 
 def dropped_adverts(pages: DataFrame, origin: str = rules.SITE_ORIGIN) -> DataFrame:
     """Every advert on the decoded pages that gives no listing, with its capture, slot and first `reason`."""
-    adverts = page_adverts(pages)
+    adverts = page_adverts(pages, "title", "guid", "slug", "url")
     identified = with_listing_id(with_listing_url(adverts.where(is_filled("title")), origin))
     sightings = identified.where("natural_id IS NOT NULL").select(*PAGE, "capture_id", "slot", "natural_id")
     place = F.struct("page_num", "slot")

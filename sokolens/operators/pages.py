@@ -11,7 +11,7 @@ from sokolens import rules
 from sokolens.functions.times import utc_day
 from sokolens.operators.adverts import first_sightings, with_listing_columns
 from sokolens.operators.crawl import PAGE, best_per_page, rate_captures
-from sokolens.operators.payloads import DECODING_SETTINGS, advert_slots, decoded_adverts, with_payload
+from sokolens.operators.payloads import DECODING_SETTINGS, with_adverts, with_payload
 from sokolens.session import materialize, session_settings
 
 
@@ -28,8 +28,7 @@ def decode_pages(captures: DataFrame) -> DataFrame:
     The markup is cut away before the shuffle, and only the chosen captures are decoded.
     """
     chosen = best_per_page(with_payload(rate_captures(captures)))
-    found = advert_slots("payload")["slot"].alias("slots"), decoded_adverts("payload").alias("adverts")
-    return chosen.select(*PAGE, "preference", "fetched_at", "capture_id", *found)
+    return with_adverts(chosen).select(*PAGE, "preference", "fetched_at", "capture_id", "slots", "adverts")
 
 
 def store_decoded_pages(captures: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
@@ -38,8 +37,14 @@ def store_decoded_pages(captures: DataFrame, store: Callable[[DataFrame], DataFr
         return store(decode_pages(captures))
 
 
-def page_adverts(pages: DataFrame) -> DataFrame:
-    """One row per decoded advert, with its page and an `advert_row_id`."""
+def page_adverts(pages: DataFrame, *fields: str) -> DataFrame:
+    """One row per decoded advert, with its page and an `advert_row_id`.
+
+    Spark reads every field of the structs that it explodes. Naming `fields` has it read only those and the slot.
+    """
+    if fields:
+        named = (F.col(f"adverts.{name}").alias(name) for name in ("slot", *fields))
+        pages = pages.withColumn("adverts", F.arrays_zip(*named))
     adverts = pages.select(*PAGE, "fetched_at", "capture_id", F.inline_outer("adverts")).where("slot IS NOT NULL")
     return adverts.withColumn("advert_row_id", F.concat_ws("/", "capture_id", "slot"))
 

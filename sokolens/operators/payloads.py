@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from sokolens import rules
 from sokolens.operators import payload_graph
-from sokolens.operators.payload_graph import decode_adverts
+from sokolens.operators.payload_graph import decode_payload
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(payload_graph)
@@ -41,6 +41,7 @@ _ARROW_ADVERTS = pa.list_(
         }
     )
 )
+_ARROW_PAGE = pa.struct({"slots": pa.list_(pa.int32()), "adverts": _ARROW_ADVERTS})
 DECODED_ADVERTS = from_arrow_type(_ARROW_ADVERTS)
 
 # Adverts take several times their payload's size as Python objects, so they are sent back after so much payload.
@@ -104,25 +105,40 @@ def explode_adverts(payloads: DataFrame) -> DataFrame:
     )
 
 
-def decoded_adverts(payload: Column | str) -> Column:
-    """An array of the payload's adverts with their pointers followed. Pages travel in Arrow batches."""
+def _decoded(payload: Column | str) -> Column:
+    """The result of `decode_payload` as a struct. Pages travel in Arrow batches."""
 
-    @F.arrow_udf(DECODED_ADVERTS)
+    @F.arrow_udf(from_arrow_type(_ARROW_PAGE))
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for payloads in batches:
             pages, characters = [], 0
             for value in payloads:
                 if characters >= CHARACTERS_PER_REPLY:
-                    yield pa.array(pages, _ARROW_ADVERTS)
+                    yield pa.array(pages, _ARROW_PAGE)
                     pages, characters = [], 0
                 text = value.as_py() or ""
-                pages.append(decode_adverts(text))
+                pages.append(decode_payload(text))
                 characters += len(text)
-            yield pa.array(pages, _ARROW_ADVERTS)
+            yield pa.array(pages, _ARROW_PAGE)
 
     return decode(payload)
 
 
+def decoded_adverts(payload: Column | str) -> Column:
+    """An array of the payload's adverts with their pointers followed."""
+    return _decoded(payload)["adverts"]
+
+
+def with_adverts(pages: DataFrame) -> DataFrame:
+    """Add the decoded `adverts` of each `payload`, and the `slots` of all its adverts, decodable or not.
+
+    Both come from one parse. Only a payload that the decoder can't read is parsed again for its slots.
+    """
+    slots = F.coalesce("_decoded.slots", advert_slots("payload")["slot"])
+    decoded = pages.withColumn("_decoded", _decoded("payload"))
+    return decoded.select(*pages.columns, slots.alias("slots"), "_decoded.adverts")
+
+
 def resolve_adverts(payloads: DataFrame) -> DataFrame:
     """One row of typed fields per advert. An advert that can't be decoded is dropped alone."""
     return payloads.select("capture_id", F.inline(decoded_adverts("payload")))

@@ -25,16 +25,32 @@ def merge_into(
     affected_keys: DataFrame | None = None,
     batch_id: str | None = None,
     among: Collection[object] | None = None,
+    affected: Collection[object] | None = None,
 ) -> None:
     """Replace the affected partitions of `table` by `combine(their rows, changes)`.
 
     The table has one partition column. A partition is affected if a change falls into it or if it
     holds a row that matches `affected_keys`, and the combined rows must stay within those
     partitions. Keys are looked for `among` the partitions given, or else in all. A batch whose
-    `batch_id` is that of the last merge is skipped.
+    `batch_id` is that of the last merge is skipped. A caller that knows all `affected` partitions can
+    name them. Then `changes` are computed only once, and need not be stored first.
     """
     if finish_last_merge(table) == batch_id and batch_id is not None:
         return
+    if affected is None:
+        affected = _affected_partitions(table, changes, affected_keys, among)
+    partitions = list(map(str, affected))
+    if not partitions:
+        return
+    _staged(table).overwrite(combine(table.read(partitions), changes))
+    plan = {"batch_id": batch_id or uuid.uuid4().hex, "partitions": partitions}
+    files.write_note(table.spark, f"{_staged(table).path}/_PLAN", json.dumps(plan))
+    finish_last_merge(table)
+
+
+def _affected_partitions(
+    table: Table, changes: DataFrame, affected_keys: DataFrame | None, among: Collection[object] | None
+) -> list:
     (column,) = table.partition_by
     affected = changes.select(column)
     if affected_keys is not None:
@@ -42,13 +58,7 @@ def merge_into(
         key = F.xxhash64(*affected_keys.columns).alias("key")
         matches = table.read(among).select(key, column).join(affected_keys.select(key).distinct(), "key", "left_semi")
         affected = affected.union(matches.select(column))
-    partitions = list(map(str, distinct_values(affected, column)))
-    if not partitions:
-        return
-    _staged(table).overwrite(combine(table.read(partitions), changes))
-    plan = {"batch_id": batch_id or uuid.uuid4().hex, "partitions": partitions}
-    files.write_note(table.spark, f"{_staged(table).path}/_PLAN", json.dumps(plan))
-    finish_last_merge(table)
+    return distinct_values(affected, column)
 
 
 def read_merged(table: Table, partitions: Collection[object]) -> DataFrame:

@@ -13,6 +13,15 @@ from sokolens import schemas
 from sokolens.session import run_together
 from sokolens.sources import files
 
+# Texts that hardly repeat within one day. Parquet would build a dictionary of each per file, only to discard it.
+_UNIQUE_TEXTS = (
+    "listing_id",
+    "listing_url",
+    "description_snippet",
+    *(f"adverts.list.element.{name}" for name in ("guid", "slug", "url", "short_description", "description")),
+)
+_WITHOUT_DICTIONARIES = {f"parquet.enable.dictionary#{name}": "false" for name in _UNIQUE_TEXTS}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -101,4 +110,6 @@ class Table:
             # Gathers small partitions into single files and splits large ones across tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        if {"scrape_date", "snapshot"} & set(self.partition_by):
+            writer = writer.options(**_WITHOUT_DICTIONARIES)
         writer.parquet(self.path, partitionBy=list(self.partition_by))

@@ -45,10 +45,17 @@ def refresh_from_captures(
     """
     runs = list_runs(crawl_runs(captures))
     best_pages = warehouse.table("state/best_pages", _DECODED_PAGE, "snapshot")
-    held = store_decoded_pages(captures, partial(warehouse.hold, "decoded_pages"))
-    decoded = with_snapshot(held, "scrape_date", "category")
-    merge_into(best_pages, decoded, lambda stored, new: best_per_page(stored.unionByName(new)), batch_id=batch_id)
-    pages = best_pages.read([run.snapshot for run in runs])
+    snapshots = [run.snapshot for run in runs]
+
+    def best(stored: DataFrame, new: DataFrame) -> DataFrame:
+        # The new pages come first, so that the merge runs in their session, with its settings for decoding.
+        return best_per_page(with_snapshot(new, "scrape_date", "category").unionByName(stored))
+
+    def merge(decoded: DataFrame) -> DataFrame:
+        merge_into(best_pages, decoded, best, batch_id=batch_id, affected=snapshots)
+        return best_pages.read(snapshots)
+
+    pages = store_decoded_pages(captures, merge)
     # Listings skip the staging CSV here, but are stored as they would come out of it.
     emptied = {name: F.nullif(name, F.lit("")) for name, kind in schemas.LISTING.items() if kind == "string"}
     listings = with_snapshot(page_listings(pages, origin), "scrape_date", "category").withColumns(emptied)

@@ -5,11 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from sokolens.operators import reports
+from sokolens import schemas
+from sokolens.operators import losses, reports
+from sokolens.operators.pages import store_decoded_pages
 from sokolens.operators.staging import build_facts
 from sokolens.queries.catalog import QUERIES
 from sokolens.session import materialize, release, session_settings, shared_folder
-from tests.samples import day, raw, raw_frame
+from tests.samples import capture, day, frame, page_of, raw, raw_frame
 
 
 @pytest.fixture
@@ -45,6 +47,12 @@ def test_choosing_captures_shuffles_no_page_text(spark, data_dir, plan_of):
     assert "html" not in shuffle
 
 
+def test_the_loss_audit_unpacks_only_the_fields_that_identify_an_advert(spark, plan_of):
+    pages = store_decoded_pages(frame(spark, schemas.PAGE_CAPTURE, [capture(page_of("a"))]))
+    scans = [line for line in plan_of(losses.dropped_adverts(pages)).splitlines() if line.startswith("ReadSchema")]
+    assert scans and not any("description" in scan or "price" in scan for scan in scans)
+
+
 def test_a_median_scans_the_stored_facts_once_with_its_filters_pushed_down(spark, warehouse, plan_of):
     facts = warehouse.facts.overwrite(build_facts(raw_frame(spark, [raw("a", 1), raw("b", 2)])))
     summary = reports.category_summary(facts.where(f"category = 'cars' AND scrape_date = '{day(1)}'"))

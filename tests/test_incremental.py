@@ -7,6 +7,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sokolens import schemas
 from sokolens.operators.staging import build_facts
@@ -132,6 +133,22 @@ def test_the_refresh_follows_split_late_and_superseded_pages(spark, feed, wareho
     assert (summary["checks_failed"], summary["fact_rows"]) == (2, warehouse.facts.read().count())
 
 
+def test_a_refresh_decodes_its_pages_once_and_straight_into_the_merge(feed, warehouse, monkeypatch):
+    decodings, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        if "ArrowEvalPython" in plan:
+            batch_size = writer._df.sparkSession.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+            decodings.append((path.removeprefix(warehouse.root), plan.count("decode(payload"), batch_size))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    feed(refresh.start_refresh, schemas.PAGE_CAPTURE, [capture(page_of("a", "b"))])
+    assert decodings == [("/state/best_pages/_merge/staged", 1, "2m")]
+    assert sorted(row.listing_id for row in warehouse.facts.read().collect()) == ["a", "b"]
+
+
 def test_current_listings_ignore_the_order_and_overlap_of_batches(spark, tables, warehouse):
     stored = spark.createDataFrame(sql_result("fct_listings", tables / "sf0.001"))
     even_days = "day(scrape_date) % 2 = 0"

@@ -170,3 +170,11 @@ def test_jobs_hand_python_their_pages_in_small_batches(spark):
     captures = frame(spark, schemas.PAGE_CAPTURE, [capture(page_of("a"))])
     stored = store_decoded_pages(captures, lambda _: materialize(sizes))
     assert stored.agg(F.max("size")).first()[0] < 3_000_000
+
+
+def test_adverts_are_still_counted_in_a_payload_that_the_decoder_cannot_read(spark, monkeypatch):
+    unreadable = payloads.decode_payload("[")
+    monkeypatch.setattr(payloads, "decode_payload", lambda _: unreadable)
+    captures = [capture(page({"guid": "a", "title": "A"})), capture("Blocked", page_num=2)]
+    pages = decode_pages(frame(spark, schemas.PAGE_CAPTURE, captures)).orderBy("page_num").collect()
+    assert [(row.slots, row.adverts) for row in pages] == [([1], []), (None, [])]
